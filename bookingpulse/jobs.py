@@ -10,11 +10,28 @@ explicit location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bookingpulse.operators import conversion, routes, significance
+from bookingpulse.ml import classifier, encoding, split
+from bookingpulse.ml import isolation_forest as iforest
+from bookingpulse.ml import metrics as ml_metrics
+from bookingpulse.operators import conversion, feed, features, health, incidents, quality, routes, significance
 from bookingpulse.operators.dedupe import distinct_bookings
+from bookingpulse.plans import monitoring, report
 from bookingpulse.schema import MIN_BOOKINGS
-from bookingpulse.sources.tables import read_attempts, read_watchlist, watchlist_routes
+from bookingpulse.session import new_run_folder
+from bookingpulse.sources import extracts, warehouse
+from bookingpulse.sources.tables import (
+    read_attempts,
+    read_business_rows,
+    read_extract_lines,
+    read_incident_log,
+    read_watchlist,
+    table_path,
+    watchlist_routes,
+)
+from bookingpulse.streaming import attempts as attempts_stream
+from bookingpulse.streaming import refresh
 
 
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +155,245 @@ def route_root_cause(spark: SparkSession, data_dir: str, min_bookings: int = MIN
 
 def channel_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.channel_gap(bookings(spark, data_dir))
+
+
+# Raw-data quality ------------------------------------------------------------------------
+
+def profile_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the raw business rows; ``quality.first_rows`` shows the first five."""
+    return quality.profile(read_business_rows(spark, data_dir))
+
+
+def negative_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.negative_value_counts(read_business_rows(spark, data_dir))
+
+
+def invalid_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_category_values(read_business_rows(spark, data_dir))
+
+
+def invalid_binary_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.invalid_binary_values(read_business_rows(spark, data_dir))
+
+
+def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_count(read_business_rows(spark, data_dir))
+
+
+def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validation_report(read_business_rows(spark, data_dir))
+
+
+def deduplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct business rows; ``dedupe.deduplication_counts`` reports before, after and removed."""
+    return bookings(spark, data_dir)
+
+
+def featurize_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.engineer_features(bookings(spark, data_dir))
+
+
+def feed_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.delivery_quality(read_attempts(spark, data_dir))
+
+
+# Extracts, warehouse and staging -----------------------------------------------------------
+
+def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extracts.parse_errors_by_file(extracts.classify_lines(read_extract_lines(spark, data_dir)))
+
+
+def ingest_booking_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Parse the extracts, write the parsed rows and the quarantine, return the parsed rows."""
+    output_dir = output_dir or new_run_folder(spark, "extracts")
+    classified = extracts.classify_lines(read_extract_lines(spark, data_dir))
+    extracts.quarantine(classified).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    extracts.parsed_rows(classified).write.mode("overwrite").parquet(f"{output_dir}/raw_bookings")
+    return spark.read.parquet(f"{output_dir}/raw_bookings")
+
+
+def load_bookings_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    return warehouse.load_bookings(spark, read_attempts(spark, data_dir), warehouse_dir)
+
+
+def verify_warehouse_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    warehouse.load_bookings(spark, read_attempts(spark, data_dir), warehouse_dir)
+    return warehouse.verify_load(spark, warehouse_dir)
+
+
+def export_bookings_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    path = path or new_run_folder(spark, "bookings-csv")
+    warehouse.write_csv_stage(features.engineer_features(bookings(spark, data_dir)), path)
+    return warehouse.read_csv_stage(spark, path)
+
+
+# Incident log ------------------------------------------------------------------------------
+
+def log_incidents(spark: SparkSession, data_dir: str, log_path: str | None = None,
+                  min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    """Append new incidents to a log seeded from the given incident_log; return the added rows.
+
+    Without ``log_path`` the log is a fresh copy under the checkpoint folder, so
+    the given table is never modified.
+    """
+    log_path = log_path or new_run_folder(spark, "incident-log")
+    incidents.ensure_log(spark, log_path, read_incident_log(spark, data_dir))
+    impact = significance.route_impact(bookings(spark, data_dir), min_bookings)
+    _, added = incidents.log_incidents(spark, impact, log_path)
+    return added
+
+
+def incident_timeline(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    return incidents.incident_timeline(read_incident_log(spark, data_dir), limit)
+
+
+def incident_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.incident_kpis(read_incident_log(spark, data_dir))
+
+
+def incident_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incidents.incident_facets(read_incident_log(spark, data_dir))
+
+
+def incident_filter(spark: SparkSession, data_dir: str, severities=None, statuses=None) -> DataFrame:
+    return incidents.filter_incidents(read_incident_log(spark, data_dir), severities, statuses).select(
+        "id", "route", "severity", "status", "estimated_lost_bookings")
+
+
+def export_incidents(spark: SparkSession, data_dir: str, path: str | None = None, severities=None,
+                     statuses=None) -> DataFrame:
+    path = path or new_run_folder(spark, "incidents-csv")
+    return incidents.export_incidents(read_incident_log(spark, data_dir), path, severities, statuses)
+
+
+# Health, report and monitoring views -------------------------------------------------------
+
+def health_score(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    b = bookings(spark, data_dir)
+    return health.health_score(conversion.overall_conversion(b), significance.route_impact(b, min_bookings),
+                               significance.channel_gap(b))
+
+
+def recommendations(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    b = bookings(spark, data_dir)
+    impact = significance.route_impact(b, min_bookings)
+    score = health.health_score(conversion.overall_conversion(b), impact, significance.channel_gap(b))
+    return health.recommendations(score, significance.significant_drops(impact))
+
+
+def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.monitoring_summary(bookings(spark, data_dir))
+
+
+def route_intelligence_view(spark: SparkSession, data_dir: str, term: str = "", min_bookings: int = MIN_BOOKINGS,
+                            k: int = 15) -> DataFrame:
+    return monitoring.route_intelligence_view(bookings(spark, data_dir), term, min_bookings, k)
+
+
+def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The report lines; also saved as a timestamped text file under ``output_dir``."""
+    import datetime
+
+    lines = report.executive_report(bookings(spark, data_dir))
+    stamp = datetime.datetime.now().strftime("%Y%m%d_%H%M")
+    report.save_report(lines, output_dir or new_run_folder(spark, "reports"), stamp)
+    return lines
+
+
+# Models --------------------------------------------------------------------------------------
+
+def _stand_in_scores(b: DataFrame) -> DataFrame:
+    """Rows scored by their origin's baseline, labelled by the outcome, predicted at the mean label."""
+    baseline = routes.origin_baseline(b).select("booking_origin", F.col("baseline_rate").alias("score"))
+    rows = b.filter(F.col("booking_complete").isin(0, 1) & F.col("booking_origin").isNotNull())
+    scored = rows.join(baseline, "booking_origin").select(F.col("booking_complete").alias("label"), "score")
+    mean_label = scored.agg(F.avg("label").alias("_mean"))
+    return scored.crossJoin(mean_label).withColumn(
+        "prediction", F.when(F.col("score") >= F.col("_mean"), F.lit(1)).otherwise(F.lit(0)))
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_metrics.classification_report(_stand_in_scores(bookings(spark, data_dir)))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_metrics.roc_auc(_stand_in_scores(bookings(spark, data_dir)))
+
+
+def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml_metrics.approx_roc_auc(_stand_in_scores(bookings(spark, data_dir)))
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    encoded, _ = encoding.encode_features(features.engineer_features(bookings(spark, data_dir)))
+    return encoded
+
+
+def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+    return split.stratified_split(features.engineer_features(bookings(spark, data_dir)), test_share=test_share,
+                                  seed=seed)
+
+
+def _trained(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int):
+    featured = features.engineer_features(bookings(spark, data_dir))
+    spec = encoding.fit_feature_spec(featured)
+    parted = split.stratified_split(featured, seed=seed)
+    parted = parted.withColumn("features", spec.vector()).persist()
+    model = classifier.train_forest(parted.filter(F.col("split") == "train"), num_trees, max_depth, seed)
+    return model, spec, parted
+
+
+def train_conversion_classifier(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
+                                seed: int = 42) -> DataFrame:
+    """Forest trained on the train split; probability and prediction for every test row."""
+    from bookingpulse.schema import FEATURED_COLUMNS
+
+    model, _, parted = _trained(spark, data_dir, num_trees, max_depth, seed)
+    return classifier.score(model, parted.filter(F.col("split") == "test"), FEATURED_COLUMNS)
+
+
+def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 15, num_trees: int = 300,
+                       max_depth: int = 10, seed: int = 42) -> DataFrame:
+    model, spec, _ = _trained(spark, data_dir, num_trees, max_depth, seed)
+    return classifier.feature_importance(model, spec.names, top_n, spark)
+
+
+def isolation_forest_scores(spark: SparkSession, data_dir: str, n_trees: int = 200, seed: int = 42) -> DataFrame:
+    featured = features.engineer_features(bookings(spark, data_dir)).persist()
+    return iforest.isolation_forest(featured, n_trees=n_trees, seed=seed)
+
+
+def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return iforest.anomaly_summary(isolation_forest_scores(spark, data_dir))
+
+
+def anomaly_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return iforest.anomaly_rate_by_segment(isolation_forest_scores(spark, data_dir))
+
+
+def worst_anomalies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return iforest.worst_anomalies(isolation_forest_scores(spark, data_dir), n)
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def stream_booking_attempts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the attempt feed into a deduplicated raw attempts table; return the table."""
+    output_dir = output_dir or new_run_folder(spark, "attempts-stream")
+    attempts_stream.ingest_attempts(spark, table_path(data_dir, "booking_attempts"), f"{output_dir}/table",
+                                    f"{output_dir}/checkpoint")
+    return spark.read.parquet(f"{output_dir}/table")
+
+
+def daily_conversion_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    output_dir = output_dir or new_run_folder(spark, "daily-stream")
+    attempts_stream.run_daily_conversion(spark, table_path(data_dir, "booking_attempts"), f"{output_dir}/table",
+                                         f"{output_dir}/checkpoint")
+    return spark.read.parquet(f"{output_dir}/table")
+
+
+def bookings_incremental_refresh(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    state_dir = state_dir or new_run_folder(spark, "bookings-refresh")
+    return refresh.refresh_bookings(spark, read_attempts(spark, data_dir), state_dir)

@@ -24,8 +24,13 @@ LATE_AFTER_HOURS = 48
 
 
 def read_attempt_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the attempt files under ``source`` (a folder or a file pattern), oldest first."""
+    """Stream the attempt files at ``source`` (a folder, a file or a file pattern), oldest first."""
     reader = spark.readStream.schema(ATTEMPT_SCHEMA).option("latestFirst", False)
+    source = source.rstrip("/")
+    if source.endswith(".parquet"):
+        # A single file is read as a one-file pattern: the file source treats a
+        # plain path as the partition root, which must be a folder.
+        source = f"{source[:-1]}[{source[-1]}]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

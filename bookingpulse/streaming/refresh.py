@@ -1,12 +1,13 @@
 """Incremental refresh of the bookings table, one arrival date at a time.
 
 Attempts are applied in batches by UTC date of ``received_at``, oldest first.
-Each batch adds only business rows the table does not hold yet (an
-``EXCEPT DISTINCT``, which treats NULL and NaN as equal to themselves) and
-writes them as the batch's own partition, replacing any partial earlier
-attempt at that date; a marker file then records the date as committed. A
-restart skips committed dates and redoes an uncommitted one from scratch, so
-no batch is applied twice or skipped.
+A batch adds only business rows the table does not hold yet (NULL and NaN
+equal to themselves), stored as the batch's own partition; a marker file then
+records the date as committed, and readers only see committed partitions. A
+run reads only attempts received after the last committed date, so the work
+grows with the new data, not with the history. A restart recomputes and
+overwrites the partitions of uncommitted dates, so no batch is applied twice
+or skipped.
 
 Route popularity depends on all rows of a route, so it is not frozen into the
 stored rows: the table is read as the stored rows joined with a grouped count
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from bookingpulse.functions.numeric import utc_date
 from bookingpulse.operators.features import add_row_features, long_haul_flag, route_counts
-from bookingpulse.schema import BUSINESS_COLUMNS, FEATURED_COLUMNS
+from bookingpulse.schema import BUSINESS_COLUMNS, FEATURED_COLUMNS, FEATURED_SCHEMA
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,36 +42,36 @@ def _mark_committed(spark: SparkSession, state_dir: str, day: str) -> None:
     fs.create(path, True).close()
 
 
-def stored_rows(spark: SparkSession, state_dir: str, before: str | None = None) -> DataFrame | None:
-    """Business rows committed so far (optionally only batches before a date)."""
+def stored_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Business rows of the committed batches (uncommitted partitions stay invisible)."""
+    done = sorted(committed_dates(spark, state_dir))
     path, fs = _fs(spark, f"{state_dir}/rows")
-    if not fs.exists(path):
+    if not done or not fs.exists(path):
         return None
     rows = spark.read.parquet(f"{state_dir}/rows")
-    done = sorted(committed_dates(spark, state_dir))
-    if before is not None:
-        done = [d for d in done if d < before]
-    if not done:
-        return None
     return rows.filter(F.col("batch_date").cast("string").isin(*done))
 
 
-def apply_batch(spark: SparkSession, attempts: DataFrame, state_dir: str, day: str) -> int:
-    """Merge the new distinct business rows of one arrival date; returns rows added."""
-    batch = attempts.filter(utc_date("received_at") == F.lit(day).cast("date")).select(*BUSINESS_COLUMNS).distinct()
-    existing = stored_rows(spark, state_dir, before=day)
-    fresh = batch if existing is None else batch.subtract(existing.select(*BUSINESS_COLUMNS))
-    target = f"{state_dir}/rows/batch_date={day}"
-    fresh.write.mode("overwrite").parquet(target)
-    _mark_committed(spark, state_dir, day)
-    return spark.read.parquet(target).count()
+def new_rows_by_batch(attempts: DataFrame, stored: DataFrame | None, after: str | None) -> DataFrame:
+    """Business rows first seen after ``after``, each tagged with the date it first arrived.
+
+    Only attempts received after the last committed date are read. A row already
+    stored is dropped by a NULL-safe anti-join on all 14 columns.
+    """
+    received = utc_date("received_at")
+    recent = attempts if after is None else attempts.filter(received > F.lit(after).cast("date"))
+    first_seen = recent.groupBy(*BUSINESS_COLUMNS).agg(F.min(received).alias("batch_date"))
+    if stored is None:
+        return first_seen
+    known = stored.select(*BUSINESS_COLUMNS)
+    condition = [first_seen[c].eqNullSafe(known[c]) for c in BUSINESS_COLUMNS]
+    return first_seen.join(known, condition, "left_anti")
 
 
 def bookings_view(spark: SparkSession, state_dir: str) -> DataFrame:
     """The bookings table as of the last committed batch, with all five features."""
     rows = stored_rows(spark, state_dir)
     if rows is None:
-        from bookingpulse.schema import FEATURED_SCHEMA
         return spark.createDataFrame([], FEATURED_SCHEMA)
     base = add_row_features(rows.select(*BUSINESS_COLUMNS))
     featured = base.join(route_counts(rows), "route", "left").withColumn(
@@ -80,21 +81,28 @@ def bookings_view(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def refresh_bookings(spark: SparkSession, attempts: DataFrame, state_dir: str,
                      stop_after: int | None = None) -> DataFrame:
-    """Apply every uncommitted arrival date in order; return the refreshed table.
+    """Apply every arrival date after the last committed one, in date order.
 
-    ``stop_after`` applies at most that many batches (to pause a long catch-up).
+    The new rows of all pending dates are computed in one pass and written as
+    one partition per date; each date is then committed in order by its marker.
+    A stop before a date's marker leaves that date (and later ones) invisible,
+    and the next run recomputes and overwrites their partitions.
+    ``stop_after`` commits at most that many dates in this run.
     """
-    days = sorted(
-        str(r.d) for r in attempts.select(utc_date("received_at").alias("d")).distinct().collect()
-        if r.d is not None
-    )
     done = committed_dates(spark, state_dir)
-    applied = 0
-    for day in days:
-        if day in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        apply_batch(spark, attempts, state_dir, day)
-        applied += 1
+    last = max(done) if done else None
+    received = utc_date("received_at")
+    pending_filter = attempts if last is None else attempts.filter(received > F.lit(last).cast("date"))
+    pending = sorted(str(r.d) for r in pending_filter.select(received.alias("d")).distinct().collect()
+                     if r.d is not None)
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if pending:
+        fresh = new_rows_by_batch(attempts, stored_rows(spark, state_dir), last).filter(
+            F.col("batch_date") <= F.lit(pending[-1]).cast("date"))
+        (fresh.repartition("batch_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_date").parquet(f"{state_dir}/rows"))
+        for day in pending:
+            _mark_committed(spark, state_dir, day)
     return bookings_view(spark, state_dir)
