@@ -21,13 +21,19 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The tree-growing and scoring functions run in Python workers; ship them by
+# value so executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 IFOREST_FEATURES = [
     "num_passengers",
     "length_of_stay",

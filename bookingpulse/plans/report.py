@@ -27,11 +27,10 @@ SECTIONS = ["health", "overall", "channel_gap", "top_routes", "worst_routes", "t
 def _lines(section: str, df: DataFrame, text: Column, order: list[Column] | None = None,
            header: str | None = None) -> DataFrame:
     """Number the lines of one section; the rows are few (at most k per section)."""
-    body = df.select(text.alias("text"), *(o.alias(f"_o{i}") for i, o in enumerate(order or [])))
-    w = Window.orderBy(*[F.col(f"_o{i}") for i in range(len(order or []))] or [F.lit(1)])
-    body = body.withColumn("line_no", F.row_number().over(w) + (1 if header else 0)).select("line_no", "text")
+    w = Window.orderBy(*(order or [F.lit(1)]))
+    body = df.select(text.alias("text"), F.row_number().over(w).alias("line_no"))
     if header:
-        title = df.sparkSession.createDataFrame([(1, header)], "line_no int, text string")
+        title = df.sparkSession.createDataFrame([(0, header)], "line_no int, text string")
         body = title.unionByName(body.select(F.col("line_no").cast("int"), "text"))
     return body.select(F.lit(SECTIONS.index(section) + 1).alias("section_no"), F.lit(section).alias("section"),
                        F.col("line_no").cast("int").alias("line_no"), "text")
