@@ -6,5 +6,5 @@ SELECT b.num_passengers, b.sales_channel, b.trip_type, b.purchase_lead, b.length
   CASE WHEN b.flight_day IN ('Sat', 'Sun') THEN 1 ELSE 0 END AS is_weekend_flight,
   CAST(b.wants_extra_baggage + b.wants_preferred_seat + b.wants_in_flight_meals AS INTEGER) AS total_extras_selected,
   pop.route_popularity,
-  CASE WHEN NOT isnan(b.flight_duration) AND b.flight_duration >= 8 THEN 1 ELSE 0 END AS is_long_haul
+  CASE WHEN NOT (isnan(b.flight_duration) OR lower(CAST(b.flight_duration AS VARCHAR)) LIKE '%nan%') AND b.flight_duration >= 8 THEN 1 ELSE 0 END AS is_long_haul
 FROM b LEFT JOIN pop ON b.route = pop.route

@@ -11,6 +11,6 @@ UNION ALL SELECT 8 AS pos, 'booking_origin' AS column_name, 'string' AS data_typ
 UNION ALL SELECT 9 AS pos, 'wants_extra_baggage' AS column_name, 'int' AS data_type, count(*) FILTER (WHERE wants_extra_baggage IS NULL) AS missing, count(*) AS row_count, avg(booking_complete) AS booking_complete_mean FROM booking_attempts
 UNION ALL SELECT 10 AS pos, 'wants_preferred_seat' AS column_name, 'int' AS data_type, count(*) FILTER (WHERE wants_preferred_seat IS NULL) AS missing, count(*) AS row_count, avg(booking_complete) AS booking_complete_mean FROM booking_attempts
 UNION ALL SELECT 11 AS pos, 'wants_in_flight_meals' AS column_name, 'int' AS data_type, count(*) FILTER (WHERE wants_in_flight_meals IS NULL) AS missing, count(*) AS row_count, avg(booking_complete) AS booking_complete_mean FROM booking_attempts
-UNION ALL SELECT 12 AS pos, 'flight_duration' AS column_name, 'double' AS data_type, count(*) FILTER (WHERE flight_duration IS NULL OR isnan(flight_duration)) AS missing, count(*) AS row_count, avg(booking_complete) AS booking_complete_mean FROM booking_attempts
+UNION ALL SELECT 12 AS pos, 'flight_duration' AS column_name, 'double' AS data_type, count(*) FILTER (WHERE flight_duration IS NULL OR (isnan(flight_duration) OR lower(CAST(flight_duration AS VARCHAR)) LIKE '%nan%')) AS missing, count(*) AS row_count, avg(booking_complete) AS booking_complete_mean FROM booking_attempts
 UNION ALL SELECT 13 AS pos, 'booking_complete' AS column_name, 'int' AS data_type, count(*) FILTER (WHERE booking_complete IS NULL) AS missing, count(*) AS row_count, avg(booking_complete) AS booking_complete_mean FROM booking_attempts
 ) ORDER BY pos
