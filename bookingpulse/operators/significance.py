@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from bookingpulse.functions.binomial import binomial_two_sided_p
 from bookingpulse.functions.numeric import percent_text, ratio, round_tenth, tenths
-from bookingpulse.operators.conversion import conversion_cells, overall_conversion, roll_up, with_rate
-from bookingpulse.operators.routes import pick_dominant
+from bookingpulse.operators.conversion import overall_conversion, roll_up, with_rate
 from bookingpulse.schema import MIN_BOOKINGS, SIGNIFICANCE_LEVEL
 
 IMPACT_COLUMNS = [
@@ -58,18 +57,52 @@ def impact_severity(lost: Column, n: Column) -> Column:
     )
 
 
-def _baselines(cells: DataFrame) -> DataFrame:
-    per_origin = roll_up(cells, ["booking_origin"]).filter(F.col("booking_origin").isNotNull())
+def origin_pairs(bookings: DataFrame) -> DataFrame:
+    """Rows, outcomes and completions per (route, origin), NULL keys included.
+
+    The one aggregate over the deduplicated rows that baselines, route totals
+    and dominant origins all roll up from.
+    """
+    return bookings.groupBy("route", "booking_origin").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count("booking_complete").alias("outcomes"),
+        F.coalesce(F.sum("booking_complete"), F.lit(0)).cast("bigint").alias("completions"),
+    )
+
+
+def _baselines(pairs: DataFrame) -> DataFrame:
+    """Mean non-null outcome per non-null origin over all its rows, every route included."""
+    per_origin = roll_up(pairs.filter(F.col("booking_origin").isNotNull()), ["booking_origin"])
     return with_rate(per_origin, "baseline_rate").select("booking_origin", "baseline_rate")
 
 
+def route_summary(pairs: DataFrame) -> DataFrame:
+    """Per non-null route, in one grouped aggregate: its totals and its dominant-origin cell.
+
+    The dominant origin is the non-null origin with most rows, ties to the
+    smallest; ``min`` over ``struct(-rows, origin, ...)`` picks it while the
+    same pass sums the route's totals, so no second shuffle or window is needed.
+    """
+    candidate = F.when(
+        F.col("booking_origin").isNotNull(),
+        F.struct((-F.col("bookings")).alias("neg"), F.col("booking_origin").alias("origin"),
+                 F.col("bookings").alias("n"), F.col("completions").alias("k")),
+    )
+    return pairs.filter(F.col("route").isNotNull()).groupBy("route").agg(
+        F.sum("bookings").cast("bigint").alias("route_bookings"),
+        F.sum("outcomes").cast("bigint").alias("route_outcomes"),
+        F.sum("completions").cast("bigint").alias("route_completions"),
+        F.min(candidate).alias("_dominant"),
+    ).select("route", "route_bookings", "route_outcomes", "route_completions",
+             F.col("_dominant.origin").alias("origin"), F.col("_dominant.n").alias("n"),
+             F.col("_dominant.k").alias("k"))
+
+
 def segment_binomial_test(bookings: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Exact test of every (route, origin) cell against its origin's baseline."""
-    cells = conversion_cells(bookings)
-    pairs = roll_up(cells, ["route", "booking_origin"]).filter(
-        F.col("route").isNotNull() & F.col("booking_origin").isNotNull()
-    )
-    tested = pairs.join(_baselines(cells), "booking_origin").withColumn(
+    all_pairs = origin_pairs(bookings)
+    pairs = all_pairs.filter(F.col("route").isNotNull() & F.col("booking_origin").isNotNull())
+    tested = pairs.join(_baselines(all_pairs), "booking_origin").withColumn(
         "p_value", binomial_two_sided_p("completions", "bookings", "baseline_rate")
     )
     return tested.select(
@@ -89,19 +122,18 @@ def route_significance(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS,
 
     total counts the route's rows with a non-null outcome. Lowest p-value first.
     """
-    cells = conversion_cells(bookings).filter(F.col("route").isNotNull())
-    routes = roll_up(cells, ["route"]).filter(F.col("bookings") >= F.lit(min_bookings))
-    dominant = pick_dominant(roll_up(cells, ["route", "booking_origin"])).select("route", "booking_origin")
+    pairs = origin_pairs(bookings)
+    routes = route_summary(pairs).filter(F.col("route_bookings") >= F.lit(min_bookings))
     tested = (
-        routes.join(dominant, "route", "left")
-        .join(_baselines(conversion_cells(bookings)), "booking_origin", "left")
-        .withColumn("p_value", binomial_two_sided_p("completions", "outcomes", "baseline_rate"))
+        routes.withColumnRenamed("origin", "booking_origin")
+        .join(_baselines(pairs), "booking_origin", "left")
+        .withColumn("p_value", binomial_two_sided_p("route_completions", "route_outcomes", "baseline_rate"))
     )
     return tested.select(
         "route",
         "booking_origin",
-        F.col("outcomes").alias("total"),
-        F.col("completions").alias("completed"),
+        F.col("route_outcomes").alias("total"),
+        F.col("route_completions").alias("completed"),
         "baseline_rate",
         "p_value",
         significant(F.col("p_value"), alpha).alias("is_significant_anomaly"),
@@ -134,22 +166,16 @@ def dominant_cells(bookings: DataFrame, routes: DataFrame | None = None,
 
     Routes are those with at least ``min_bookings`` rows, or exactly the
     ``routes`` given (a one-column DataFrame) when ``min_bookings`` is None.
+    Routes without a non-null origin give no row.
     """
-    cells = conversion_cells(bookings)
-    pairs = roll_up(cells.filter(F.col("route").isNotNull()), ["route", "booking_origin"])
+    pairs = origin_pairs(bookings)
+    summary = route_summary(pairs).filter(F.col("origin").isNotNull())
     if routes is not None:
-        pairs = pairs.join(routes.select("route").distinct(), "route", "left_semi")
+        summary = summary.join(routes.select("route").distinct(), "route", "left_semi")
     if min_bookings is not None:
-        totals = roll_up(pairs, ["route"]).filter(F.col("bookings") >= F.lit(min_bookings)).select("route")
-        pairs = pairs.join(totals, "route", "left_semi")
-    best = pick_dominant(pairs)
-    return best.join(_baselines(cells), "booking_origin", "left").select(
-        "route",
-        F.col("booking_origin").alias("origin"),
-        F.col("bookings").alias("n"),
-        F.col("completions").alias("k"),
-        "baseline_rate",
-    )
+        summary = summary.filter(F.col("route_bookings") >= F.lit(min_bookings))
+    return summary.join(_baselines(pairs), summary["origin"] == F.col("booking_origin"), "left").select(
+        "route", "origin", "n", "k", "baseline_rate")
 
 
 def route_impact(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS,
