@@ -9,6 +9,7 @@ explicit location.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,9 +207,10 @@ def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_booking_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the extracts, write the parsed rows and the quarantine, return the parsed rows."""
     output_dir = output_dir or new_run_folder(spark, "extracts")
-    classified = extracts.classify_lines(read_extract_lines(spark, data_dir))
+    classified = extracts.classify_lines(read_extract_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     extracts.quarantine(classified).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     extracts.parsed_rows(classified).write.mode("overwrite").parquet(f"{output_dir}/raw_bookings")
+    classified.unpersist()
     return spark.read.parquet(f"{output_dir}/raw_bookings")
 
 
