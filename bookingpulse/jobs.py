@@ -20,7 +20,7 @@ from bookingpulse.operators import conversion, feed, features, health, incidents
 from bookingpulse.operators.dedupe import distinct_bookings
 from bookingpulse.plans import monitoring, report
 from bookingpulse.schema import MIN_BOOKINGS
-from bookingpulse.session import new_run_folder
+from bookingpulse.session import checkpoint_root, new_run_folder
 from bookingpulse.sources import extracts, warehouse
 from bookingpulse.sources.tables import (
     read_attempts,
@@ -40,6 +40,17 @@ def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_bookings(read_attempts(spark, data_dir))
 
 
+def shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversion cells of the deduplicated bookings, computed once and checkpointed.
+
+    Route diagnostics read this small aggregate in several branches; the eager
+    checkpoint (to the shared checkpoint folder) makes them share one
+    deduplication and cuts the lineage, so a lost executor does not redo it.
+    """
+    checkpoint_root(spark)
+    return conversion.conversion_cells(bookings(spark, data_dir)).checkpoint(eager=True)
+
+
 # Conversion KPIs --------------------------------------------------------------------------
 
 def conversion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,40 +133,40 @@ def zero_conversion_drilldown(spark: SparkSession, data_dir: str, min_bookings:
 # Significance and impact ------------------------------------------------------------------
 
 def segment_binomial_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.segment_binomial_test(bookings(spark, data_dir))
+    return significance.segment_binomial_test(shared_cells(spark, data_dir))
 
 
 def route_significance(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.route_significance(bookings(spark, data_dir), min_bookings)
+    return significance.route_significance(shared_cells(spark, data_dir), min_bookings)
 
 
 def route_impact(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.route_impact(bookings(spark, data_dir), min_bookings)
+    return significance.route_impact(shared_cells(spark, data_dir), min_bookings)
 
 
 def significant_drops(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.significant_drops(significance.route_impact(bookings(spark, data_dir), min_bookings))
+    return significance.significant_drops(significance.route_impact(shared_cells(spark, data_dir), min_bookings))
 
 
 def top_incidents(spark: SparkSession, data_dir: str, k: int = 5, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.top_incidents(significance.route_impact(bookings(spark, data_dir), min_bookings), k)
+    return significance.top_incidents(significance.route_impact(shared_cells(spark, data_dir), min_bookings), k)
 
 
 def impact_summary(spark: SparkSession, data_dir: str, list_name: str = "impact_review") -> DataFrame:
     chosen = watchlist_routes(read_watchlist(spark, data_dir), list_name)
-    return significance.impact_summary(bookings(spark, data_dir), chosen)
+    return significance.impact_summary(shared_cells(spark, data_dir), chosen)
 
 
 def route_significance_adjusted(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.adjust_bonferroni(significance.route_impact(bookings(spark, data_dir), min_bookings))
+    return significance.adjust_bonferroni(significance.route_impact(shared_cells(spark, data_dir), min_bookings))
 
 
 def route_root_cause(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.route_root_cause(bookings(spark, data_dir), min_bookings)
+    return significance.route_root_cause(shared_cells(spark, data_dir), min_bookings)
 
 
 def channel_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.channel_gap(bookings(spark, data_dir))
+    return significance.channel_gap(conversion.conversion_cells(bookings(spark, data_dir)))
 
 
 # Raw-data quality ------------------------------------------------------------------------
@@ -242,7 +253,7 @@ def log_incidents(spark: SparkSession, data_dir: str, log_path: str | None = Non
     """
     log_path = log_path or new_run_folder(spark, "incident-log")
     incidents.ensure_log(spark, log_path, read_incident_log(spark, data_dir))
-    impact = significance.route_impact(bookings(spark, data_dir), min_bookings)
+    impact = significance.route_impact(shared_cells(spark, data_dir), min_bookings)
     _, added = incidents.log_incidents(spark, impact, log_path)
     return added
 
@@ -273,15 +284,15 @@ def export_incidents(spark: SparkSession, data_dir: str, path: str | None = None
 # Health, report and monitoring views -------------------------------------------------------
 
 def health_score(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    b = bookings(spark, data_dir)
-    return health.health_score(conversion.overall_conversion(b), significance.route_impact(b, min_bookings),
-                               significance.channel_gap(b))
+    cells = shared_cells(spark, data_dir)
+    return health.health_score(conversion.overall_from_cells(cells), significance.route_impact(cells, min_bookings),
+                               significance.channel_gap(cells))
 
 
 def recommendations(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    b = bookings(spark, data_dir)
-    impact = significance.route_impact(b, min_bookings)
-    score = health.health_score(conversion.overall_conversion(b), impact, significance.channel_gap(b))
+    cells = shared_cells(spark, data_dir)
+    impact = significance.route_impact(cells, min_bookings)
+    score = health.health_score(conversion.overall_from_cells(cells), impact, significance.channel_gap(cells))
     return health.recommendations(score, significance.significant_drops(impact))
 
 
@@ -298,7 +309,7 @@ def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """The report lines; also saved as a timestamped text file under ``output_dir``."""
     import datetime
 
-    lines = report.executive_report(bookings(spark, data_dir))
+    lines = report.executive_report(shared_cells(spark, data_dir))
     stamp = datetime.datetime.now().strftime("%Y%m%d_%H%M")
     report.save_report(lines, output_dir or new_run_folder(spark, "reports"), stamp)
     return lines

@@ -50,6 +50,33 @@ def with_rate(counts: DataFrame, name: str = "conversion_rate") -> DataFrame:
     return counts.withColumn(name, ratio("completions", "outcomes"))
 
 
+def overall_from_cells(cells: DataFrame) -> DataFrame:
+    """One row: total bookings and the mean non-null outcome, from the cells."""
+    return with_rate(cells.agg(
+        F.coalesce(F.sum("bookings"), F.lit(0)).cast("bigint").alias("bookings"),
+        F.coalesce(F.sum("outcomes"), F.lit(0)).cast("bigint").alias("outcomes"),
+        F.coalesce(F.sum("completions"), F.lit(0)).cast("bigint").alias("completions"),
+    )).select(F.col("bookings").alias("total_bookings"), "conversion_rate")
+
+
+def route_rates_from_cells(cells: DataFrame, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    """Candidate routes (non-null, at least ``min_bookings`` rows) with their rate, from the cells."""
+    per_route = with_rate(roll_up(cells.filter(F.col("route").isNotNull()), ["route"]))
+    return per_route.filter(F.col("bookings") >= F.lit(min_bookings)).select(
+        "route", F.col("bookings").alias("total_bookings"), "conversion_rate")
+
+
+def best_k(rates: DataFrame, k: int, key: str = "route") -> DataFrame:
+    """The k best rates, ties by key."""
+    return _best_first(rates, key).limit(k)
+
+
+def worst_k(rates: DataFrame, k: int, key: str = "route") -> DataFrame:
+    """The k worst rates, shown best first: a top-k in reversed order, then re-sorted."""
+    worst = rates.orderBy(F.col("conversion_rate").asc_nulls_first(), F.col(key).desc()).limit(k)
+    return _best_first(worst, key)
+
+
 def conversion_by(bookings: DataFrame, dims: list[str]) -> DataFrame:
     """(dims..., total_bookings, conversion_rate) for any dimensions."""
     return with_rate(bookings.groupBy(*dims).agg(*_count_aggs())).select(
@@ -114,19 +141,12 @@ def monitored_routes(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS) -> D
 
 def top_routes(bookings: DataFrame, k: int = 10, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
     """The k best-converting candidate routes, ties by route."""
-    return _best_first(route_rates(bookings, min_bookings), "route").limit(k)
+    return best_k(route_rates(bookings, min_bookings), k)
 
 
 def bottom_routes(bookings: DataFrame, k: int = 10, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    """The k worst-converting candidate routes, shown best first.
-
-    Takes the first k in the reversed order (a top-k, not a full sort), then
-    restores the descending order.
-    """
-    worst = route_rates(bookings, min_bookings).orderBy(
-        F.col("conversion_rate").asc_nulls_first(), F.col("route").desc()
-    ).limit(k)
-    return _best_first(worst, "route")
+    """The k worst-converting candidate routes, shown best first."""
+    return worst_k(route_rates(bookings, min_bookings), k)
 
 
 def route_search(bookings: DataFrame, term: str = "", min_bookings: int = MIN_BOOKINGS) -> DataFrame:

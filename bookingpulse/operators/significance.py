@@ -11,6 +11,13 @@ origin. Two populations are in use and both are kept:
 The baseline of an origin covers all its bookings, including unmonitored
 routes and the route under test. Every route is tested at once: the p-values
 are a column expression over a table of segments, never a loop over routes.
+
+Every function takes the conversion cells (``conversion.conversion_cells``:
+rows, outcomes and completions per route, origin and channel), the small
+aggregate all of these figures roll up from. Compute it once per job and share
+it (for example with an eager ``checkpoint``): Catalyst pushes each branch's
+filters below the aggregates, so branches that each start from the raw rows
+would deduplicate the rows once per branch.
 """
 
 from __future__ import annotations
@@ -20,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bookingpulse.functions.binomial import binomial_two_sided_p
 from bookingpulse.functions.numeric import percent_text, ratio, round_tenth, tenths
-from bookingpulse.operators.conversion import overall_conversion, roll_up, with_rate
+from bookingpulse.operators.conversion import overall_from_cells, roll_up, with_rate
 from bookingpulse.schema import MIN_BOOKINGS, SIGNIFICANCE_LEVEL
 
 IMPACT_COLUMNS = [
@@ -57,17 +64,9 @@ def impact_severity(lost: Column, n: Column) -> Column:
     )
 
 
-def origin_pairs(bookings: DataFrame) -> DataFrame:
-    """Rows, outcomes and completions per (route, origin), NULL keys included.
-
-    The one aggregate over the deduplicated rows that baselines, route totals
-    and dominant origins all roll up from.
-    """
-    return bookings.groupBy("route", "booking_origin").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.count("booking_complete").alias("outcomes"),
-        F.coalesce(F.sum("booking_complete"), F.lit(0)).cast("bigint").alias("completions"),
-    )
+def origin_pairs(cells: DataFrame) -> DataFrame:
+    """Rows, outcomes and completions per (route, origin), NULL keys included."""
+    return roll_up(cells, ["route", "booking_origin"])
 
 
 def _baselines(pairs: DataFrame) -> DataFrame:
@@ -98,9 +97,9 @@ def route_summary(pairs: DataFrame) -> DataFrame:
              F.col("_dominant.k").alias("k"))
 
 
-def segment_binomial_test(bookings: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+def segment_binomial_test(cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Exact test of every (route, origin) cell against its origin's baseline."""
-    all_pairs = origin_pairs(bookings)
+    all_pairs = origin_pairs(cells)
     pairs = all_pairs.filter(F.col("route").isNotNull() & F.col("booking_origin").isNotNull())
     tested = pairs.join(_baselines(all_pairs), "booking_origin").withColumn(
         "p_value", binomial_two_sided_p("completions", "bookings", "baseline_rate")
@@ -116,13 +115,13 @@ def segment_binomial_test(bookings: DataFrame, alpha: float = SIGNIFICANCE_LEVEL
     )
 
 
-def route_significance(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS,
+def route_significance(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
                        alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Whole-route conversion of each monitored route against its dominant origin's baseline.
 
     total counts the route's rows with a non-null outcome. Lowest p-value first.
     """
-    pairs = origin_pairs(bookings)
+    pairs = origin_pairs(cells)
     routes = route_summary(pairs).filter(F.col("route_bookings") >= F.lit(min_bookings))
     tested = (
         routes.withColumnRenamed("origin", "booking_origin")
@@ -160,7 +159,7 @@ def impact_of_cells(dominant_cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL
     )
 
 
-def dominant_cells(bookings: DataFrame, routes: DataFrame | None = None,
+def dominant_cells(cells: DataFrame, routes: DataFrame | None = None,
                    min_bookings: int | None = MIN_BOOKINGS) -> DataFrame:
     """(route, origin, n, k, baseline_rate) of each route's dominant-origin cell.
 
@@ -168,7 +167,7 @@ def dominant_cells(bookings: DataFrame, routes: DataFrame | None = None,
     ``routes`` given (a one-column DataFrame) when ``min_bookings`` is None.
     Routes without a non-null origin give no row.
     """
-    pairs = origin_pairs(bookings)
+    pairs = origin_pairs(cells)
     summary = route_summary(pairs).filter(F.col("origin").isNotNull())
     if routes is not None:
         summary = summary.join(routes.select("route").distinct(), "route", "left_semi")
@@ -178,11 +177,11 @@ def dominant_cells(bookings: DataFrame, routes: DataFrame | None = None,
         "route", "origin", "n", "k", "baseline_rate")
 
 
-def route_impact(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS,
+def route_impact(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
                  alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Per monitored route: expected and actual completions of the dominant-origin cell,
     the lost bookings, the exact p-value and a severity."""
-    return impact_of_cells(dominant_cells(bookings, min_bookings=min_bookings), alpha)
+    return impact_of_cells(dominant_cells(cells, min_bookings=min_bookings), alpha)
 
 
 def significant_drops(impact: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
@@ -197,10 +196,10 @@ def top_incidents(impact: DataFrame, k: int = 5, alpha: float = SIGNIFICANCE_LEV
     return significant_drops(impact, alpha).limit(k)
 
 
-def impact_summary(bookings: DataFrame, routes: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+def impact_summary(cells: DataFrame, routes: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Route impact of the chosen routes (no minimum), largest loss first, with the
     signed total of rounded losses on every row, summed as exact tenths."""
-    impact = impact_of_cells(dominant_cells(bookings, routes=routes, min_bookings=None), alpha)
+    impact = impact_of_cells(dominant_cells(cells, routes=routes, min_bookings=None), alpha)
     total = impact.agg(
         (F.coalesce(F.sum(tenths("estimated_lost_bookings")), F.lit(0)) / F.lit(10.0)).alias("total_lost_bookings")
     )
@@ -221,12 +220,12 @@ def adjust_bonferroni(impact: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> D
     )
 
 
-def route_root_cause(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS,
+def route_root_cause(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
                      alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Per monitored route: cell rate against the platform rate and origin baseline,
     with a verdict and a sentence explaining it."""
-    impact = route_impact(bookings, min_bookings, alpha)
-    platform = overall_conversion(bookings).select(F.col("conversion_rate").alias("platform_rate"))
+    impact = route_impact(cells, min_bookings, alpha)
+    platform = overall_from_cells(cells).select(F.col("conversion_rate").alias("platform_rate"))
     verdict = (
         F.when((F.col("p_value") < F.lit(alpha)) & (F.col("observed_rate") < F.col("baseline_rate")),
                F.lit("route_specific_below"))
@@ -255,17 +254,18 @@ def route_root_cause(bookings: DataFrame, min_bookings: int = MIN_BOOKINGS,
     )
 
 
-def channel_gap(bookings: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+def channel_gap(cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Internet rate minus Mobile rate, and an exact test of Mobile's completions
     against the Internet rate. Channels match exactly; other spellings are neither."""
     internet = F.col("sales_channel") == F.lit("Internet")
     mobile = F.col("sales_channel") == F.lit("Mobile")
-    outcome = F.col("booking_complete")
-    one = bookings.agg(
-        F.avg(F.when(internet, outcome)).alias("internet_rate"),
-        F.avg(F.when(mobile, outcome)).alias("mobile_rate"),
-        F.count_if(mobile).alias("mobile_bookings"),
-        F.coalesce(F.sum(F.when(mobile, outcome)), F.lit(0)).cast("bigint").alias("mobile_completions"),
+    one = cells.agg(
+        F.try_divide(F.sum(F.when(internet, F.col("completions"))).cast("double"),
+                     F.sum(F.when(internet, F.col("outcomes")))).alias("internet_rate"),
+        F.try_divide(F.sum(F.when(mobile, F.col("completions"))).cast("double"),
+                     F.sum(F.when(mobile, F.col("outcomes")))).alias("mobile_rate"),
+        F.coalesce(F.sum(F.when(mobile, F.col("bookings"))), F.lit(0)).cast("bigint").alias("mobile_bookings"),
+        F.coalesce(F.sum(F.when(mobile, F.col("completions"))), F.lit(0)).cast("bigint").alias("mobile_completions"),
     )
     p = binomial_two_sided_p("mobile_completions", "mobile_bookings", "internet_rate")
     return one.select(

@@ -4,19 +4,19 @@ Sections, in order: health, overall rate, channel gap, top routes, worst
 routes, top drops, root cause of the worst drop, actions. The report is a
 DataFrame of ``(section_no, section, line_no, text)``; only these few lines
 reach the driver, when the report is saved as one timestamped text file.
-The bookings are deduplicated once and persisted for the sections to share.
+Every section is computed from the conversion cells, the small per (route,
+origin, channel) aggregate, which the caller computes once and shares.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingpulse.functions.numeric import fixed_text, percent_text
-from bookingpulse.operators.conversion import bottom_routes, overall_conversion, top_routes
+from bookingpulse.operators.conversion import best_k, overall_from_cells, route_rates_from_cells, worst_k
 from bookingpulse.operators.health import health_score, recommendations
 from bookingpulse.operators.significance import channel_gap, route_impact, route_root_cause, significant_drops
 from bookingpulse.schema import MIN_BOOKINGS
@@ -41,12 +41,12 @@ def _route_line(rank_col: str = "conversion_rate") -> Column:
                     F.lit(" ("), F.col("total_bookings").cast("string"), F.lit(" bookings)"))
 
 
-def executive_report(bookings: DataFrame, k: int = 5, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    """The eight report sections as numbered lines."""
-    bookings = bookings.persist(StorageLevel.MEMORY_AND_DISK)
-    impact = route_impact(bookings, min_bookings).persist(StorageLevel.MEMORY_AND_DISK)
-    overall = overall_conversion(bookings)
-    gap = channel_gap(bookings)
+def executive_report(cells: DataFrame, k: int = 5, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    """The eight report sections as numbered lines, from the conversion cells."""
+    impact = route_impact(cells, min_bookings)
+    overall = overall_from_cells(cells)
+    gap = channel_gap(cells)
+    rates = route_rates_from_cells(cells, min_bookings)
     health = health_score(overall, impact, gap)
     drops = significant_drops(impact)
 
@@ -74,7 +74,7 @@ def executive_report(bookings: DataFrame, k: int = 5, min_bookings: int = MIN_BO
         fixed_text(F.col("estimated_lost_bookings"), 1), F.lit(" bookings lost, "),
         F.col("severity"), F.lit(", p = "), F.format_string("%.2e", F.col("p_value")))
     worst_route = drops.limit(1).select("route")
-    cause = route_root_cause(bookings, min_bookings).join(worst_route, "route", "left_semi")
+    cause = route_root_cause(cells, min_bookings).join(worst_route, "route", "left_semi")
     actions = recommendations(health, drops)
 
     rate_desc = [F.col("conversion_rate").desc_nulls_last(), F.col("route").asc()]
@@ -82,8 +82,8 @@ def executive_report(bookings: DataFrame, k: int = 5, min_bookings: int = MIN_BO
         _lines("health", health, health_text),
         _lines("overall", overall, overall_text),
         _lines("channel_gap", gap, gap_text),
-        _lines("top_routes", top_routes(bookings, k, min_bookings), _route_line(), rate_desc),
-        _lines("worst_routes", bottom_routes(bookings, k, min_bookings), _route_line(), rate_desc),
+        _lines("top_routes", best_k(rates, k), _route_line(), rate_desc),
+        _lines("worst_routes", worst_k(rates, k), _route_line(), rate_desc),
         _lines("top_drops", drops.limit(k), drop_text,
                [F.col("estimated_lost_bookings").desc(), F.col("route").asc()]),
         _lines("root_cause", cause, F.col("explanation")),

@@ -34,12 +34,17 @@ def hand_bookings(spark):
     return spark.createDataFrame(rows, BUSINESS_SCHEMA).cache()
 
 
+@pytest.fixture(scope="module")
+def hand_cells(hand_bookings):
+    return conversion.conversion_cells(hand_bookings).cache()
+
+
 def _by_route(df):
     return {r.route: r for r in df.collect()}
 
 
-def test_route_impact(hand_bookings):
-    impact = _by_route(significance.route_impact(hand_bookings))
+def test_route_impact(hand_cells):
+    impact = _by_route(significance.route_impact(hand_cells))
     assert sorted(impact) == ["AAABBB", "CCCDDD", "EEEFFF", "IIIJJJ"]
     a, c, e, i = impact["AAABBB"], impact["CCCDDD"], impact["EEEFFF"], impact["IIIJJJ"]
     assert (a.origin, a.total_bookings, a.actual_completions) == ("X", 100, 0)
@@ -55,27 +60,27 @@ def test_route_impact(hand_bookings):
         "Z'land", 0.0, 0.0, 1.0, "NONE")
 
 
-def test_whole_route_significance(hand_bookings):
-    rows = _by_route(significance.route_significance(hand_bookings))
+def test_whole_route_significance(hand_cells):
+    rows = _by_route(significance.route_significance(hand_cells))
     assert (rows["AAABBB"].total, rows["AAABBB"].completed) == (120, 10)
     assert rows["AAABBB"].p_value == pytest.approx(0.04030057167, rel=1e-9)
     assert rows["EEEFFF"].p_value == pytest.approx(0.001838591717, rel=1e-9)
     assert rows["EEEFFF"].is_significant_anomaly and not significance.route_impact(
-        hand_bookings).filter(F.col("route") == "EEEFFF").first().is_significant
+        hand_cells).filter(F.col("route") == "EEEFFF").first().is_significant
 
 
-def test_channel_gap(hand_bookings):
-    gap = significance.channel_gap(hand_bookings).first()
+def test_channel_gap(hand_cells):
+    gap = significance.channel_gap(hand_cells).first()
     assert gap.internet_rate == pytest.approx(47 / 269)
     assert gap.mobile_rate == pytest.approx(3 / 110)
     assert gap.gap == pytest.approx(0.147448, abs=1e-6)
     assert gap.p_value == pytest.approx(3.374547157e-06, rel=1e-9)
 
 
-def test_health_and_recommendations(hand_bookings):
-    impact = significance.route_impact(hand_bookings)
-    score = health.health_score(conversion.overall_conversion(hand_bookings), impact,
-                                significance.channel_gap(hand_bookings))
+def test_health_and_recommendations(hand_cells):
+    impact = significance.route_impact(hand_cells)
+    score = health.health_score(conversion.overall_from_cells(hand_cells), impact,
+                                significance.channel_gap(hand_cells))
     h = score.first()
     assert round(h.conversion_score, 1) == 88.0
     assert h.anomaly_score == 50.0
@@ -101,20 +106,20 @@ def test_severity_bounds(spark):
 
 
 def test_empty_inputs(spark):
-    empty = spark.createDataFrame([], BUSINESS_SCHEMA)
+    empty = conversion.conversion_cells(spark.createDataFrame([], BUSINESS_SCHEMA))
     impact = significance.route_impact(empty)
-    h = health.health_score(conversion.overall_conversion(empty), impact, significance.channel_gap(empty)).first()
+    h = health.health_score(conversion.overall_from_cells(empty), impact, significance.channel_gap(empty)).first()
     assert h.health_score is None and h.status is None
     assert h.monitored_routes == 0
 
 
-def test_incident_log_is_insert_only(spark, hand_bookings, tmp_path):
+def test_incident_log_is_insert_only(spark, hand_cells, tmp_path):
     log_path = str(tmp_path / "incidents")
     seed = spark.createDataFrame(
         [(7, "2026-01-01 10:00", "CCCDDD", "X", "old", 0.3, 0.15, 0.01, -15.0, "NONE", "Resolved", None)],
         INCIDENT_SCHEMA)
     incidents.ensure_log(spark, log_path, seed)
-    impact = significance.route_impact(hand_bookings)
+    impact = significance.route_impact(hand_cells)
     added, rows = incidents.log_incidents(spark, impact, log_path)
     assert added == 1
     row = rows.first()
