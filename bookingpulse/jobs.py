@@ -20,7 +20,7 @@ from bookingpulse.operators import conversion, feed, features, health, incidents
 from bookingpulse.operators.dedupe import distinct_bookings
 from bookingpulse.plans import monitoring, report
 from bookingpulse.schema import MIN_BOOKINGS
-from bookingpulse.session import checkpoint_root, new_run_folder
+from bookingpulse.session import checkpointed, new_run_folder
 from bookingpulse.sources import extracts, warehouse
 from bookingpulse.sources.tables import (
     read_attempts,
@@ -47,8 +47,7 @@ def shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint (to the shared checkpoint folder) makes them share one
     deduplication and cuts the lineage, so a lost executor does not redo it.
     """
-    checkpoint_root(spark)
-    return conversion.conversion_cells(bookings(spark, data_dir)).checkpoint(eager=True)
+    return checkpointed(conversion.conversion_cells(bookings(spark, data_dir)))
 
 
 # Conversion KPIs --------------------------------------------------------------------------

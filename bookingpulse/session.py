@@ -76,3 +76,19 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """Materialise a small shared result to the checkpoint folder and cut its lineage.
+
+    The rows are persisted first so the checkpoint write does not compute them
+    a second time; the returned DataFrame reads the checkpoint files, so a lost
+    executor does not recompute what came before.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    result = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return result
