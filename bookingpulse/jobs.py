@@ -290,7 +290,7 @@ def health_score(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOO
 
 def recommendations(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
     cells = shared_cells(spark, data_dir)
-    impact = significance.route_impact(cells, min_bookings)
+    impact = checkpointed(significance.route_impact(cells, min_bookings))
     score = health.health_score(conversion.overall_from_cells(cells), impact, significance.channel_gap(cells))
     return health.recommendations(score, significance.significant_drops(impact))
 

@@ -14,8 +14,10 @@
    data) is broadcast and every row is scored in Arrow batches with
    ``mapInPandas``: path length is depth plus ``c(leaf size)``, and
    ``raw = -2^(-mean path / c(m))``.
-4. The cut. ``anomaly_score = raw - percentile(raw, contamination)``; rows
-   below 0 are flagged -1, the rest 1.
+4. The cut. ``anomaly_score = raw - percentile(raw, contamination)``, the
+   exact percentile with linear interpolation, found by histogram refinement
+   rather than in one aggregation buffer; rows below 0 are flagged -1, the
+   rest 1.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookingpulse.functions.quantile import exact_quantile
+from bookingpulse.session import checkpointed
+
 # The tree-growing and scoring functions run in Python workers; ship them by
 # value so executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -152,17 +157,29 @@ def fit_forest(rows: DataFrame, features: list[str] | None = None, n_trees: int
 
 
 def _forest_arrays(node_rows) -> dict[str, np.ndarray]:
-    """Pack the node table into dense (trees x max_nodes) arrays."""
+    """Pack the node table into flat arrays for vectorised scoring.
+
+    Node ``j`` of tree ``t`` sits at ``t * width + j``. A leaf points to itself
+    on both sides with an infinite threshold, so every row can take the same
+    number of steps (the depth limit) without testing for leaves.
+    """
     pdf = pd.DataFrame([r.asDict() for r in node_rows])
     n_trees = int(pdf["tree_id"].max()) + 1
     width = int(pdf["node_id"].max()) + 1
-    arrays = {}
-    for name, fill, dtype in (("feature", -1, "int32"), ("threshold", 0.0, "float64"), ("left", -1, "int32"),
-                              ("right", -1, "int32"), ("size", 0, "int32"), ("depth", 0, "int32")):
-        a = np.full((n_trees, width), fill, dtype=dtype)
-        a[pdf["tree_id"].to_numpy(), pdf["node_id"].to_numpy()] = pdf[name].to_numpy()
-        arrays[name] = a
-    return arrays
+    flat = pdf["tree_id"].to_numpy() * width + pdf["node_id"].to_numpy()
+    leaf = pdf["feature"].to_numpy() < 0
+    feature = np.zeros(n_trees * width, dtype=np.int64)
+    threshold = np.full(n_trees * width, np.inf)
+    children = np.zeros((n_trees * width, 2), dtype=np.int64)
+    path = np.zeros(n_trees * width)
+    feature[flat] = np.where(leaf, 0, pdf["feature"].to_numpy())
+    threshold[flat] = np.where(leaf, np.inf, pdf["threshold"].to_numpy())
+    base = pdf["tree_id"].to_numpy() * width
+    children[flat, 0] = np.where(leaf, flat, base + pdf["right"].to_numpy())
+    children[flat, 1] = np.where(leaf, flat, base + pdf["left"].to_numpy())
+    path[flat] = pdf["depth"].to_numpy() + average_path_length(pdf["size"].to_numpy())
+    return {"feature": feature, "threshold": threshold, "children": children.ravel(), "path": path,
+            "roots": np.arange(n_trees) * width, "steps": int(pdf["depth"].max())}
 
 
 def score_rows(rows: DataFrame, nodes: DataFrame, m: int, features: list[str] | None = None) -> DataFrame:
@@ -179,26 +196,18 @@ def score_rows(rows: DataFrame, nodes: DataFrame, m: int, features: list[str] |
 
     def score(batches):
         f = forest.value
-        feature, threshold, left, right = f["feature"], f["threshold"], f["left"], f["right"]
-        size, depth = f["size"], f["depth"]
-        n_trees = feature.shape[0]
+        feature, threshold, children, path = f["feature"], f["threshold"], f["children"], f["path"]
+        roots, steps = f["roots"], f["steps"]
+        n_features = len(features)
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype="float64", na_value=np.nan)
-            total = np.zeros(len(pdf))
-            rows_idx = np.arange(len(pdf))
-            for t in range(n_trees):
-                node = np.zeros(len(pdf), dtype=np.int64)
-                while True:
-                    feat = feature[t, node]
-                    inner = feat >= 0
-                    if not inner.any():
-                        break
-                    value = x[rows_idx, np.where(inner, feat, 0)]
-                    go_left = value < threshold[t, node]
-                    nxt = np.where(go_left, left[t, node], right[t, node])
-                    node = np.where(inner, nxt, node)
-                total += depth[t, node] + average_path_length(size[t, node])
-            pdf["raw_score"] = -np.power(2.0, -(total / n_trees) / c_m)
+            x = pdf[features].to_numpy(dtype="float64", na_value=np.nan).ravel()
+            offsets = (np.arange(len(pdf)) * n_features)[:, None]
+            # Walk every tree at once, one step per tree level; leaves loop on themselves.
+            node = np.broadcast_to(roots, (len(pdf), len(roots))).copy()
+            for _ in range(steps):
+                go_left = x[offsets + feature[node]] < threshold[node]
+                node = children[2 * node + go_left]
+            pdf["raw_score"] = -np.power(2.0, -path[node].mean(axis=1) / c_m)
             yield pdf
 
     return rows.mapInPandas(score, out_schema)
@@ -209,9 +218,11 @@ def isolation_forest(rows: DataFrame, features: list[str] | None = None, n_trees
     """Add ``anomaly_flag`` (-1 anomalous, 1 normal) and ``anomaly_score`` (lower is worse)."""
     features = features or IFOREST_FEATURES
     nodes, m = fit_forest(rows, features, n_trees, sample_size, seed)
-    scored = score_rows(rows, nodes, m, features)
-    cut = scored.agg(F.percentile("raw_score", F.lit(contamination)).alias("_cut"))
-    return scored.crossJoin(cut).withColumn("anomaly_score", F.col("raw_score") - F.col("_cut")).select(
+    # Scored once and written to the checkpoint folder: the cut below scans the
+    # scores a few times and must not rerun the Python scoring.
+    scored = checkpointed(score_rows(rows, nodes, m, features))
+    cut = exact_quantile(scored, "raw_score", contamination)
+    return scored.withColumn("anomaly_score", F.col("raw_score") - F.lit(cut)).select(
         *rows.columns,
         F.when(F.col("anomaly_score") < 0, F.lit(-1)).otherwise(F.lit(1)).alias("anomaly_flag"),
         "anomaly_score",

@@ -224,8 +224,12 @@ def route_root_cause(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
                      alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Per monitored route: cell rate against the platform rate and origin baseline,
     with a verdict and a sentence explaining it."""
-    impact = route_impact(cells, min_bookings, alpha)
-    platform = overall_from_cells(cells).select(F.col("conversion_rate").alias("platform_rate"))
+    return root_cause_from_impact(route_impact(cells, min_bookings, alpha), overall_from_cells(cells), alpha)
+
+
+def root_cause_from_impact(impact: DataFrame, overall: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Root-cause verdicts for rows of route impact, given the one-row overall conversion."""
+    platform = overall.select(F.col("conversion_rate").alias("platform_rate"))
     verdict = (
         F.when((F.col("p_value") < F.lit(alpha)) & (F.col("observed_rate") < F.col("baseline_rate")),
                F.lit("route_specific_below"))

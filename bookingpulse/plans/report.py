@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from bookingpulse.functions.numeric import fixed_text, percent_text
 from bookingpulse.operators.conversion import best_k, overall_from_cells, route_rates_from_cells, worst_k
 from bookingpulse.operators.health import health_score, recommendations
-from bookingpulse.operators.significance import channel_gap, route_impact, route_root_cause, significant_drops
+from bookingpulse.operators.significance import channel_gap, root_cause_from_impact, route_impact, significant_drops
 from bookingpulse.schema import MIN_BOOKINGS
+from bookingpulse.session import checkpointed
 
 SECTIONS = ["health", "overall", "channel_gap", "top_routes", "worst_routes", "top_drops", "root_cause", "actions"]
 
@@ -42,12 +43,17 @@ def _route_line(rank_col: str = "conversion_rate") -> Column:
 
 
 def executive_report(cells: DataFrame, k: int = 5, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    """The eight report sections as numbered lines, from the conversion cells."""
-    impact = route_impact(cells, min_bookings)
-    overall = overall_from_cells(cells)
-    gap = channel_gap(cells)
+    """The eight report sections as numbered lines, from the conversion cells.
+
+    The lines are materialised once (a few dozen rows), so saving and returning
+    them do not compute the sections twice.
+    """
+    # The few small tables every section draws on, each computed once.
+    impact = checkpointed(route_impact(cells, min_bookings))
+    overall = checkpointed(overall_from_cells(cells))
+    gap = checkpointed(channel_gap(cells))
     rates = route_rates_from_cells(cells, min_bookings)
-    health = health_score(overall, impact, gap)
+    health = checkpointed(health_score(overall, impact, gap))
     drops = significant_drops(impact)
 
     health_text = F.concat(
@@ -74,7 +80,7 @@ def executive_report(cells: DataFrame, k: int = 5, min_bookings: int = MIN_BOOKI
         fixed_text(F.col("estimated_lost_bookings"), 1), F.lit(" bookings lost, "),
         F.col("severity"), F.lit(", p = "), F.format_string("%.2e", F.col("p_value")))
     worst_route = drops.limit(1).select("route")
-    cause = route_root_cause(cells, min_bookings).join(worst_route, "route", "left_semi")
+    cause = root_cause_from_impact(impact.join(worst_route, "route", "left_semi"), overall)
     actions = recommendations(health, drops)
 
     rate_desc = [F.col("conversion_rate").desc_nulls_last(), F.col("route").asc()]
@@ -90,7 +96,7 @@ def executive_report(cells: DataFrame, k: int = 5, min_bookings: int = MIN_BOOKI
         _lines("actions", actions, F.concat(F.col("position").cast("string"), F.lit(". "), F.col("text")),
                [F.col("position")]),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return checkpointed(reduce(DataFrame.unionByName, parts))
 
 
 def report_text(report: DataFrame) -> str:

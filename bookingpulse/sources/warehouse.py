@@ -3,14 +3,14 @@
 ``load_bookings`` is the end-to-end load: validate the raw rows (a report on
 the side that removes nothing), deduplicate, derive the features, create the
 ``bookings`` and ``incidents`` tables when absent, replace ``bookings`` in
-full and verify the stored row count against the count observed while
-writing. Tables are Parquet folders under a warehouse folder given by the
+full and verify the stored row count against the rows written. Tables are Parquet folders under a warehouse folder given by the
 caller; nothing is partitioned by route, whose skew would make uneven files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingpulse.operators.dedupe import distinct_bookings
@@ -87,12 +87,14 @@ def load_bookings(spark: SparkSession, attempts: DataFrame, warehouse_dir: str)
     validation_report(raw).write.mode("overwrite").parquet(table_location(warehouse_dir, "validation_report"))
     create_tables(spark, warehouse_dir)
 
-    featured = engineer_features(distinct_bookings(raw))
-    written = Observation("bookings_load")
+    # Persisted while written, so the expected count afterwards reads the cached
+    # rows instead of deduplicating the raw rows a second time.
+    featured = engineer_features(distinct_bookings(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     path = table_location(warehouse_dir, "bookings")
-    featured.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    featured.write.mode("overwrite").parquet(path)
+    expected = featured.count()
+    featured.unpersist()
     stored = spark.read.parquet(path)
-    expected = written.get["rows"]
     actual = stored.count()
     if actual != expected:
         raise RuntimeError(f"bookings load stored {actual} rows, expected {expected}")
