@@ -98,3 +98,25 @@ def test_isolation_forest_flags_planted_outliers(spark):
     assert flagged.count() <= math.ceil(0.02 * 3020)
     worst = scored.orderBy("anomaly_score").limit(20).agg(F.sum("booking_complete")).first()[0]
     assert worst == 20
+
+
+def test_auc_across_many_score_ranges(spark):
+    rng = random.Random(5)
+    rows = [(round(rng.random(), 4), int(rng.random() < 0.4)) for _ in range(6000)]
+    rows += [(0.5, i % 2) for i in range(500)]  # a large tie group
+    order = sorted(rows)
+    wins, neg_below, i = 0.0, 0, 0
+    while i < len(order):
+        j = i
+        while j < len(order) and order[j][0] == order[i][0]:
+            j += 1
+        pos = sum(y for _, y in order[i:j])
+        neg = (j - i) - pos
+        wins += pos * (neg_below + 0.5 * neg)
+        neg_below += neg
+        i = j
+    n_pos = sum(y for _, y in rows)
+    exact = wins / (n_pos * (len(rows) - n_pos))
+    df = spark.createDataFrame(rows, "score double, label int")
+    assert metrics.roc_auc(df).first().auc == pytest.approx(exact, rel=1e-12)
+    assert abs(metrics.approx_roc_auc(df).first().auc_estimate - exact) <= 0.005
