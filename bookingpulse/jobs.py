@@ -321,9 +321,8 @@ def _stand_in_scores(b: DataFrame) -> DataFrame:
     baseline = routes.origin_baseline(b).select("booking_origin", F.col("baseline_rate").alias("score"))
     rows = b.filter(F.col("booking_complete").isin(0, 1) & F.col("booking_origin").isNotNull())
     scored = rows.join(baseline, "booking_origin").select(F.col("booking_complete").alias("label"), "score")
-    mean_label = scored.agg(F.avg("label").alias("_mean"))
-    return scored.crossJoin(mean_label).withColumn(
-        "prediction", F.when(F.col("score") >= F.col("_mean"), F.lit(1)).otherwise(F.lit(0)))
+    mean_label = scored.agg(F.avg("label")).scalar()
+    return scored.withColumn("prediction", F.when(F.col("score") >= mean_label, F.lit(1)).otherwise(F.lit(0)))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ Four parts, each clamped to [0, 100]:
 
 The score weights them 0.40 / 0.25 / 0.20 / 0.15, unrounded; status uses the
 unrounded score. An undefined part makes the score and status NULL. All parts
-are one-row aggregates over the shared route impact, joined by ``crossJoin``.
+are one-row aggregates over the shared route impact, attached as scalar subqueries.
 """
 
 from __future__ import annotations
@@ -47,16 +47,12 @@ def health_score(overall: DataFrame, impact: DataFrame, gap: DataFrame,
     ``overall`` has ``conversion_rate``; ``impact`` is route impact over the
     monitored routes; ``gap`` has ``gap`` (Internet minus Mobile).
     """
-    routes = impact.agg(
-        F.count(F.lit(1)).alias("monitored_routes"),
-        F.count_if(F.col("p_value") < F.lit(alpha)).alias("flagged_routes"),
-        (F.sum(tenths("estimated_lost_bookings")) / F.lit(10.0)).alias("_net"),
-    )
-    parts = (
-        overall.select(F.col("conversion_rate").alias("overall_rate"))
-        .crossJoin(routes)
-        .crossJoin(gap.select(F.col("gap").alias("channel_gap")))
-    )
+    parts = overall.select(F.col("conversion_rate").alias("overall_rate")).withColumns({
+        "monitored_routes": impact.agg(F.count(F.lit(1))).scalar(),
+        "flagged_routes": impact.agg(F.count_if(F.col("p_value") < F.lit(alpha))).scalar(),
+        "_net": impact.agg(F.sum(tenths("estimated_lost_bookings")) / F.lit(10.0)).scalar(),
+        "channel_gap": gap.select("gap").scalar(),
+    })
     net = F.when(F.col("monitored_routes") > 0, F.coalesce(F.col("_net"), F.lit(0.0)))
     scored = parts.withColumns({
         "conversion_score": clamp_percent(F.col("overall_rate") / F.lit(target_rate) * F.lit(100.0)),
@@ -90,10 +86,12 @@ def recommendations(health: DataFrame, drops: DataFrame, gap_trigger: float = MO
     ``health`` is the one-row health score; ``drops`` the significant drops.
     Each action appears only when its condition holds; the drop count always.
     """
-    worst = drops.orderBy(F.col("estimated_lost_bookings").desc(), F.col("route").asc()).limit(1).select(
-        F.col("route").alias("_worst_route"), F.col("estimated_lost_bookings").alias("_worst_loss"))
-    count = drops.agg(F.count(F.lit(1)).alias("_drops"))
-    one = health.select("status", "channel_gap").crossJoin(count).join(worst, how="left")
+    worst = drops.orderBy(F.col("estimated_lost_bookings").desc(), F.col("route").asc()).limit(1)
+    one = health.select("status", "channel_gap").withColumns({
+        "_drops": drops.agg(F.count(F.lit(1))).scalar(),
+        "_worst_route": worst.select("route").scalar(),
+        "_worst_loss": worst.select("estimated_lost_bookings").scalar(),
+    })
     escalate = F.struct(
         F.lit("escalate").alias("kind"), F.lit(None).cast("string").alias("route"),
         F.lit(None).cast("double").alias("figure"),

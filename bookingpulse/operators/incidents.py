@@ -29,10 +29,10 @@ def new_incidents(impact: DataFrame, existing_log: DataFrame, detected_at=None,
     detected_at = F.current_timestamp() if detected_at is None else detected_at
     candidates = significant_drops(impact, alpha).join(
         existing_log.select("route").where(F.col("route").isNotNull()).distinct(), "route", "left_anti")
-    max_id = existing_log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_max_id"))
-    # The candidates are significant drops among monitored routes: at most one row per route.
-    numbered = candidates.crossJoin(max_id).withColumn(
-        "_rank", F.row_number().over(Window.orderBy("route")))
+    max_id = existing_log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    # The candidates are significant drops among monitored routes: at most one row
+    # per route, so numbering them in one window is bounded by the route count.
+    numbered = candidates.withColumns({"_max_id": max_id, "_rank": F.row_number().over(Window.orderBy("route"))})
     return numbered.select(
         (F.col("_max_id") + F.col("_rank")).cast("bigint").alias("id"),
         F.date_format(detected_at, "yyyy-MM-dd HH:mm").alias("detected_at"),

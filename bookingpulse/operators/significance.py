@@ -200,17 +200,16 @@ def impact_summary(cells: DataFrame, routes: DataFrame, alpha: float = SIGNIFICA
     """Route impact of the chosen routes (no minimum), largest loss first, with the
     signed total of rounded losses on every row, summed as exact tenths."""
     impact = impact_of_cells(dominant_cells(cells, routes=routes, min_bookings=None), alpha)
-    total = impact.agg(
-        (F.coalesce(F.sum(tenths("estimated_lost_bookings")), F.lit(0)) / F.lit(10.0)).alias("total_lost_bookings")
-    )
-    return impact.crossJoin(total).orderBy(F.col("estimated_lost_bookings").desc(), F.col("route").asc())
+    total = impact.agg(F.coalesce(F.sum(tenths("estimated_lost_bookings")), F.lit(0)) / F.lit(10.0)).scalar()
+    return impact.withColumn("total_lost_bookings", total).orderBy(
+        F.col("estimated_lost_bookings").desc(), F.col("route").asc())
 
 
 def adjust_bonferroni(impact: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Bonferroni-corrected p-values over the routes with a p-value."""
-    m = impact.agg(F.count("p_value").alias("_m"))
-    adjusted = F.least(F.lit(1.0), F.col("_m").cast("double") * F.col("p_value"))
-    return impact.crossJoin(m).select(
+    m = impact.agg(F.count("p_value")).scalar()
+    adjusted = F.least(F.lit(1.0), m.cast("double") * F.col("p_value"))
+    return impact.select(
         "route",
         "origin",
         "p_value",
@@ -229,7 +228,7 @@ def route_root_cause(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
 
 def root_cause_from_impact(impact: DataFrame, overall: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Root-cause verdicts for rows of route impact, given the one-row overall conversion."""
-    platform = overall.select(F.col("conversion_rate").alias("platform_rate"))
+    platform = overall.select("conversion_rate").scalar()
     verdict = (
         F.when((F.col("p_value") < F.lit(alpha)) & (F.col("observed_rate") < F.col("baseline_rate")),
                F.lit("route_specific_below"))
@@ -251,7 +250,7 @@ def root_cause_from_impact(impact: DataFrame, overall: DataFrame, alpha: float =
         .otherwise(F.lit("The difference is not significant; the rate reflects its origin market.")),
     )
     return (
-        impact.crossJoin(platform)
+        impact.withColumn("platform_rate", platform)
         .withColumn("verdict", verdict)
         .select("route", "origin", "observed_rate", "platform_rate", "baseline_rate", "p_value", "verdict",
                 explanation.alias("explanation"))
