@@ -49,15 +49,22 @@ def add_row_features(bookings: DataFrame) -> DataFrame:
 
 
 def route_counts(bookings: DataFrame) -> DataFrame:
-    """Rows per non-null route."""
-    return bookings.filter(F.col("route").isNotNull()).groupBy("route").agg(
-        F.count(F.lit(1)).alias("route_popularity"))
+    """Rows per route; NULL routes form one group."""
+    return bookings.groupBy("route").agg(F.count(F.lit(1)).alias("route_popularity"))
 
 
 def add_route_popularity(bookings: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """Attach each row's route row count (NULL for a NULL route)."""
-    counts = counts if counts is not None else route_counts(bookings)
-    return bookings.join(counts, "route", "left").select(*bookings.columns, "route_popularity")
+    """Attach each row's route row count (NULL for a NULL route).
+
+    The join is NULL-safe and the counts keep the NULL group, so Catalyst infers
+    no ``route IS NOT NULL`` filter for the counting branch; both branches then
+    start from the same deduplication and share its shuffle instead of running
+    it twice.
+    """
+    counts = (counts if counts is not None else route_counts(bookings)).withColumnRenamed("route", "_route")
+    joined = bookings.join(counts, bookings["route"].eqNullSafe(counts["_route"]), "left")
+    return joined.select(*bookings.columns, F.when(F.col("route").isNotNull(), F.col("route_popularity"))
+                         .alias("route_popularity"))
 
 
 def engineer_features(bookings: DataFrame) -> DataFrame:
