@@ -122,7 +122,7 @@ def route_slice(spark: SparkSession, data_dir: str, list_name: str = "zero_conve
 def peer_origin_conversion(spark: SparkSession, data_dir: str,
                            list_name: str = "zero_conversion_review") -> DataFrame:
     chosen = watchlist_routes(read_watchlist(spark, data_dir), list_name)
-    return routes.peer_origin_conversion(bookings(spark, data_dir), chosen)
+    return routes.peer_origin_conversion(shared_cells(spark, data_dir), chosen)
 
 
 def zero_conversion_drilldown(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:

@@ -3,7 +3,8 @@
 Validation only reports; cleaning never consults it. Each check is one
 aggregate pass over the raw rows: counts by ``count_if`` in one ``agg``, and
 off-list values by unpivoting the few checked columns, filtering and grouping
-(with map-side partial aggregation, so a frequent value costs no shuffle).
+(with map-side partial aggregation, so a frequent value costs no shuffle). The
+full report runs three of its checks in one such pass.
 """
 
 from __future__ import annotations
@@ -95,23 +96,30 @@ VALIDATION_CHECKS = ["negative_values", "invalid_categories", "duplicates", "inv
 def validation_report(rows: DataFrame) -> DataFrame:
     """Findings of the four raw-data checks, FAILED per finding, one PASSED row per clean check.
 
-    Columns: check, column_name, value (text), n_rows, status.
+    Columns: check, column_name, value (text), n_rows, status. Negative values,
+    off-list categories and non-binary flags come from one unpivoted pass over
+    the rows; repeated rows need the distinct rows and take a second pass.
     """
-    negatives = negative_value_counts(rows).filter(F.col("negative_count") > 0).select(
-        F.lit("negative_values").alias("check"), "column_name", F.lit(None).cast("string").alias("value"),
-        F.col("negative_count").alias("n_rows"))
-    categories = invalid_category_values(rows).select(
-        F.lit("invalid_categories").alias("check"), "column_name", "value", "n_rows")
-    binaries = invalid_binary_values(rows).select(
-        F.lit("invalid_binary_columns").alias("check"), "column_name", F.col("value").cast("string").alias("value"),
-        "n_rows")
+    def entry(check, column, value, bad):
+        return F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"),
+                        value.cast("string").alias("value"), bad.alias("bad"))
+
+    entries = [entry("negative_values", c, F.lit(None), F.coalesce(F.col(c) < 0, F.lit(False)))
+               for c in NON_NEGATIVE_COLUMNS]
+    entries += [entry("invalid_categories", c, F.col(c), F.col(c).isNull() | ~F.col(c).isin(*allowed))
+                for c, allowed in CATEGORY_ALLOWED.items()]
+    entries += [entry("invalid_binary_columns", c, F.col(c), F.col(c).isNull() | ~F.col(c).isin(0, 1))
+                for c in BINARY_COLUMNS]
+    single_pass = (
+        rows.select(F.inline(F.array(*entries)))
+        .filter("bad")
+        .groupBy("check", "column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
     duplicates = duplicate_row_count(rows).filter(F.col("surplus_rows") > 0).select(
         F.lit("duplicates").alias("check"), F.lit(None).cast("string").alias("column_name"),
         F.lit(None).cast("string").alias("value"), F.col("surplus_rows").alias("n_rows"))
-    findings = (
-        negatives.unionByName(categories).unionByName(binaries).unionByName(duplicates)
-        .withColumn("status", F.lit("FAILED"))
-    )
+    findings = single_pass.unionByName(duplicates).withColumn("status", F.lit("FAILED"))
     checks = rows.sparkSession.createDataFrame([(c,) for c in VALIDATION_CHECKS], "check string")
     passed = checks.join(findings.select("check").distinct(), "check", "left_anti").select(
         "check", F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value"),
