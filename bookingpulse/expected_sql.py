@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result SQL can state.
+"""SQL statements of what the queries return, for the queries SQL can state.
 
 Each ``<query>.sql`` file sits beside the module that computes the query and
 is written for DuckDB over the input tables registered as views under their
@@ -14,6 +14,6 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to SQL text for every ``.sql`` file in the package."""
     return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}

@@ -160,6 +160,10 @@ def route_significance_adjusted(spark: SparkSession, data_dir: str, min_bookings
     return significance.adjust_bonferroni(significance.route_impact(shared_cells(spark, data_dir), min_bookings))
 
 
+def origin_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return significance.origin_significance(shared_cells(spark, data_dir))
+
+
 def route_root_cause(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
     return significance.route_root_cause(shared_cells(spark, data_dir), min_bookings)
 

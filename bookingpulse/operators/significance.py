@@ -281,3 +281,28 @@ def channel_gap(cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFram
         F.when(F.col("mobile_rate").isNotNull() & F.col("internet_rate").isNotNull(),
                p < F.lit(alpha)).alias("is_significant"),
     )
+
+
+def origin_significance(cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Each origin's conversion against the platform rate, with an exact two-sided test.
+
+    The regional counterpart of the route tests: an origin whose market converts
+    differently from the platform explains the routes where it dominates.
+    n counts the origin's rows with a non-null outcome and k their completions;
+    the platform rate is the mean non-null outcome over all rows. Most
+    significant first.
+    """
+    platform = overall_from_cells(cells).select("conversion_rate").scalar()
+    per_origin = roll_up(cells.filter(F.col("booking_origin").isNotNull()), ["booking_origin"]).withColumn(
+        "platform_rate", platform)
+    tested = per_origin.withColumn("p_value", binomial_two_sided_p("completions", "outcomes", "platform_rate"))
+    return tested.select(
+        "booking_origin",
+        F.col("bookings").alias("total_bookings"),
+        F.col("outcomes").alias("outcome_bookings"),
+        "completions",
+        ratio("completions", "outcomes").alias("conversion_rate"),
+        "platform_rate",
+        "p_value",
+        significant(F.col("p_value"), alpha).alias("is_significant"),
+    ).orderBy(F.col("p_value").asc_nulls_last(), F.col("booking_origin").asc())

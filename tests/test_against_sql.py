@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same rows in Spark as DuckDB does."""
+"""Each query with SQL beside its code gives the same rows in Spark as that SQL does in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import duckdb
 import pytest
 
 from bookingpulse import jobs
-from bookingpulse.reference_sql import reference_queries
+from bookingpulse.expected_sql import expected_sql
 
 TABLES = ["booking_attempts", "booking_extract_lines", "incident_log", "route_watchlist"]
-SQL = reference_queries()
+SQL = expected_sql()
 
 
 def _norm(v):

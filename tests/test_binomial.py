@@ -38,8 +38,8 @@ def test_known_values(spark):
         assert p == pytest.approx(expected, rel=1e-9), (k, n, q)
 
 
-def test_reference_verdicts(spark):
-    """The reference's own cases: only the side of 0.05 is asserted there."""
+def test_verdicts_at_the_threshold(spark):
+    """Which side of 0.05 the p-value falls on, for cases at and far from the baseline."""
     at_baseline, far_below, zero_of_200, thirty_of_200 = _p_values(
         spark, [(15, 100, 0.15), (0, 100, 0.15), (0, 200, 0.15), (30, 200, 0.15)])
     assert at_baseline > 0.05

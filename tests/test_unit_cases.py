@@ -1,4 +1,4 @@
-"""The reference project's unit cases: deduplication and the four row features."""
+"""Unit cases for deduplication and the four row-wise features."""
 
 from __future__ import annotations
 
