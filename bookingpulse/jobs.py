@@ -261,6 +261,13 @@ def log_incidents(spark: SparkSession, data_dir: str, log_path: str | None = Non
     return added
 
 
+def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged incidents beside their routes' current impact, with closing candidates."""
+    log = read_incident_log(spark, data_dir)
+    impact = significance.impact_summary(shared_cells(spark, data_dir), log.select("route"))
+    return incidents.reconcile_incidents(log, impact)
+
+
 def incident_timeline(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     return incidents.incident_timeline(read_incident_log(spark, data_dir), limit)
 

@@ -130,3 +130,33 @@ def export_incidents(log: DataFrame, path: str, severities=None, statuses=None)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return rows
+
+
+CLOSED_STATUSES = ["resolved", "dismissed"]
+
+
+def reconcile_incidents(log: DataFrame, current_impact: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+    """Each logged incident beside its route's current impact.
+
+    ``current_impact`` is route impact for the logged routes (no minimum rows).
+    An incident is a closing candidate when it is still open (its status is
+    not resolved or dismissed, in any letter case) and its route no longer
+    shows a significant drop: no bookings, p at or above ``alpha``, or no
+    positive rounded loss.
+    """
+    still_dropping = F.coalesce(
+        (F.col("current_p_value") < F.lit(alpha)) & (F.col("current_estimated_lost_bookings") > 0), F.lit(False))
+    is_open = F.coalesce(~F.lower(F.trim(F.col("status"))).isin(*CLOSED_STATUSES), F.lit(True))
+    current = current_impact.select(
+        "route",
+        F.col("total_bookings").alias("current_total_bookings"),
+        F.col("estimated_lost_bookings").alias("current_estimated_lost_bookings"),
+        F.col("p_value").alias("current_p_value"),
+    )
+    return log.join(current, "route", "left").select(
+        "id", "route", "status",
+        F.col("estimated_lost_bookings").alias("logged_estimated_lost_bookings"),
+        "current_total_bookings", "current_estimated_lost_bookings", "current_p_value",
+        still_dropping.alias("still_significant_drop"),
+        (is_open & ~still_dropping).alias("closing_candidate"),
+    )
