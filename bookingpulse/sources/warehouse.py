@@ -101,6 +101,11 @@ def load_bookings(spark: SparkSession, attempts: DataFrame, warehouse_dir: str)
     return stored
 
 
+def read_bookings_table(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Scan the stored bookings table; Catalyst prunes its columns and pushes filters into the scan."""
+    return spark.read.parquet(table_location(warehouse_dir, "bookings"))
+
+
 def verify_load(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """One row: the number of rows stored in the bookings table."""
     return spark.read.parquet(table_location(warehouse_dir, "bookings")).agg(

@@ -59,3 +59,22 @@ def test_real_extracts_add_up(spark, small_dir):
     assert per_file
     for f in per_file:
         assert f.header_lines + f.empty_lines + f.parsed_lines + f.malformed_lines == f.lines
+
+
+def test_csv_files(spark, tmp_path):
+    from bookingpulse.sources.extracts import read_csv_files
+
+    # Made-up extract file in Latin-1 with quoting, null tokens and two bad lines.
+    content = "\n".join([
+        HEADER,
+        "1,Internet,RoundTrip,10,5,12,Mon,ABCDEF,Séravie,0,1,0,5.5,1",
+        '2,Mobile,OneWay,3,0,7,Sat,ABCDEF,"Port d\'Arvel, The",1,1,1,NaN,NA',
+        "1,Internet,RoundTrip,1e3,5,12,Mon,ABCDEF,X,0,1,0,5.5,1",
+        "1,Internet,RoundTrip,10,5,12,Mon,ABCDEF,X,0,1,0,5.5",
+    ]) + "\n"
+    (tmp_path / "extract.csv").write_bytes(content.encode("latin-1"))
+    rows, bad = read_csv_files(spark, str(tmp_path / "extract.csv"))
+    got = sorted(rows.collect(), key=lambda r: r.num_passengers)
+    assert [r.booking_origin for r in got] == ["Séravie", "Port d'Arvel, The"]
+    assert math.isnan(got[1].flight_duration) and got[1].booking_complete is None
+    assert bad.count() == 2
