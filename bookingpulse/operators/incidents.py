@@ -10,6 +10,8 @@ own rows and come out empty.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +70,8 @@ def log_incidents(spark: SparkSession, impact: DataFrame, log_path: str, detecte
     """
     existing = spark.read.parquet(log_path)
     fresh = new_incidents(impact, existing, detected_at, alpha)
-    staging = f"{log_path.rstrip('/')}_pending"
+    # A staging folder of its own per run, so rows returned by an earlier run stay readable.
+    staging = f"{log_path.rstrip('/')}_pending/{uuid.uuid4().hex}"
     fresh.write.mode("overwrite").parquet(staging)
     added = spark.read.parquet(staging)
     count = added.count()

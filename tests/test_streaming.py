@@ -60,3 +60,18 @@ def test_incremental_refresh_resumes(spark, small_dir, tmp_path):
     assert final.exceptAll(full).count() == 0
     again = refresh_bookings(spark, attempts, state)
     assert again.count() == full.count()
+
+
+def test_daily_stream_restart(spark, small_dir, tmp_path):
+    source = tmp_path / "feed"
+    source.mkdir()
+    attempts = _split_feed(spark, small_dir, str(tmp_path / "stage"))
+    table, checkpoint = str(tmp_path / "daily"), str(tmp_path / "cp")
+    for part in ("part1", "part2"):
+        for i, f in enumerate(sorted((tmp_path / "stage" / part).glob("*.parquet"))):
+            f.rename(source / f"{part}-{i}.parquet")
+        run_daily_conversion(spark, str(source), table, checkpoint)
+    batch = finish_daily(daily_conversion(attempts.dropDuplicates(["attempt_id"])))
+    got = spark.read.parquet(table)
+    assert got.count() == batch.count()
+    assert got.exceptAll(batch.select(*got.columns)).count() == 0
