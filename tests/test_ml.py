@@ -120,3 +120,27 @@ def test_auc_across_many_score_ranges(spark):
     df = spark.createDataFrame(rows, "score double, label int")
     assert metrics.roc_auc(df).first().auc == pytest.approx(exact, rel=1e-12)
     assert abs(metrics.approx_roc_auc(df).first().auc_estimate - exact) <= 0.005
+
+
+def test_anomaly_summaries_on_fixed_scores(spark):
+    # A scored table made up for the test: flags and scores are given, not learned.
+    rows = [("Internet", "RoundTrip", -1, -0.30, 1), ("Internet", "OneWay", 1, 0.10, 0),
+            ("Mobile", "RoundTrip", -1, -0.10, 0), ("Mobile", "RoundTrip", 1, 0.20, None),
+            (None, "RoundTrip", 1, 0.05, 1), ("Internet", None, -1, -0.20, 0)]
+    df = spark.createDataFrame(
+        [(c, t, f, s, y, "R", "O", 10, 5.0, 1) for c, t, f, s, y in rows],
+        "sales_channel string, trip_type string, anomaly_flag int, anomaly_score double, booking_complete int, "
+        "route string, booking_origin string, purchase_lead int, flight_duration double, total_extras_selected int")
+    s = isolation_forest.anomaly_summary(df).first()
+    assert (s.total_rows, s.flagged) == (6, 3)
+    assert s.flagged_share == 0.5
+    assert s.flagged_conversion == pytest.approx(1 / 3)
+    assert s.normal_conversion == pytest.approx(1 / 2)
+    seg = {(r.dimension, r.value): (r.rows, r.flagged_share)
+           for r in isolation_forest.anomaly_rate_by_segment(df).collect()}
+    assert seg[("sales_channel", "Internet")] == (3, pytest.approx(2 / 3))
+    assert seg[("sales_channel", "Mobile")] == (2, 0.5)
+    assert seg[("trip_type", "RoundTrip")] == (4, 0.5)
+    assert ("sales_channel", None) not in seg
+    worst = isolation_forest.worst_anomalies(df, n=2).collect()
+    assert [w.anomaly_score for w in worst] == [-0.30, -0.20]

@@ -127,3 +127,23 @@ def test_incident_log_is_insert_only(spark, hand_cells, tmp_path):
     again, _ = incidents.log_incidents(spark, impact, log_path)
     assert again == 0
     assert spark.read.parquet(log_path).count() == 2
+
+
+def test_root_cause_verdicts(hand_cells):
+    verdicts = {r.route: r for r in significance.route_root_cause(hand_cells).collect()}
+    assert verdicts["AAABBB"].verdict == "route_specific_below"
+    assert verdicts["CCCDDD"].verdict == "route_specific_above"
+    assert verdicts["EEEFFF"].verdict == "regional"
+    assert verdicts["IIIJJJ"].verdict == "regional"
+    assert verdicts["AAABBB"].platform_rate == pytest.approx(50 / 379)
+    assert all(r.route in r.explanation for r in verdicts.values())
+
+
+def test_executive_report_sections(hand_cells):
+    from bookingpulse.plans.report import SECTIONS, executive_report, report_text
+
+    lines = executive_report(hand_cells)
+    sections = [r.section for r in lines.select("section", "section_no").distinct().orderBy("section_no").collect()]
+    assert sections == SECTIONS
+    text = report_text(lines)
+    assert "67.4 (WARNING)" in text and "AAABBB" in text
