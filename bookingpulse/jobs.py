@@ -367,13 +367,31 @@ def _trained(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int,
     return model, spec, parted
 
 
-def train_conversion_classifier(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
-                                seed: int = 42) -> DataFrame:
-    """Forest trained on the train split; probability and prediction for every test row."""
+def _test_predictions(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int) -> DataFrame:
     from bookingpulse.schema import FEATURED_COLUMNS
 
     model, _, parted = _trained(spark, data_dir, num_trees, max_depth, seed)
-    return classifier.score(model, parted.filter(F.col("split") == "test"), FEATURED_COLUMNS)
+    return checkpointed(classifier.score(model, parted.filter(F.col("split") == "test"), FEATURED_COLUMNS))
+
+
+def train_conversion_classifier(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
+                                seed: int = 42, report_dir: str | None = None) -> DataFrame:
+    """Forest trained on the train split; probability and prediction for every test row.
+
+    Accuracy, ROC AUC and the per-class report of the test predictions are
+    written as Parquet to ``report_dir`` (default: a fresh folder under the
+    checkpoint folder).
+    """
+    predictions = _test_predictions(spark, data_dir, num_trees, max_depth, seed)
+    report_dir = report_dir or new_run_folder(spark, "classifier-report")
+    classifier.evaluation_report(predictions).write.mode("overwrite").parquet(report_dir)
+    return predictions
+
+
+def conversion_model_report(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
+                            seed: int = 42) -> DataFrame:
+    """The trained forest's per-class report on the test split, with its ROC AUC."""
+    return classifier.evaluation_report(_test_predictions(spark, data_dir, num_trees, max_depth, seed))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 15, num_trees: int = 300,

@@ -144,3 +144,20 @@ def test_anomaly_summaries_on_fixed_scores(spark):
     assert ("sales_channel", None) not in seg
     worst = isolation_forest.worst_anomalies(df, n=2).collect()
     assert [w.anomaly_score for w in worst] == [-0.30, -0.20]
+
+
+def test_evaluation_report_on_planted_signal(spark):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(1500):
+        x = rng.random()
+        rows.append(([x, rng.random()], int(rng.random() < 0.1 + 0.8 * (x > 0.6))))
+    df = spark.createDataFrame(rows, "features array<double>, booking_complete int")
+    train, test = df.randomSplit([0.8, 0.2], seed=3)
+    model = classifier.train_forest(train, num_trees=15, max_depth=4)
+    report = {r.label: r for r in classifier.evaluation_report(
+        classifier.score(model, test, ["booking_complete"])).collect()}
+    assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+    assert report["accuracy"].precision > 0.7
+    assert report["0"].support + report["1"].support == report["accuracy"].support
+    assert len({r.roc_auc for r in report.values()}) == 1 and report["1"].roc_auc > 0.75
