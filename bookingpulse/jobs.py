@@ -17,7 +17,7 @@ from bookingpulse.ml import classifier, encoding, split
 from bookingpulse.ml import isolation_forest as iforest
 from bookingpulse.ml import metrics as ml_metrics
 from bookingpulse.operators import conversion, feed, features, health, incidents, quality, routes, significance
-from bookingpulse.operators.dedupe import distinct_bookings
+from bookingpulse.operators.dedupe import deduplication_counts, distinct_bookings
 from bookingpulse.plans import monitoring, report
 from bookingpulse.schema import MIN_BOOKINGS
 from bookingpulse.session import checkpointed, new_run_folder
@@ -199,9 +199,13 @@ def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_report(read_business_rows(spark, data_dir))
 
 
-def deduplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct business rows; ``dedupe.deduplication_counts`` reports before, after and removed."""
-    return bookings(spark, data_dir)
+def deduplicate_bookings(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Distinct business rows; the rows before, after and removed are written as a
+    one-row report to ``report_dir`` (default: a fresh folder under the checkpoint folder)."""
+    raw = read_business_rows(spark, data_dir)
+    report_dir = report_dir or new_run_folder(spark, "dedupe-report")
+    deduplication_counts(raw).write.mode("overwrite").parquet(report_dir)
+    return distinct_bookings(raw)
 
 
 def featurize_bookings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from bookingpulse.schema import BUSINESS_COLUMNS
 
 
-def business_rows(attempts: DataFrame) -> DataFrame:
-    """Project the 14 business columns."""
-    return attempts.select(*BUSINESS_COLUMNS)
-
-
 def distinct_bookings(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct combination of the business columns (B)."""
     return attempts.select(*(columns or BUSINESS_COLUMNS)).distinct()

@@ -47,3 +47,19 @@ def test_long_haul(spark):
     df = spark.createDataFrame([(4.5,), (7.9,), (8.0,), (12.0,), (float("nan"),), (None,)], "flight_duration double")
     got = [r.f for r in df.select(long_haul_flag(F.col("flight_duration")).alias("f")).collect()]
     assert got == [0, 0, 1, 1, 0, 0]
+
+
+def test_issue_total_and_first_rows(spark):
+    from bookingpulse.operators.quality import first_rows, issue_total, validation_report
+    from bookingpulse.schema import BUSINESS_SCHEMA
+
+    # Made-up rows: one negative lead, one off-list channel, one repeated row.
+    good = (1, "Internet", "RoundTrip", 10, 5, 12, "Mon", "ABCDEF", "X", 0, 1, 0, 5.0, 1)
+    rows = [good, good, (1, "mobile", "RoundTrip", -3, 5, 12, "Mon", "ABCDEF", "X", 0, 1, 0, 5.0, 0)]
+    df = spark.createDataFrame(rows, BUSINESS_SCHEMA)
+    report = validation_report(df)
+    statuses = {r.check: r.status for r in report.collect()}
+    assert statuses == {"negative_values": "FAILED", "invalid_categories": "FAILED", "duplicates": "FAILED",
+                        "invalid_binary_columns": "PASSED"}
+    assert issue_total(report).first().total_issues == 3
+    assert first_rows(df, 2).count() == 2
