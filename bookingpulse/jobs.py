@@ -174,9 +174,12 @@ def channel_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Raw-data quality ------------------------------------------------------------------------
 
-def profile_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of the raw business rows; ``quality.first_rows`` shows the first five."""
-    return quality.profile(read_business_rows(spark, data_dir))
+def profile_bookings(spark: SparkSession, data_dir: str, sample_dir: str | None = None) -> DataFrame:
+    """Profile of the raw business rows; the first five rows, in file order, are
+    written to ``sample_dir`` (default: a fresh folder under the checkpoint folder)."""
+    raw = read_business_rows(spark, data_dir)
+    quality.first_rows(raw, 5).write.mode("overwrite").parquet(sample_dir or new_run_folder(spark, "profile-sample"))
+    return quality.profile(raw)
 
 
 def negative_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,8 +198,14 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_row_count(read_business_rows(spark, data_dir))
 
 
-def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validation_report(read_business_rows(spark, data_dir))
+def validate_bookings(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The validation report; it and its issue total are also written to ``report_dir``
+    (default: a fresh folder under the checkpoint folder). Nothing is removed."""
+    report = checkpointed(quality.validation_report(read_business_rows(spark, data_dir)))
+    report_dir = report_dir or new_run_folder(spark, "validation")
+    report.write.mode("overwrite").parquet(f"{report_dir}/report")
+    quality.issue_total(report).write.mode("overwrite").parquet(f"{report_dir}/issue_total")
+    return report
 
 
 def deduplicate_bookings(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:

@@ -161,3 +161,10 @@ def test_evaluation_report_on_planted_signal(spark):
     assert report["accuracy"].precision > 0.7
     assert report["0"].support + report["1"].support == report["accuracy"].support
     assert len({r.roc_auc for r in report.values()}) == 1 and report["1"].roc_auc > 0.75
+
+
+def test_feature_names_travel_with_the_vector(spark, small_dir):
+    featured = jobs.featurize_bookings(spark, small_dir)
+    encoded, names = encoding.encode_features(featured)
+    meta = encoded.schema["features"].metadata
+    assert meta["feature_names"] == names
