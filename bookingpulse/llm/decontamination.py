@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from bookingpulse.llm.frames import hash_filter, may_contain, read_table, stored
+from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
 from bookingpulse.llm.words import ALPHANUMERIC, TextBlock, ngrams, text_blocks
 
 SPAN = 10
@@ -76,7 +75,7 @@ def fingerprints(text: str, sizes: list[int], found=None) -> Column:
     ``sizes`` are the lengths of short items to offer n-grams for; ``found`` is
     the broadcast hash filter, if any.
     """
-    @arrow_udf(f"struct<n_words:long,prints:{PRINTS}>")
+    @arrow_function(f"struct<n_words:long,prints:{PRINTS}>")
     def of(texts: pa.Array) -> pa.Array:
         words, prints = [], []
         for block in text_blocks(texts, ALPHANUMERIC, lower=True):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from bookingpulse.session import checkpoint_root
 from bookingpulse.sources.tables import table_path
@@ -16,6 +18,18 @@ from bookingpulse.sources.tables import table_path
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def arrow_function(kind: str) -> Callable:
+    """As ``arrow_udf``, for modules that are imported before a session exists."""
+    def wrap(function: Callable) -> Callable[..., Column]:
+        @functools.wraps(function)
+        def call(*columns: Column | str) -> Column:
+            return arrow_udf(function, kind)(*columns)
+
+        return call
+
+    return wrap
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

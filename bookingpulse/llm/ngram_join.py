@@ -3,7 +3,7 @@
 1. Every text becomes its set of word n-grams; equal sets are one node from here on.
 2. A pair that reaches the threshold shares one of the rarest n-grams of either
    side (prefix filter). Only n-grams that more than one document holds can do
-   so. Rarity is counted on a fixed third of all possible n-grams, which comes
+   so. Rarity is counted on a fixed share of all possible n-grams, which comes
    first in the order; n-grams outside it complete the prefixes of the few texts
    that need them.
 3. Texts that share a prefix n-gram, directly or through others, form a
@@ -20,20 +20,24 @@ group that holds a third of the corpus costs no more than its rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from bookingpulse.llm.components import connected_components
-from bookingpulse.llm.frames import hash_filter, may_contain, read_table, stored
+from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
 from bookingpulse.llm.words import mix, ngrams, text_blocks
 
-#: Share of all possible n-grams whose frequency is counted.
-COUNTED = 0.3
-#: Most documents in a block of a family's search.
-BLOCK = 1000
+#: About so many documents make a block of a family's search.
+BLOCK = 300
+
+
+def counted_below(percent: int) -> int:
+    """N-grams whose hash is below this have their frequency counted: enough of them to choose rare prefixes from."""
+    return min(2 ** 64 - 1, int(1.4 * (100 - percent) / 100 * 2 ** 64))
 
 
 def _sets(texts: pa.Array, size: int):
@@ -65,9 +69,9 @@ def ngram_sketch(text: str, size: int, percent: int) -> Column:
     ``prefix`` is how many n-grams the prefix filter needs; ``counted`` holds
     those that come first in the order, so many at least.
     """
-    limit = np.uint64(int(COUNTED * 2.0 ** 64))
+    limit = np.uint64(counted_below(percent))
 
-    @arrow_udf("struct<n_grams:long,key:long,prefix:int,counted:array<long>>")
+    @arrow_function("struct<n_grams:long,key:long,prefix:int,counted:array<long>>")
     def of(texts: pa.Array) -> pa.Array:
         parts = []
         for gram, bounds in _sets(texts, size):
@@ -88,26 +92,25 @@ def ngram_sketch(text: str, size: int, percent: int) -> Column:
 _SKETCH = pa.struct([("n_grams", pa.int64()), ("key", pa.int64()), ("prefix", pa.int32()), ("counted", pa.list_(pa.int64()))])
 
 
-def candidate_families(sketched: DataFrame) -> DataFrame:
+def candidate_families(sketched: DataFrame, percent: int) -> DataFrame:
     """``(node, root)``: sets that share a prefix n-gram, directly or through others."""
-    limit = F.lit(int(COUNTED * 2.0 ** 64))
     # an unshared n-gram takes up a place in the prefix and leads nowhere
     held = sketched.where("n_grams > 0").select(
         "key", (F.col("prefix") - F.size("counted")).alias("slack"), F.explode("counted").alias("gram"))
     shared = held.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    # counted n-grams first, the rarest of them first; 64-bit hashes order as unsigned
-    outside = (F.col("gram") < 0) | (F.col("gram") >= limit)
+    # counted n-grams first, the rarest of them first; flipping the sign bit orders hashes as unsigned numbers
+    outside = F.col("gram").bitwiseXOR(F.lit(-2 ** 63)) >= F.lit(counted_below(percent) - 2 ** 63)
     place = F.struct(outside.alias("outside"), F.when(outside, 0).otherwise(F.col("texts")).alias("texts"), "gram")
     prefixes = (held.join(shared, "gram").groupBy("key", "slack")
                 .agg(F.sort_array(F.collect_set(place)).alias("grams"))
                 .where(F.size("grams") + F.col("slack") > 0)
                 .select("key", F.explode(F.slice("grams", F.lit(1), F.size("grams") + F.col("slack"))).alias("place")))
-    postings = prefixes.select("key", "place.gram")
+    postings = stored(prefixes.select("key", "place.gram"))
     first = postings.groupBy("gram").agg(F.min("key").alias("b"))
     return connected_components(postings.join(first, "gram").select(F.col("key").alias("a"), "b"))
 
 
-@arrow_udf("boolean")
+@arrow_function("boolean")
 def _linked(ours: pa.Array, theirs: pa.Array, percent: pa.Array) -> pa.Array:
     """Whether two sorted sets reach the threshold."""
     out = []
@@ -152,13 +155,14 @@ class InvertedLists:
         return found[100 * overlap >= percent * (len(query) + self.sizes[found] - overlap)]
 
 
-def _search_block(table: pa.Table, percent: int) -> pa.Table:
-    """Links of one block of queries to one block of members, enough to connect whatever is linked."""
+def _connecting_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links of a block of queries to a block of members, enough to connect whatever is linked."""
     keys = table["key"].to_numpy()
     sets = [s.values.to_numpy() for s in table["grams"].combine_chunks()]
-    queries = table["is_query"].to_numpy()
     lists, group, links = InvertedLists(sets), np.arange(len(keys)), []
-    for q in np.flatnonzero(queries):
+    for q in np.flatnonzero(table["is_query"].to_numpy()):
+        if (group == group[q]).all():
+            break
         for hit in lists.search(sets[q], percent):
             if group[hit] != group[q]:
                 links.append((keys[q], keys[hit]))
@@ -167,30 +171,55 @@ def _search_block(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _family_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect all members of a family that the threshold connects."""
-    members = members.withColumn("percent", F.lit(percent))
-    first = members.where("key = root").select("root", F.col("grams").alias("first_grams"))
-    tried = stored(members.join(first, "root").select(
-        "root", "key", "grams", ((F.col("key") == F.col("root")) | _linked("grams", "first_grams", "percent")).alias("settled")))
+def compared_with_first(members: DataFrame, place: str, percent: int) -> DataFrame:
+    """Add ``first_key``, the member of the family with the lowest ``place``, and ``settled``: it is that one or linked with it."""
+    first = members.groupBy("root").agg(F.min(F.struct(F.col(place).alias("_place"), "key")).alias("_f")).select("root", F.col("_f.key").alias("first_key"))
+    first = members.join(first, "root").where("key = first_key").select("root", "first_key", F.col("grams").alias("_grams"))
+    return stored(members.join(first, "root").withColumn(
+        "settled", (F.col("key") == F.col("first_key")) | _linked("grams", "_grams", F.lit(percent))).drop("_grams"))
+
+
+def search_families(tried: DataFrame, search: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``search`` for the unsettled members of each family against all its members, a pair of blocks at a time."""
     sizes = tried.groupBy("root").agg(F.count("*").alias("members"), F.count_if(~F.col("settled")).alias("open"))
-    # a family of two whose members are not linked holds no other pair
+    # in a family of two the only pair has been compared
     sizes = sizes.where("open > 0 and members > 2").select(
         "root", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"), F.ceil(F.col("open") / BLOCK).cast("int").alias("query_blocks"))
     searched = tried.join(sizes, "root")
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    asked = F.pmod(F.xxhash64("key"), F.col("query_blocks")).cast("int")
-    indexed = searched.select("root", "key", "grams", F.lit(False).alias("is_query"), own.alias("block"),
-                              F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("query_block"))
-    queries = searched.where("not settled").select(
-        "root", "key", "grams", F.lit(True).alias("is_query"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), asked.alias("query_block"))
+    columns = [c for c in tried.columns if c != "settled"]
+    own, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))
+    indexed = searched.select(*columns, F.lit(False).alias("is_query"), own.alias("block"), every.alias("query_block"))
+    own, every = F.pmod(F.xxhash64("key"), F.col("query_blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    queries = searched.where("not settled").select(*columns, F.lit(True).alias("is_query"), every.alias("block"), own.alias("query_block"))
+    return indexed.unionByName(queries).groupBy("root", "block", "query_block").applyInArrow(search, schema)
 
-    def search(table: pa.Table) -> pa.Table:
-        return _search_block(table, percent)
 
-    found = indexed.unionByName(queries).groupBy("root", "block", "query_block").applyInArrow(search, "a long, b long")
-    return tried.where("settled").select(F.col("key").alias("a"), F.col("root").alias("b")).unionByName(found)
+def _family_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all members of a family that the threshold connects."""
+    tried = compared_with_first(members, "key", percent)
+    found = search_families(tried, lambda table: _connecting_links(table, percent), "a long, b long")
+    return tried.where("settled").select(F.col("key").alias("a"), F.col("first_key").alias("b")).unionByName(found)
+
+
+def family_sets(documents: DataFrame, families: DataFrame, size: int) -> DataFrame:
+    """``(root, key, grams)``: the whole set of each text in a family, one row for equal sets."""
+    families = stored(families.select(F.col("node").alias("key"), "root").union(families.select("root", "root").distinct()))
+    seen = documents.sparkSession.sparkContext.broadcast(hash_filter(families.select("key")))
+    kind = pa.struct([("key", pa.int64()), ("grams", pa.list_(pa.int64()))])
+
+    @arrow_function("struct<key:long,grams:array<long>>")
+    def likely(texts: pa.Array) -> pa.Array:
+        parts = []
+        for gram, bounds in _sets(texts, size):
+            keys, n = _set_key(gram, bounds), np.diff(bounds)
+            wanted = may_contain(seen.value, keys.view(np.uint64)) & (n > 0)
+            own = np.concatenate(([0], np.cumsum(np.where(wanted, n, 0))))
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(keys, mask=~wanted), _lists(gram[np.repeat(wanted, n)], own)], fields=list(kind)))
+        return pa.chunked_array(parts, type=kind).combine_chunks() if parts else pa.array([], kind)
+
+    sets = documents.select(likely("text").alias("_m")).select("_m.*").where("key is not null")
+    return sets.join(families, "key").groupBy("root", "key").agg(F.first("grams").alias("grams"))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -201,28 +230,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     for the set; ``component`` is null for documents without words, which are
     linked with nothing. A text of fewer words is one n-gram.
     """
-    spark = documents.sparkSession
     rest = [c for c in documents.columns if c != "text"]
     sketched = stored(documents.select(*rest, ngram_sketch("text", size, percent).alias("_s")).select(*rest, "_s.*"))
-    families = candidate_families(sketched)
-    families = stored(families.select(F.col("node").alias("key"), "root").union(families.select("root", "root").distinct()))
-    seen = spark.sparkContext.broadcast(hash_filter(families.select("key")))
-
-    @arrow_udf("struct<key:long,grams:array<long>>")
-    def members(texts: pa.Array) -> pa.Array:
-        parts = []
-        for gram, bounds in _sets(texts, size):
-            keys = _set_key(gram, bounds)
-            wanted = may_contain(seen.value, keys.view(np.uint64)) & (np.diff(bounds) > 0)
-            take = np.where(wanted, np.diff(bounds), 0)
-            values = gram[np.repeat(wanted, np.diff(bounds))]
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(keys, mask=~wanted), _lists(values, np.concatenate(([0], np.cumsum(take))))], names=["key", "grams"]))
-        kind = pa.struct([("key", pa.int64()), ("grams", pa.list_(pa.int64()))])
-        return pa.chunked_array(parts, type=kind).combine_chunks() if parts else pa.array([], kind)
-
-    sets = documents.select(members("text").alias("_m")).select("_m.*").where("key is not null")
-    sets = sets.join(families, "key").groupBy("root", "key").agg(F.first("grams").alias("grams"))
+    
+    sets = family_sets(documents, candidate_families(sketched, percent), size)
     linked = connected_components(_family_links(sets, percent))
     return (sketched.drop("prefix", "counted").join(linked.withColumnRenamed("node", "key"), "key", "left")
             .withColumn("component", F.when(F.col("n_grams") > 0, F.coalesce("root", "key"))).drop("root"))

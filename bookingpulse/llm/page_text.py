@@ -19,16 +19,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from bookingpulse.llm.frames import read_table
+from bookingpulse.llm.frames import arrow_function, read_table
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_TEXT = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg "
                        "template textarea".split())
-#: An element of these closes an open one of the same tag.
+#: An element of these closes an open one of the same tag, unless another container lies between.
 CLOSES_ITSELF = frozenset("dd dt li option p td th tr".split())
 MAIN = frozenset(["article", "main"])
 DRESS = re.compile(
@@ -63,8 +62,7 @@ class _Blocks(HTMLParser):
         self.flush()
         if tag in VOID:
             return
-        if tag in CLOSES_ITSELF and any(t == tag for t, _, _ in self.open):
-            self.close_to(tag)
+        self.close_before(tag)
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
         style = f"{names.get('class', '')} {names.get('id', '')}".strip()
         inside = any(t in MAIN for t, _, _ in self.open)
@@ -83,6 +81,17 @@ class _Blocks(HTMLParser):
         if any(t == tag for t, _, _ in self.open):
             self.close_to(tag)
 
+    def close_before(self, tag: str) -> None:
+        """Close what ends without an end tag where ``tag`` starts."""
+        if self.open and self.open[-1][0] == "p":
+            self.open.pop()
+        for above, _, _ in reversed(self.open):
+            if above not in CLOSES_ITSELF or tag not in CLOSES_ITSELF:
+                break
+            if above == tag:
+                self.close_to(tag)
+                break
+
     def close_to(self, tag: str) -> None:
         while self.open.pop()[0] != tag:
             pass
@@ -102,7 +111,7 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return [(path, text) for path, text, _ in marked or parser.blocks]
 
 
-@arrow_udf("array<struct<path:string,text:long,layout:long>>")
+@arrow_function("array<struct<path:string,text:long,layout:long>>")
 def _nodes(pages: pa.Array) -> pa.Array:
     """For each node of a page's tree that holds text: a hash of its text, and how many blocks it has as its layout."""
     def number(text: str) -> int:
@@ -137,7 +146,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
         "host", "path", "pages", F.greatest("text", "layout").alias("importance"))
 
 
-@arrow_udf("string")
+@arrow_function("string")
 def _main_text(pages: pa.Array, cut: pa.Array) -> pa.Array:
     out = []
     for page, paths in zip(pages.to_pylist(), cut.to_pylist()):

@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from bookingpulse.llm.frames import read_table, stored
+from bookingpulse.llm.frames import arrow_function, read_table, stored
 from bookingpulse.llm.words import ngrams, repeated, text_blocks
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_digits", "n_bars"]
@@ -46,7 +45,7 @@ def _is_one_of(data: np.ndarray, characters: bytes) -> np.ndarray:
     return table[data]
 
 
-@arrow_udf("struct<" + ",".join(f"{c}:long" for c in COUNTS) + ">")
+@arrow_function("struct<" + ",".join(f"{c}:long" for c in COUNTS) + ">")
 def text_counts(texts: pa.Array) -> pa.Array:
     """Counts over each whole text; a null text counts as empty.
 
@@ -139,8 +138,8 @@ def certified_cuts(good: DataFrame, stratum: str, max_rejected: float = 0.02, er
 def judge(counted: DataFrame, stratum: str, cuts: dict[str, dict]) -> DataFrame:
     """Add ``base_failed``, ``failed_rules`` (names) and ``kept``."""
     schema = "map<string,map<string,double>>"
-    known = F.fromjson.dumps(F.lit(json.dumps({s: c for s, c in cuts.items() if s is not None})), F.lit(schema))
-    unknown = F.fromjson.dumps(F.lit(json.dumps({"": cuts.get(None, {})})), F.lit(schema))
+    known = F.from_json(F.lit(json.dumps({s: c for s, c in cuts.items() if s is not None})), F.lit(schema))
+    unknown = F.from_json(F.lit(json.dumps({"": cuts.get(None, {})})), F.lit(schema))
     own = F.when(F.col(stratum).isNull(), unknown[F.lit("")]).otherwise(known[F.col(stratum)])
     failed = F.array_compact(F.array(*[F.when(share(r) > own[F.lit(r)], F.lit(r)) for r in RULES]))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

@@ -16,9 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from bookingpulse.llm.frames import read_table
+from bookingpulse.llm.frames import arrow_function, read_table
 
 #: How the vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +37,7 @@ def section_tokens(text: str, sections: str, ranks: dict[bytes, int], spark: Spa
     """
     sent = spark.sparkContext.broadcast(ranks)
 
-    @arrow_udf("array<long>")
+    @arrow_function("array<long>")
     def of(texts: pa.Array, starts: pa.Array) -> pa.Array:
         import tiktoken
 
@@ -57,7 +56,7 @@ def section_tokens(text: str, sections: str, ranks: dict[bytes, int], spark: Spa
     return of(text, sections)
 
 
-@arrow_udf("array<long>")
+@arrow_function("array<long>")
 def line_starts(texts: pa.Array) -> pa.Array:
     """Byte offsets at which the text's lines start."""
     out = []

@@ -17,9 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from bookingpulse.llm.frames import read_table
+from bookingpulse.llm.frames import arrow_function, read_table
 from bookingpulse.llm.words import ALPHANUMERIC, TextBlock, text_blocks
 
 #: Lengths of stems in bytes, and the most words that a voter asks for.
@@ -69,7 +68,7 @@ def _slot(ids: np.ndarray) -> np.ndarray:
 
 def _votes(text: str, voters=None) -> Column:
     """Ids of the voters that fire on each whole text; ``voters`` is a broadcast list to choose from."""
-    @arrow_udf("array<long>")
+    @arrow_function("array<long>")
     def of(texts: pa.Array) -> pa.Array:
         lists: list = []
         for block in text_blocks(texts, ALPHANUMERIC):
@@ -119,8 +118,8 @@ def label_model(votes: np.ndarray, toxic_share: float, rounds: int = 100) -> tup
             centred = votes - rates[-1]
             within = within + (centred * weight[:, None]).T @ centred
         spread = np.sqrt(np.diag(within)) + 1e-9
-        correlation = np.abs(within / np.outer(spread, spread))
-        overlap = np.where(correlation >= 0.3, correlation ** 2, 0).sum(axis=1) - 1
+        correlation = np.abs(within / np.outer(spread, spread))[:-1, :-1]
+        overlap = np.append(np.where(correlation >= 0.3, correlation ** 2, 0).sum(axis=1) - 1, 0)
         evidence = np.log(rates[1] / rates[0]) / (1 + np.maximum(0, overlap))
         odds = np.log(toxic_share / (1 - toxic_share)) + votes @ evidence
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
@@ -185,12 +184,12 @@ def _send(documents: DataFrame, values):
     return documents.sparkSession.sparkContext.broadcast(values)
 
 
-def _telling_voters(texts: DataFrame, bad: int, good: int, least_lift: float = 20.0) -> np.ndarray:
+def _telling_voters(texts: DataFrame, bad: int, good: int, least_lift: float = 50.0) -> np.ndarray:
     """Voters that fire far more often on toxic texts, the most telling first.
 
-    Only voters that fire on a hundredth of the sample's toxic texts come to the driver.
+    Only voters that fire on a fiftieth of the sample's toxic texts come to the driver.
     """
-    often = max(3, bad * 0.01)
+    often = max(3, bad * 0.02)
     in_bad = {r["v"]: r["count"] for r in texts.where("toxic = 1").select(F.explode(_votes("text")).alias("v"))
               .groupBy("v").count().where(F.col("count") >= often).collect()}
     ids = np.array(list(in_bad), dtype=np.int64).view(np.uint64)
@@ -220,7 +219,7 @@ def toxicity_score(text: str, model: ToxicityModel, spark: SparkSession) -> Colu
     """The model's score of each whole text, from 0 to 1; a null text counts as empty."""
     sent = spark.sparkContext.broadcast(model)
 
-    @arrow_udf("double")
+    @arrow_function("double")
     def of(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
         for block in text_blocks(texts, ALPHANUMERIC):
