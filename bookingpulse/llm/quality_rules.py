@@ -4,9 +4,11 @@ Every rule rejects documents whose measure lies above a cut-off. Documents that
 people labelled good show how often a cut-off would be wrong. For each stratum
 (a language) and each rule, the strictest cut-off is taken for which an exact
 binomial test shows that less than the permitted share of good documents lies
-above it. The error rate of the tests is divided by their number (Bonferroni),
-and the permitted share by the number of rules, so that with probability
-``1 - error`` no stratum loses more than ``max_rejected`` of its good documents.
+above it. A rule's cut-offs are tested from the mildest on until one fails, which
+costs no more than one test; the error rate is divided by the number of strata
+and rules (Bonferroni) and the permitted share by the number of rules. So with
+probability ``1 - error`` no stratum loses more than ``max_rejected`` of its good
+documents to the rules.
 A stratum with too few labels to prove anything gets no cut-offs and keeps
 whatever passes the fixed limits.
 """
@@ -110,6 +112,11 @@ def share(rule: str) -> Column:
     return F.coalesce(F.try_divide(F.col(over), F.col(under)), F.lit(0.0))
 
 
+def base_failed() -> Column:
+    """The fixed limits: fewer than 50 words, or more than half of them in repeated windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def certified_cuts(good: DataFrame, stratum: str, max_rejected: float = 0.02, error: float = 0.05) -> dict[str, dict]:
     """The strictest proven cut-off of each rule in each stratum.
 
@@ -121,7 +128,7 @@ def certified_cuts(good: DataFrame, stratum: str, max_rejected: float = 0.02, er
         x for r in RULES for x in (F.lit(r), F.least(F.lit(STEPS), F.ceil(share(r) * STEPS)))])).alias("rule", "step")
     rows = good.select(F.col(stratum).alias("stratum"), step).groupBy("stratum", "rule", "step").count().collect()
     strata = {r["stratum"] for r in rows}
-    level = error / max(1, len(strata) * len(RULES) * STEPS)
+    level = error / max(1, len(strata) * len(RULES))
     cuts: dict[str, dict] = {s: {} for s in strata}
     for s in strata:
         for rule in RULES:
@@ -142,8 +149,7 @@ def judge(counted: DataFrame, stratum: str, cuts: dict[str, dict]) -> DataFrame:
     unknown = F.from_json(F.lit(json.dumps({"": cuts.get(None, {})})), F.lit(schema))
     own = F.when(F.col(stratum).isNull(), unknown[F.lit("")]).otherwise(known[F.col(stratum)])
     failed = F.array_compact(F.array(*[F.when(share(r) > own[F.lit(r)], F.lit(r)) for r in RULES]))
-    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (counted.withColumn("base_failed", base).withColumn("failed_rules", failed)
+    return (counted.withColumn("base_failed", base_failed()).withColumn("failed_rules", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
@@ -156,7 +162,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     counted = stored(documents.select("doc_id", "lang", text_counts("text").alias("_")).select("doc_id", "lang", "_.*"))
     good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    cuts = certified_cuts(counted.join(good, "doc_id", "left_semi"), "lang")
+    cuts = certified_cuts(counted.where(~base_failed()).join(good, "doc_id", "left_semi"), "lang")
     return judge(counted, "lang", cuts).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rules")
