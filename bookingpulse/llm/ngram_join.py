@@ -31,8 +31,8 @@ from bookingpulse.llm.components import connected_components
 from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
 from bookingpulse.llm.words import mix, ngrams, text_blocks
 
-#: About so many documents make a block of a family's search.
-BLOCK = 300
+#: About so many n-grams (8 bytes each) make a block of a family's search.
+BLOCK_GRAMS = 2_000_000
 
 
 def counted_below(percent: int) -> int:
@@ -130,23 +130,24 @@ class InvertedLists:
         order = np.argsort(grams, kind="stable")
         self.grams, self.owner = grams[order], owner[order]
 
-    def search(self, query: np.ndarray, percent: int) -> np.ndarray:
-        """Positions of the sets that reach ``percent`` Jaccard similarity with the query."""
+    def search(self, query: np.ndarray, percent: int, skip: int = -1) -> np.ndarray:
+        """Positions of the sets other than ``skip`` that reach ``percent`` Jaccard similarity with the query."""
         low, high = np.searchsorted(self.grams, query, "left"), np.searchsorted(self.grams, query, "right")
         needed = -(-len(query) * percent // 100)  # a set that reaches the threshold shares at least so many
         order = np.argsort(high - low, kind="stable")
-        low, high = low[order], high[order]
-        longest = max(1, int(high[-1] - low[-1]))
-        n_long = min(needed - 1, int(needed / (0.01 * np.log(longest) + 1)))  # probing is cheap beside merging
-        n_short = len(query) - n_long
-        merged = [self.owner[a:b] for a, b in zip(low[:n_short], high[:n_short]) if b > a]
-        if not merged:
-            return np.zeros(0, dtype=np.int64)
-        overlap = np.bincount(np.concatenate(merged), minlength=len(self.sizes))
+        low, size = low[order], (high - low)[order]
+        n_long = min(needed - 1, int(needed / (np.log(max(1, size[-1])) + 1)))
+        short = len(query) - n_long
+        starts = np.cumsum(size[:short]) - size[:short]
+        merged = self.owner[np.arange(size[:short].sum()) + np.repeat(low[:short] - starts, size[:short])]
+        overlap = np.bincount(merged, minlength=len(self.sizes))
         found = np.flatnonzero(overlap >= needed - n_long)
+        found = found[found != skip]
         overlap = overlap[found]
-        for left, (a, b) in zip(range(n_long - 1, -1, -1), zip(low[n_short:], high[n_short:])):
-            inverted = self.owner[a:b]
+        for left in range(n_long - 1, -1, -1):
+            if not len(found):
+                break
+            inverted = self.owner[low[-1 - left]: low[-1 - left] + size[-1 - left]]
             if len(inverted):
                 at = np.minimum(np.searchsorted(inverted, found), len(inverted) - 1)
                 overlap = overlap + (inverted[at] == found)
@@ -157,16 +158,17 @@ class InvertedLists:
 
 def _connecting_links(table: pa.Table, percent: int) -> pa.Table:
     """Links of a block of queries to a block of members, enough to connect whatever is linked."""
-    keys = table["key"].to_numpy()
+    keys, is_query = table["key"].to_numpy(), table["is_query"].to_numpy()
     sets = [s.values.to_numpy() for s in table["grams"].combine_chunks()]
-    lists, group, links = InvertedLists(sets), np.arange(len(keys)), []
-    for q in np.flatnonzero(table["is_query"].to_numpy()):
-        if (group == group[q]).all():
-            break
-        for hit in lists.search(sets[q], percent):
-            if group[hit] != group[q]:
+    member = np.flatnonzero(~is_query)
+    lists, position = InvertedLists([sets[i] for i in member]), {k: i for i, k in enumerate(keys[member].tolist())}
+    different, node = np.unique(keys, return_inverse=True)
+    group, links = np.arange(len(different)), []
+    for q in np.flatnonzero(is_query):
+        for hit in member[lists.search(sets[q], percent, position.get(int(keys[q]), -1))]:
+            if group[node[hit]] != group[node[q]]:
                 links.append((keys[q], keys[hit]))
-                group[group == group[hit]] = group[q]
+                group[group == group[node[hit]]] = group[node[q]]
     a, b = zip(*links) if links else ((), ())
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -181,10 +183,12 @@ def compared_with_first(members: DataFrame, place: str, percent: int) -> DataFra
 
 def search_families(tried: DataFrame, search: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``search`` for the unsettled members of each family against all its members, a pair of blocks at a time."""
-    sizes = tried.groupBy("root").agg(F.count("*").alias("members"), F.count_if(~F.col("settled")).alias("open"))
+    n = F.size("grams").cast("long")
+    sizes = tried.groupBy("root").agg(F.count("*").alias("members"), F.sum(n).alias("all"), F.sum(F.when(~F.col("settled"), n)).alias("open"))
     # in a family of two the only pair has been compared
     sizes = sizes.where("open > 0 and members > 2").select(
-        "root", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"), F.ceil(F.col("open") / BLOCK).cast("int").alias("query_blocks"))
+        "root", F.ceil(F.col("all") / BLOCK_GRAMS).cast("int").alias("blocks"),
+        F.ceil(F.col("open") / BLOCK_GRAMS).cast("int").alias("query_blocks"))
     searched = tried.join(sizes, "root")
     columns = [c for c in tried.columns if c != "settled"]
     own, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))
