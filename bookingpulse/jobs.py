@@ -178,7 +178,7 @@ def profile_bookings(spark: SparkSession, data_dir: str, sample_dir: str | None
     """Profile of the raw business rows; the first five rows, in file order, are
     written to ``sample_dir`` (default: a fresh folder under the checkpoint folder)."""
     raw = read_business_rows(spark, data_dir)
-    quality.first_rows(raw, 5).write.mode("overwrite").parquet(sample_dir or new_run_folder(spark, "profile-sample"))
+    quality.first_rows(raw, 5, quality.FILE_ORDER).write.mode("overwrite").parquet(sample_dir or new_run_folder(spark, "profile-sample"))
     return quality.profile(raw)
 
 
@@ -437,7 +437,7 @@ def stream_booking_attempts(spark: SparkSession, data_dir: str, output_dir: str
     output_dir = output_dir or new_run_folder(spark, "attempts-stream")
     attempts_stream.ingest_attempts(spark, table_path(data_dir, "booking_attempts"), f"{output_dir}/table",
                                     f"{output_dir}/checkpoint")
-    return spark.read.parquet(f"{output_dir}/table")
+    return attempts_stream.read_ingested(spark, f"{output_dir}/table")
 
 
 def daily_conversion_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -192,25 +193,25 @@ def score_rows(rows: DataFrame, nodes: DataFrame, m: int, features: list[str] |
     spark = rows.sparkSession
     forest = spark.sparkContext.broadcast(_forest_arrays(nodes.collect()))
     c_m = float(average_path_length([m])[0]) or 1.0
-    out_schema = T.StructType(rows.schema.fields + [T.StructField("raw_score", T.DoubleType())])
 
-    def score(batches):
+    @F.pandas_udf("double")
+    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         f = forest.value
         feature, threshold, children, path = f["feature"], f["threshold"], f["children"], f["path"]
         roots, steps = f["roots"], f["steps"]
         n_features = len(features)
-        for pdf in batches:
-            x = pdf[features].to_numpy(dtype="float64", na_value=np.nan).ravel()
-            offsets = (np.arange(len(pdf)) * n_features)[:, None]
+        for columns in batches:
+            x = np.stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns], axis=1).ravel()
+            rows_in_batch = len(columns[0])
+            offsets = (np.arange(rows_in_batch) * n_features)[:, None]
             # Walk every tree at once, one step per tree level; leaves loop on themselves.
-            node = np.broadcast_to(roots, (len(pdf), len(roots))).copy()
+            node = np.broadcast_to(roots, (rows_in_batch, len(roots))).copy()
             for _ in range(steps):
                 go_left = x[offsets + feature[node]] < threshold[node]
                 node = children[2 * node + go_left]
-            pdf["raw_score"] = -np.power(2.0, -path[node].mean(axis=1) / c_m)
-            yield pdf
+            yield pd.Series(-np.power(2.0, -path[node].mean(axis=1) / c_m))
 
-    return rows.mapInPandas(score, out_schema)
+    return rows.withColumn("raw_score", score(*[F.col(c).cast("double") for c in features]))
 
 
 def isolation_forest(rows: DataFrame, features: list[str] | None = None, n_trees: int = 200,

@@ -9,6 +9,8 @@ full report runs three of its checks in one such pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +48,13 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
-    """The first n rows as stored (file order)."""
-    return rows.limit(n)
+#: The order of rows in a table read from files: by file name, then by place in the file.
+FILE_ORDER = ("_metadata.file_path", "_metadata.row_index")
+
+
+def first_rows(rows: DataFrame, n: int = 5, order: Sequence[str] = ()) -> DataFrame:
+    """The first n rows by ``order``; without it, as Spark reads them."""
+    return (rows.orderBy(*order) if order else rows).limit(n)
 
 
 def negative_value_counts(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:

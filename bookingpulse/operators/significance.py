@@ -57,7 +57,8 @@ def impact_severity(lost: Column, n: Column) -> Column:
     """
     share = F.coalesce(F.try_divide(lost, n.cast("double")), F.lit(0.0))
     return (
-        F.when(lost <= 0, F.lit("NONE"))
+        F.when(lost.isNull(), F.lit(None))
+        .when(lost <= 0, F.lit("NONE"))
         .when(share < 0.05, F.lit("LOW"))
         .when(share < 0.10, F.lit("MEDIUM"))
         .otherwise(F.lit("HIGH"))
@@ -165,16 +166,17 @@ def dominant_cells(cells: DataFrame, routes: DataFrame | None = None,
 
     Routes are those with at least ``min_bookings`` rows, or exactly the
     ``routes`` given (a one-column DataFrame) when ``min_bookings`` is None.
-    Routes without a non-null origin give no row.
+    A route whose origins are all NULL has a NULL origin and baseline and no rows in its cell.
     """
     pairs = origin_pairs(cells)
-    summary = route_summary(pairs).filter(F.col("origin").isNotNull())
+    summary = route_summary(pairs)
     if routes is not None:
         summary = summary.join(routes.select("route").distinct(), "route", "left_semi")
     if min_bookings is not None:
         summary = summary.filter(F.col("route_bookings") >= F.lit(min_bookings))
     return summary.join(_baselines(pairs), summary["origin"] == F.col("booking_origin"), "left").select(
-        "route", "origin", "n", "k", "baseline_rate")
+        "route", "origin", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("k", F.lit(0)).cast("bigint").alias("k"), "baseline_rate")
 
 
 def route_impact(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
@@ -277,9 +279,8 @@ def channel_gap(cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFram
         "mobile_bookings",
         "mobile_completions",
         (F.col("internet_rate") - F.col("mobile_rate")).alias("gap"),
-        F.when(F.col("mobile_rate").isNotNull(), p).alias("p_value"),
-        F.when(F.col("mobile_rate").isNotNull() & F.col("internet_rate").isNotNull(),
-               p < F.lit(alpha)).alias("is_significant"),
+        p.alias("p_value"),
+        (p < F.lit(alpha)).alias("is_significant"),
     )
 
 

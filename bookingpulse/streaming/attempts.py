@@ -1,21 +1,21 @@
 """Structured Streaming jobs over the booking-attempt feed.
 
-The feed delivers attempts in arrival order; a re-delivered copy repeats every
-value of the first copy, ``received_at`` included, further down the feed. So
-deduplicating on ``(attempt_id, received_at)`` under a watermark on
-``received_at`` is exact and keeps bounded state: a copy either meets its
-first delivery in the state store or is already behind the watermark, and is
-dropped either way. Late *captures* (``captured_at`` long before arrival) are
-ordinary rows here; only ``received_at`` drives the watermark.
-
-Both jobs are checkpointed: a stopped query restarted on the same checkpoint
-resumes without losing or repeating an attempt.
+A re-delivered copy repeats every value of the first copy, ``received_at``
+included, and may come in any later file. Files themselves may come in any order.
+So no watermark is used, which would drop first deliveries behind it. Each
+micro-batch keeps what the table does not hold yet, looking only at the arrival
+dates that occur in the batch, and is written as a partition of its own. A batch
+that is replayed after a stop overwrites its partition, so the table neither
+loses nor repeats an attempt.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bookingpulse.functions.numeric import ratio, utc_date
 from bookingpulse.schema import ATTEMPT_SCHEMA
@@ -36,24 +36,44 @@ def read_attempt_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def drop_redeliveries(attempts: DataFrame, watermark: str = "2 days") -> DataFrame:
-    """One row per attempt_id; bounded state thanks to the watermark on received_at."""
-    return attempts.withWatermark("received_at", watermark).dropDuplicates(["attempt_id", "received_at"])
+_STORED = T.StructType([*ATTEMPT_SCHEMA.fields, T.StructField("batch", T.LongType()), T.StructField("arrived", T.StringType())])
+
+
+def _stored_attempts(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.schema(_STORED).parquet(table_path)
+
+
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The attempts that ``ingest_attempts`` has stored."""
+    return _stored_attempts(spark, table_path).select(*ATTEMPT_SCHEMA.names)
 
 
 def ingest_attempts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                    watermark: str = "2 days", max_files_per_trigger: int | None = None):
-    """Append deduplicated attempts to the Parquet table at ``table_path``.
+                    max_files_per_trigger: int | None = 1000,
+                    after_batch: Callable[[DataFrame, int], None] | None = None):
+    """Add each attempt of the feed once to the Parquet table at ``table_path``.
 
-    The file sink and its checkpoint make the append exactly-once. Runs until
-    the source is drained (``availableNow``) and returns the finished query.
+    Runs until the source is drained (``availableNow``) and returns the finished
+    query. ``after_batch`` gets the attempts that a batch has added, and its number.
     """
-    stream = drop_redeliveries(read_attempt_stream(spark, source, max_files_per_trigger), watermark)
+    arrived = F.coalesce(utc_date("received_at").cast("string"), F.lit("unknown"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        fresh = batch.dropDuplicates(["attempt_id", "received_at"]).withColumn("arrived", arrived)
+        if number:
+            days = [r["arrived"] for r in batch.select(arrived.alias("arrived")).distinct().collect()]
+            known = _stored_attempts(spark, table_path).where(
+                (F.col("batch") < number) & F.col("arrived").isin(days)).select("attempt_id", "received_at").alias("known")
+            same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("attempt_id", "received_at")]
+            fresh = fresh.alias("fresh").join(known, same, "left_anti")
+        fresh.write.mode("overwrite").partitionBy("arrived").parquet(f"{table_path}/batch={number}")
+        if after_batch:
+            after_batch(_stored_attempts(spark, table_path).where(F.col("batch") == number), number)
+
     query = (
-        stream.writeStream.format("parquet")
-        .option("path", table_path)
+        read_attempt_stream(spark, source, max_files_per_trigger).writeStream
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -88,30 +108,25 @@ def daily_conversion(attempts: DataFrame, hours: int = LATE_AFTER_HOURS) -> Data
 
 
 def finish_daily(counts: DataFrame) -> DataFrame:
-    return counts.select("capture_date", "sales_channel", "attempts", "completions",
-                         ratio("completions", "_outcomes").alias("conversion_rate"), "late_attempts")
+    """Add up the counts of all batches."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("attempts", "completions", "_outcomes", "late_attempts")]
+    return counts.groupBy("capture_date", "sales_channel").agg(*sums).select(
+        "capture_date", "sales_channel", "attempts", "completions", ratio("completions", "_outcomes").alias("conversion_rate"),
+        "late_attempts")
 
 
 def run_daily_conversion(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                         watermark: str = "2 days", max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = 1000):
     """Maintain the daily conversion table at ``table_path`` from the attempt stream.
 
-    The aggregate keeps one state row per (date, channel); each micro-batch
-    rewrites the small result table in full (complete mode), so a restart that
-    replays a batch writes the same table.
+    The attempts themselves and the counts of each batch are kept beside the
+    checkpoint; the small table is their sum, written anew after each run.
     """
-    stream = drop_redeliveries(read_attempt_stream(spark, source, max_files_per_trigger), watermark)
-    counts = daily_conversion(stream)
+    counts = f"{checkpoint}-counts"
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        finish_daily(batch).write.mode("overwrite").parquet(table_path)
+    def count(added: DataFrame, number: int) -> None:
+        daily_conversion(added).write.mode("overwrite").parquet(f"{counts}/batch={number}")
 
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    query = ingest_attempts(spark, source, f"{checkpoint}-attempts", checkpoint, max_files_per_trigger, count)
+    finish_daily(spark.read.parquet(counts)).write.mode("overwrite").parquet(table_path)
     return query

@@ -3,11 +3,12 @@
 Attempts are applied in batches by UTC date of ``received_at``, oldest first.
 A batch adds only business rows the table does not hold yet (NULL and NaN
 equal to themselves), stored as the batch's own partition; a marker file then
-records the date as committed, and readers only see committed partitions. A
-run reads only attempts received after the last committed date, so the work
-grows with the new data, not with the history. A restart recomputes and
-overwrites the partitions of uncommitted dates, so no batch is applied twice
-or skipped.
+records the batch as committed, and readers only see committed partitions. The
+last committed date may still have been arriving, so each run reads it again and
+adds what is new as a further batch of that date. Older dates are not read
+again: the work grows with the new data, not with the history. A restart
+recomputes and overwrites uncommitted batches, so none is applied twice or
+skipped. A batch is named by its date and a number, ``2024-05-01.0``.
 
 Route popularity depends on all rows of a route, so it is not frozen into the
 stored rows: the table is read as the stored rows joined with a grouped count
@@ -18,10 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bookingpulse.functions.numeric import utc_date
 from bookingpulse.operators.features import add_row_features, long_haul_flag, route_counts
-from bookingpulse.schema import BUSINESS_COLUMNS, FEATURED_COLUMNS, FEATURED_SCHEMA
+from bookingpulse.schema import BUSINESS_COLUMNS, BUSINESS_SCHEMA, FEATURED_COLUMNS, FEATURED_SCHEMA
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,37 +31,38 @@ def _fs(spark: SparkSession, path: str):
     return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def committed_dates(spark: SparkSession, state_dir: str) -> set[str]:
-    """Dates whose batch is committed, from the marker files."""
+def committed_batches(spark: SparkSession, state_dir: str) -> set[str]:
+    """Names of the committed batches, from the marker files."""
     path, fs = _fs(spark, f"{state_dir}/committed")
     if not fs.exists(path):
         return set()
     return {status.getPath().getName() for status in fs.listStatus(path)}
 
 
-def _mark_committed(spark: SparkSession, state_dir: str, day: str) -> None:
-    path, fs = _fs(spark, f"{state_dir}/committed/{day}")
+def _mark_committed(spark: SparkSession, state_dir: str, batch: str) -> None:
+    path, fs = _fs(spark, f"{state_dir}/committed/{batch}")
     fs.create(path, True).close()
 
 
 def stored_rows(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """Business rows of the committed batches (uncommitted partitions stay invisible)."""
-    done = sorted(committed_dates(spark, state_dir))
+    done = sorted(committed_batches(spark, state_dir))
     path, fs = _fs(spark, f"{state_dir}/rows")
     if not done or not fs.exists(path):
         return None
-    rows = spark.read.parquet(f"{state_dir}/rows")
-    return rows.filter(F.col("batch_date").cast("string").isin(*done))
+    schema = T.StructType([*BUSINESS_SCHEMA.fields, T.StructField("batch", T.StringType())])
+    rows = spark.read.schema(schema).parquet(f"{state_dir}/rows")
+    return rows.filter(F.col("batch").cast("string").isin(*done))
 
 
-def new_rows_by_batch(attempts: DataFrame, stored: DataFrame | None, after: str | None) -> DataFrame:
-    """Business rows first seen after ``after``, each tagged with the date it first arrived.
+def new_rows_by_batch(attempts: DataFrame, stored: DataFrame | None, since: str | None) -> DataFrame:
+    """Business rows first seen on or after ``since``, each tagged with the date it first arrived.
 
-    Only attempts received after the last committed date are read. A row already
+    Only attempts received from the last committed date on are read. A row already
     stored is dropped by a NULL-safe anti-join on all 14 columns.
     """
     received = utc_date("received_at")
-    recent = attempts if after is None else attempts.filter(received > F.lit(after).cast("date"))
+    recent = attempts if since is None else attempts.filter(received >= F.lit(since).cast("date"))
     first_seen = recent.groupBy(*BUSINESS_COLUMNS).agg(F.min(received).alias("batch_date"))
     if stored is None:
         return first_seen
@@ -81,7 +84,7 @@ def bookings_view(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def refresh_bookings(spark: SparkSession, attempts: DataFrame, state_dir: str,
                      stop_after: int | None = None) -> DataFrame:
-    """Apply every arrival date after the last committed one, in date order.
+    """Apply every arrival date from the last committed one on, in date order.
 
     The new rows of all pending dates are computed in one pass and written as
     one partition per date; each date is then committed in order by its marker.
@@ -89,10 +92,11 @@ def refresh_bookings(spark: SparkSession, attempts: DataFrame, state_dir: str,
     and the next run recomputes and overwrites their partitions.
     ``stop_after`` commits at most that many dates in this run.
     """
-    done = committed_dates(spark, state_dir)
-    last = max(done) if done else None
+    done = committed_batches(spark, state_dir)
+    last = max(done)[:10] if done else None
+    again = sum(batch.startswith(last) for batch in done) if last else 0
     received = utc_date("received_at")
-    pending_filter = attempts if last is None else attempts.filter(received > F.lit(last).cast("date"))
+    pending_filter = attempts if last is None else attempts.filter(received >= F.lit(last).cast("date"))
     pending = sorted(str(r.d) for r in pending_filter.select(received.alias("d")).distinct().collect()
                      if r.d is not None)
     if stop_after is not None:
@@ -100,9 +104,11 @@ def refresh_bookings(spark: SparkSession, attempts: DataFrame, state_dir: str,
     if pending:
         fresh = new_rows_by_batch(attempts, stored_rows(spark, state_dir), last).filter(
             F.col("batch_date") <= F.lit(pending[-1]).cast("date"))
-        (fresh.repartition("batch_date").write.mode("overwrite")
+        number = F.when(F.col("batch_date") == F.lit(last).cast("date"), again).otherwise(0)
+        fresh = fresh.withColumn("batch", F.concat_ws(".", "batch_date", number)).drop("batch_date")
+        (fresh.hint("rebalance", "batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_date").parquet(f"{state_dir}/rows"))
+         .partitionBy("batch").parquet(f"{state_dir}/rows"))
         for day in pending:
-            _mark_committed(spark, state_dir, day)
+            _mark_committed(spark, state_dir, f"{day}.{again if day == last else 0}")
     return bookings_view(spark, state_dir)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from bookingpulse import jobs
 from bookingpulse.functions.numeric import utc_date
 from bookingpulse.sources.tables import read_attempts
-from bookingpulse.streaming.attempts import daily_conversion, finish_daily, ingest_attempts, run_daily_conversion
+from bookingpulse.streaming.attempts import (
+    daily_conversion, finish_daily, ingest_attempts, read_ingested, run_daily_conversion)
 from bookingpulse.streaming.refresh import refresh_bookings
 
 
@@ -30,7 +31,7 @@ def test_attempt_stream_restart(spark, small_dir, tmp_path):
         for i, f in enumerate(sorted((tmp_path / "stage" / part).glob("*.parquet"))):
             f.rename(source / f"{part}-{i}.parquet")
         ingest_attempts(spark, str(source), table, checkpoint)
-    result = spark.read.parquet(table)
+    result = read_ingested(spark, table)
     expected = attempts.dropDuplicates(["attempt_id"])
     assert result.count() == expected.count() == attempts.select("attempt_id").distinct().count()
     assert result.exceptAll(expected.select(*result.columns)).count() == 0
@@ -75,3 +76,31 @@ def test_daily_stream_restart(spark, small_dir, tmp_path):
     got = spark.read.parquet(table)
     assert got.count() == batch.count()
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
+
+
+def test_streams_keep_attempts_of_files_in_any_order(spark, small_dir, tmp_path):
+    """Six files, newest arrivals first, one file a batch: the same tables as from one batch."""
+    attempts = read_attempts(spark, small_dir)
+    source = tmp_path / "feed"
+    source.mkdir()
+    parts = attempts.withColumn("part", F.pmod(F.dayofmonth("received_at"), F.lit(6)))
+    for i in range(5, -1, -1):
+        parts.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(str(tmp_path / f"stage{i}"))
+        next((tmp_path / f"stage{i}").glob("*.parquet")).rename(source / f"file{i}.parquet")
+    ingest_attempts(spark, str(source), str(tmp_path / "table"), str(tmp_path / "cp"), max_files_per_trigger=1)
+    once = parts.where("part is not null").drop("part").dropDuplicates(["attempt_id"])
+    found = read_ingested(spark, str(tmp_path / "table"))
+    assert found.count() == once.count() and found.exceptAll(once).count() == 0
+    run_daily_conversion(spark, str(source), str(tmp_path / "daily"), str(tmp_path / "cp2"), max_files_per_trigger=1)
+    expected = finish_daily(daily_conversion(once))
+    daily = spark.read.parquet(str(tmp_path / "daily"))
+    assert daily.count() == expected.count() and daily.exceptAll(expected).count() == 0
+
+
+def test_refresh_adds_rows_of_a_date_that_was_still_arriving(spark, small_dir, tmp_path):
+    attempts = read_attempts(spark, small_dir)
+    noon = attempts.select(F.percentile_approx("received_at", 0.5).alias("t")).first().t
+    refresh_bookings(spark, attempts.filter(F.col("received_at") <= F.lit(noon)), str(tmp_path / "state"))
+    final = refresh_bookings(spark, attempts, str(tmp_path / "state"))
+    full = jobs.featurize_bookings(spark, small_dir)
+    assert final.count() == full.count() and final.exceptAll(full).count() == 0

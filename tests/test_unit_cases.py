@@ -63,3 +63,12 @@ def test_issue_total_and_first_rows(spark):
                         "invalid_binary_columns": "PASSED"}
     assert issue_total(report).first().total_issues == 3
     assert first_rows(df, 2).count() == 2
+
+
+def test_first_rows_follow_the_files(spark, tmp_path):
+    from bookingpulse.operators.quality import FILE_ORDER, first_rows
+
+    for name, start in (("b", 10), ("a", 0)):
+        spark.range(start, start + 3).coalesce(1).write.parquet(str(tmp_path / name))
+    rows = spark.read.parquet(str(tmp_path / "b"), str(tmp_path / "a"))
+    assert [r["id"] for r in first_rows(rows, 5, FILE_ORDER).collect()] == [0, 1, 2, 10, 11]
