@@ -32,7 +32,7 @@ from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, re
 from bookingpulse.llm.words import mix, ngrams, text_blocks
 
 #: About so many n-grams (8 bytes each) make a block of a family's search.
-BLOCK_GRAMS = 2_000_000
+BLOCK_GRAMS = 1_000_000
 
 
 def counted_below(percent: int) -> int:
