@@ -68,7 +68,9 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     Earlier means a smaller ``doc_id`` (null last), then a smaller line number.
     Lines of fewer than five words are too short to judge and never listed.
     """
-    lines = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    # the hash comes first, so that no line carries its document's whole text along
+    lines = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text").select(
+        "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     lines = lines.where(word_count("text") >= WORDS)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row", "line")
     sketched = stored(lines.select(place.alias("place"), ngram_sketch("text", WORDS, percent).alias("s")).select("place", "s.*"))

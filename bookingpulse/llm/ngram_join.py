@@ -20,10 +20,11 @@ group that holds a third of the corpus costs no more than its rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +93,26 @@ def ngram_sketch(text: str, size: int, percent: int) -> Column:
 _SKETCH = pa.struct([("n_grams", pa.int64()), ("key", pa.int64()), ("prefix", pa.int32()), ("counted", pa.list_(pa.int64()))])
 
 
+def _occurring(lists: str, keys: DataFrame) -> Column:
+    """The lists without most of the values that are not among ``keys``."""
+    seen = keys.sparkSession.sparkContext.broadcast(hash_filter(keys))
+
+    @arrow_function("array<long>")
+    def of(values: pa.Array) -> pa.Array:
+        flat, ends = values.flatten().to_numpy(), np.cumsum(pc.list_value_length(values).to_numpy())
+        keep = may_contain(seen.value, flat)
+        return _lists(flat[keep], np.append(0, np.append(0, np.cumsum(keep))[ends]))
+
+    return of(lists)
+
+
 def candidate_families(sketched: DataFrame, percent: int) -> DataFrame:
     """``(node, root)``: sets that share a prefix n-gram, directly or through others."""
     # an unshared n-gram takes up a place in the prefix and leads nowhere
-    held = sketched.where("n_grams > 0").select(
-        "key", (F.col("prefix") - F.size("counted")).alias("slack"), F.explode("counted").alias("gram"))
-    shared = held.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
+    held = sketched.where("n_grams > 0").select("key", (F.col("prefix") - F.size("counted")).alias("slack"), "counted")
+    shared = stored(held.select(F.explode("counted").alias("gram")).groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1"))
+    # most n-grams occur once; the filter drops nearly all of them before the join
+    held = held.select("key", "slack", F.explode(_occurring("counted", shared.select("gram"))).alias("gram"))
     # counted n-grams first, the rarest of them first; flipping the sign bit orders hashes as unsigned numbers
     outside = F.col("gram").bitwiseXOR(F.lit(-2 ** 63)) >= F.lit(counted_below(percent) - 2 ** 63)
     place = F.struct(outside.alias("outside"), F.when(outside, 0).otherwise(F.col("texts")).alias("texts"), "gram")
@@ -209,20 +224,20 @@ def family_sets(documents: DataFrame, families: DataFrame, size: int) -> DataFra
     """``(root, key, grams)``: the whole set of each text in a family, one row for equal sets."""
     families = stored(families.select(F.col("node").alias("key"), "root").union(families.select("root", "root").distinct()))
     seen = documents.sparkSession.sparkContext.broadcast(hash_filter(families.select("key")))
-    kind = pa.struct([("key", pa.int64()), ("grams", pa.list_(pa.int64()))])
-
-    @arrow_function("struct<key:long,grams:array<long>>")
-    def likely(texts: pa.Array) -> pa.Array:
-        parts = []
-        for gram, bounds in _sets(texts, size):
-            keys, n = _set_key(gram, bounds), np.diff(bounds)
-            wanted = may_contain(seen.value, keys.view(np.uint64)) & (n > 0)
-            own = np.concatenate(([0], np.cumsum(np.where(wanted, n, 0))))
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(keys, mask=~wanted), _lists(gram[np.repeat(wanted, n)], own)], fields=list(kind)))
-        return pa.chunked_array(parts, type=kind).combine_chunks() if parts else pa.array([], kind)
 
-    sets = documents.select(likely("text").alias("_m")).select("_m.*").where("key is not null")
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()  # a task hands on each set once, however many copies it reads
+        for batch in batches:
+            for gram, bounds in _sets(batch.column(0), size):
+                keys, n = _set_key(gram, bounds), np.diff(bounds)
+                new = may_contain(seen.value, keys.view(np.uint64)) & (n > 0)
+                for i in np.flatnonzero(new):
+                    new[i] = keys[i] not in sent
+                    sent.add(keys[i])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[new]), _lists(gram[np.repeat(new, n)], np.append(0, np.cumsum(n[new])))], names=["key", "grams"])
+
+    sets = documents.select("text").mapInArrow(likely, "key long, grams array<long>")
     return sets.join(families, "key").groupBy("root", "key").agg(F.first("grams").alias("grams"))
 
 
@@ -236,7 +251,6 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     rest = [c for c in documents.columns if c != "text"]
     sketched = stored(documents.select(*rest, ngram_sketch("text", size, percent).alias("_s")).select(*rest, "_s.*"))
-    
     sets = family_sets(documents, candidate_families(sketched, percent), size)
     linked = connected_components(_family_links(sets, percent))
     return (sketched.drop("prefix", "counted").join(linked.withColumnRenamed("node", "key"), "key", "left")

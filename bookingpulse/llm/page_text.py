@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookingpulse.llm.frames import arrow_function, read_table
+from bookingpulse.llm.frames import arrow_function, read_table, stored
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
@@ -38,6 +38,8 @@ DRESS = re.compile(
 #: A node is cut when its host has this many pages and its importance stays below the limit.
 LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.2
+#: A host with more than one of so many parts of all pages is spread over several tasks.
+PARTS = 200
 
 
 class _Blocks(HTMLParser):
@@ -141,7 +143,7 @@ def _entropy(value: str, nodes: DataFrame) -> DataFrame:
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """``(host, path, pages, importance)`` of every node that holds text."""
-    nodes = pages.select(host("url").alias("host"), F.explode(_nodes("html")).alias("n")).select("host", "n.*")
+    nodes = stored(pages.select(host("url").alias("host"), F.explode(_nodes("html")).alias("n")).select("host", "n.*"))
     return _entropy("text", nodes).join(_entropy("layout", nodes).drop("pages"), ["host", "path"]).select(
         "host", "path", "pages", F.greatest("text", "layout").alias("importance"))
 
@@ -165,8 +167,16 @@ def main_text(pages: DataFrame) -> DataFrame:
     low = (tree.withColumn("most", varied)
            .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE) & (F.col("most") > 2 * LEAST_IMPORTANCE))
            .groupBy("host").agg(F.collect_set("path").alias("_cut")).withColumnRenamed("host", "_host"))
-    return (pages.withColumn("_host", host("url")).join(low, "_host", "left")
-            .withColumn("text", _main_text("html", "_cut")).drop("_host", "_cut"))
+    pages = pages.withColumn("_host", host("url"))
+    sizes = pages.groupBy("_host").agg(F.count("*").alias("n"))
+    parts = F.ceil(F.col("n") * PARTS / F.lit(max(1, pages.count())))
+    large = stored(sizes.select("_host", parts.cast("int").alias("_parts")).where("_parts > 1"))  # fewer than PARTS hosts
+    parts = F.coalesce("_parts", F.lit(1))
+    low = low.join(F.broadcast(large), "_host", "left").select(
+        "_host", "_cut", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_part"))
+    return (pages.join(F.broadcast(large), "_host", "left").withColumn("_part", F.floor(F.rand(0) * parts).cast("int"))
+            .join(low, ["_host", "_part"], "left")
+            .withColumn("text", _main_text("html", "_cut")).drop("_host", "_part", "_parts", "_cut"))
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
