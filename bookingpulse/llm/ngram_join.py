@@ -190,6 +190,7 @@ def _connecting_links(table: pa.Table, percent: int) -> pa.Table:
 
 def compared_with_first(members: DataFrame, place: str, percent: int) -> DataFrame:
     """Add ``first_key``, the member of the family with the lowest ``place``, and ``settled``: it is that one or linked with it."""
+    members = stored(members)  # read three times below
     first = members.groupBy("root").agg(F.min(F.struct(F.col(place).alias("_place"), "key")).alias("_f")).select("root", F.col("_f.key").alias("first_key"))
     first = members.join(first, "root").where("key = first_key").select("root", "first_key", F.col("grams").alias("_grams"))
     return stored(members.join(first, "root").withColumn(
