@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m bookingpulse JOB DATA_DIR [--output FOLDER] [--show N] [--master URL]
+    python -m bookingpulse JOB DATA_DIR [--warehouse FOLDER] [--output FOLDER] [--show N] [--master URL]
 
 The job's rows are written as Parquet to ``--output`` when given; otherwise
 the first ``--show`` rows are printed.
@@ -27,12 +27,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m bookingpulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("data_dir", help="folder holding booking_attempts.parquet and the other tables")
+    parser.add_argument("--warehouse", help="folder of a loaded warehouse, whose bookings are read instead of raw attempts")
     parser.add_argument("--output", help="write the rows as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the environment's")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    options = {"warehouse_dir": args.warehouse} if args.warehouse else {}
+    result = getattr(jobs, args.job)(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -5,6 +5,9 @@ the folder holding ``booking_attempts.parquet`` and the other tables. Jobs that
 write (the warehouse, CSV staging, the incident log, streaming sinks) write
 under the shared folder named by ``spark.checkpoint.dir`` unless given an
 explicit location.
+
+Jobs on bookings deduplicate the raw attempts. With ``warehouse_dir``, a folder
+that ``load_bookings_warehouse`` filled, they scan the stored table instead.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from bookingpulse.ml import metrics as ml_metrics
 from bookingpulse.operators import conversion, feed, features, health, incidents, quality, routes, significance
 from bookingpulse.operators.dedupe import deduplication_counts, distinct_bookings
 from bookingpulse.plans import monitoring, report
-from bookingpulse.schema import MIN_BOOKINGS
+from bookingpulse.schema import BUSINESS_COLUMNS, MIN_BOOKINGS
 from bookingpulse.session import checkpointed, new_run_folder
 from bookingpulse.sources import extracts, warehouse
 from bookingpulse.sources.tables import (
@@ -35,141 +38,164 @@ from bookingpulse.streaming import attempts as attempts_stream
 from bookingpulse.streaming import refresh
 
 
-def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated bookings (B): distinct rows of the 14 business columns."""
+def bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Deduplicated bookings (B): distinct rows of the 14 business columns, or the stored ones."""
+    if warehouse_dir:
+        return warehouse.read_bookings_table(spark, warehouse_dir).select(*BUSINESS_COLUMNS)
     return distinct_bookings(read_attempts(spark, data_dir))
 
 
-def shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def featured_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Deduplicated bookings with their five features, or the stored ones."""
+    if warehouse_dir:
+        return warehouse.read_bookings_table(spark, warehouse_dir)
+    return features.engineer_features(distinct_bookings(read_attempts(spark, data_dir)))
+
+
+def shared_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The conversion cells of the deduplicated bookings, computed once and checkpointed.
 
     Route diagnostics read this small aggregate in several branches; the eager
     checkpoint (to the shared checkpoint folder) makes them share one
     deduplication and cuts the lineage, so a lost executor does not redo it.
     """
-    return checkpointed(conversion.conversion_cells(bookings(spark, data_dir)))
+    return checkpointed(conversion.conversion_cells(bookings(spark, data_dir, warehouse_dir)))
 
 
 # Conversion KPIs --------------------------------------------------------------------------
 
-def conversion_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversion.conversion_cells(bookings(spark, data_dir))
+def conversion_cells(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.conversion_cells(bookings(spark, data_dir, warehouse_dir))
 
 
-def overall_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversion.overall_conversion(bookings(spark, data_dir))
+def overall_conversion(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.overall_conversion(bookings(spark, data_dir, warehouse_dir))
 
 
-def conversion_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversion.conversion_by_channel(bookings(spark, data_dir))
+def conversion_by_channel(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.conversion_by_channel(bookings(spark, data_dir, warehouse_dir))
 
 
-def conversion_by_trip_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversion.conversion_by_trip_type(bookings(spark, data_dir))
+def conversion_by_trip_type(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.conversion_by_trip_type(bookings(spark, data_dir, warehouse_dir))
 
 
-def conversion_by_route(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return conversion.conversion_by_route(bookings(spark, data_dir), min_bookings)
+def conversion_by_route(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                        warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.conversion_by_route(bookings(spark, data_dir, warehouse_dir), min_bookings)
 
 
-def conversion_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
-    return conversion.conversion_by_lead(bookings(spark, data_dir))
+def conversion_by_lead(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.conversion_by_lead(bookings(spark, data_dir, warehouse_dir))
 
 
-def monitored_routes(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return conversion.monitored_routes(bookings(spark, data_dir), min_bookings)
+def monitored_routes(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.monitored_routes(bookings(spark, data_dir, warehouse_dir), min_bookings)
 
 
-def top_routes(spark: SparkSession, data_dir: str, k: int = 10, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return conversion.top_routes(bookings(spark, data_dir), k, min_bookings)
+def top_routes(spark: SparkSession, data_dir: str, k: int = 10, min_bookings: int = MIN_BOOKINGS,
+               warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.top_routes(bookings(spark, data_dir, warehouse_dir), k, min_bookings)
 
 
-def bottom_routes(spark: SparkSession, data_dir: str, k: int = 10, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return conversion.bottom_routes(bookings(spark, data_dir), k, min_bookings)
+def bottom_routes(spark: SparkSession, data_dir: str, k: int = 10, min_bookings: int = MIN_BOOKINGS,
+                  warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.bottom_routes(bookings(spark, data_dir, warehouse_dir), k, min_bookings)
 
 
-def route_search(spark: SparkSession, data_dir: str, term: str = "", min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return conversion.route_search(bookings(spark, data_dir), term, min_bookings)
+def route_search(spark: SparkSession, data_dir: str, term: str = "", min_bookings: int = MIN_BOOKINGS,
+                 warehouse_dir: str | None = None) -> DataFrame:
+    return conversion.route_search(bookings(spark, data_dir, warehouse_dir), term, min_bookings)
 
 
 # Route drill-downs ------------------------------------------------------------------------
 
-def dominant_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.dominant_origin(bookings(spark, data_dir))
+def dominant_origin(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return routes.dominant_origin(bookings(spark, data_dir, warehouse_dir))
 
 
-def dominant_origin_cell(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.dominant_origin_cell(bookings(spark, data_dir))
+def dominant_origin_cell(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return routes.dominant_origin_cell(bookings(spark, data_dir, warehouse_dir))
 
 
-def origin_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.origin_baseline(bookings(spark, data_dir))
+def origin_baseline(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return routes.origin_baseline(bookings(spark, data_dir, warehouse_dir))
 
 
-def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.channel_mix(bookings(spark, data_dir))
+def channel_mix(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return routes.channel_mix(bookings(spark, data_dir, warehouse_dir))
 
 
-def route_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.route_averages(bookings(spark, data_dir))
+def route_averages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return routes.route_averages(bookings(spark, data_dir, warehouse_dir))
 
 
-def route_slice(spark: SparkSession, data_dir: str, list_name: str = "zero_conversion_review") -> DataFrame:
+def route_slice(spark: SparkSession, data_dir: str, list_name: str = "zero_conversion_review",
+                warehouse_dir: str | None = None) -> DataFrame:
     chosen = watchlist_routes(read_watchlist(spark, data_dir), list_name)
-    return routes.route_slice(bookings(spark, data_dir), chosen)
+    return routes.route_slice(bookings(spark, data_dir, warehouse_dir), chosen)
 
 
 def peer_origin_conversion(spark: SparkSession, data_dir: str,
-                           list_name: str = "zero_conversion_review") -> DataFrame:
+                           list_name: str = "zero_conversion_review", warehouse_dir: str | None = None) -> DataFrame:
     chosen = watchlist_routes(read_watchlist(spark, data_dir), list_name)
-    return routes.peer_origin_conversion(shared_cells(spark, data_dir), chosen)
+    return routes.peer_origin_conversion(shared_cells(spark, data_dir, warehouse_dir), chosen)
 
 
-def zero_conversion_drilldown(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return routes.zero_conversion_drilldown(bookings(spark, data_dir), min_bookings)
+def zero_conversion_drilldown(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                              warehouse_dir: str | None = None) -> DataFrame:
+    return routes.zero_conversion_drilldown(bookings(spark, data_dir, warehouse_dir), min_bookings)
 
 
 # Significance and impact ------------------------------------------------------------------
 
-def segment_binomial_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.segment_binomial_test(shared_cells(spark, data_dir))
+def segment_binomial_test(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return significance.segment_binomial_test(shared_cells(spark, data_dir, warehouse_dir))
 
 
-def route_significance(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.route_significance(shared_cells(spark, data_dir), min_bookings)
+def route_significance(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    return significance.route_significance(shared_cells(spark, data_dir, warehouse_dir), min_bookings)
 
 
-def route_impact(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.route_impact(shared_cells(spark, data_dir), min_bookings)
+def route_impact(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                 warehouse_dir: str | None = None) -> DataFrame:
+    return significance.route_impact(shared_cells(spark, data_dir, warehouse_dir), min_bookings)
 
 
-def significant_drops(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.significant_drops(significance.route_impact(shared_cells(spark, data_dir), min_bookings))
+def significant_drops(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                      warehouse_dir: str | None = None) -> DataFrame:
+    return significance.significant_drops(significance.route_impact(shared_cells(spark, data_dir, warehouse_dir), min_bookings))
 
 
-def top_incidents(spark: SparkSession, data_dir: str, k: int = 5, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.top_incidents(significance.route_impact(shared_cells(spark, data_dir), min_bookings), k)
+def top_incidents(spark: SparkSession, data_dir: str, k: int = 5, min_bookings: int = MIN_BOOKINGS,
+                  warehouse_dir: str | None = None) -> DataFrame:
+    return significance.top_incidents(significance.route_impact(shared_cells(spark, data_dir, warehouse_dir), min_bookings), k)
 
 
-def impact_summary(spark: SparkSession, data_dir: str, list_name: str = "impact_review") -> DataFrame:
+def impact_summary(spark: SparkSession, data_dir: str, list_name: str = "impact_review",
+                   warehouse_dir: str | None = None) -> DataFrame:
     chosen = watchlist_routes(read_watchlist(spark, data_dir), list_name)
-    return significance.impact_summary(shared_cells(spark, data_dir), chosen)
+    return significance.impact_summary(shared_cells(spark, data_dir, warehouse_dir), chosen)
 
 
-def route_significance_adjusted(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.adjust_bonferroni(significance.route_impact(shared_cells(spark, data_dir), min_bookings))
+def route_significance_adjusted(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                                warehouse_dir: str | None = None) -> DataFrame:
+    return significance.adjust_bonferroni(significance.route_impact(shared_cells(spark, data_dir, warehouse_dir), min_bookings))
 
 
-def origin_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.origin_significance(shared_cells(spark, data_dir))
+def origin_significance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return significance.origin_significance(shared_cells(spark, data_dir, warehouse_dir))
 
 
-def route_root_cause(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    return significance.route_root_cause(shared_cells(spark, data_dir), min_bookings)
+def route_root_cause(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    return significance.route_root_cause(shared_cells(spark, data_dir, warehouse_dir), min_bookings)
 
 
-def channel_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return significance.channel_gap(conversion.conversion_cells(bookings(spark, data_dir)))
+def channel_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return significance.channel_gap(conversion.conversion_cells(bookings(spark, data_dir, warehouse_dir)))
 
 
 # Raw-data quality ------------------------------------------------------------------------
@@ -217,8 +243,8 @@ def deduplicate_bookings(spark: SparkSession, data_dir: str, report_dir: str | N
     return distinct_bookings(raw)
 
 
-def featurize_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.engineer_features(bookings(spark, data_dir))
+def featurize_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return featured_bookings(spark, data_dir, warehouse_dir)
 
 
 def feed_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,16 +278,17 @@ def verify_warehouse_load(spark: SparkSession, data_dir: str, warehouse_dir: str
     return warehouse.verify_load(spark, warehouse_dir)
 
 
-def export_bookings_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def export_bookings_csv(spark: SparkSession, data_dir: str, path: str | None = None,
+                        warehouse_dir: str | None = None) -> DataFrame:
     path = path or new_run_folder(spark, "bookings-csv")
-    warehouse.write_csv_stage(features.engineer_features(bookings(spark, data_dir)), path)
+    warehouse.write_csv_stage(featured_bookings(spark, data_dir, warehouse_dir), path)
     return warehouse.read_csv_stage(spark, path)
 
 
 # Incident log ------------------------------------------------------------------------------
 
 def log_incidents(spark: SparkSession, data_dir: str, log_path: str | None = None,
-                  min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+                  min_bookings: int = MIN_BOOKINGS, warehouse_dir: str | None = None) -> DataFrame:
     """Append new incidents to a log seeded from the given incident_log; return the added rows.
 
     Without ``log_path`` the log is a fresh copy under the checkpoint folder, so
@@ -269,15 +296,15 @@ def log_incidents(spark: SparkSession, data_dir: str, log_path: str | None = Non
     """
     log_path = log_path or new_run_folder(spark, "incident-log")
     incidents.ensure_log(spark, log_path, read_incident_log(spark, data_dir))
-    impact = significance.route_impact(shared_cells(spark, data_dir), min_bookings)
+    impact = significance.route_impact(shared_cells(spark, data_dir, warehouse_dir), min_bookings)
     _, added = incidents.log_incidents(spark, impact, log_path)
     return added
 
 
-def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Logged incidents beside their routes' current impact, with closing candidates."""
     log = read_incident_log(spark, data_dir)
-    impact = significance.impact_summary(shared_cells(spark, data_dir), log.select("route"))
+    impact = significance.impact_summary(shared_cells(spark, data_dir, warehouse_dir), log.select("route"))
     return incidents.reconcile_incidents(log, impact)
 
 
@@ -306,33 +333,36 @@ def export_incidents(spark: SparkSession, data_dir: str, path: str | None = None
 
 # Health, report and monitoring views -------------------------------------------------------
 
-def health_score(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    cells = shared_cells(spark, data_dir)
+def health_score(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                 warehouse_dir: str | None = None) -> DataFrame:
+    cells = shared_cells(spark, data_dir, warehouse_dir)
     return health.health_score(conversion.overall_from_cells(cells), significance.route_impact(cells, min_bookings),
                                significance.channel_gap(cells))
 
 
-def recommendations(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    cells = shared_cells(spark, data_dir)
+def recommendations(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    cells = shared_cells(spark, data_dir, warehouse_dir)
     impact = checkpointed(significance.route_impact(cells, min_bookings))
     score = health.health_score(conversion.overall_from_cells(cells), impact, significance.channel_gap(cells))
     return health.recommendations(score, significance.significant_drops(impact))
 
 
-def monitoring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monitoring.monitoring_summary(bookings(spark, data_dir))
+def monitoring_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return monitoring.monitoring_summary(bookings(spark, data_dir, warehouse_dir))
 
 
 def route_intelligence_view(spark: SparkSession, data_dir: str, term: str = "", min_bookings: int = MIN_BOOKINGS,
-                            k: int = 15) -> DataFrame:
-    return monitoring.route_intelligence_view(bookings(spark, data_dir), term, min_bookings, k)
+                            k: int = 15, warehouse_dir: str | None = None) -> DataFrame:
+    return monitoring.route_intelligence_view(bookings(spark, data_dir, warehouse_dir), term, min_bookings, k)
 
 
-def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def executive_report(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                     warehouse_dir: str | None = None) -> DataFrame:
     """The report lines; also saved as a timestamped text file under ``output_dir``."""
     import datetime
 
-    lines = report.executive_report(shared_cells(spark, data_dir))
+    lines = report.executive_report(shared_cells(spark, data_dir, warehouse_dir))
     stamp = datetime.datetime.now().strftime("%Y%m%d_%H%M")
     report.save_report(lines, output_dir or new_run_folder(spark, "reports"), stamp)
     return lines
@@ -349,30 +379,32 @@ def _stand_in_scores(b: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.when(F.col("score") >= mean_label, F.lit(1)).otherwise(F.lit(0)))
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml_metrics.classification_report(_stand_in_scores(bookings(spark, data_dir)))
+def classification_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return ml_metrics.classification_report(_stand_in_scores(bookings(spark, data_dir, warehouse_dir)))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml_metrics.roc_auc(_stand_in_scores(bookings(spark, data_dir)))
+def roc_auc(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return ml_metrics.roc_auc(_stand_in_scores(bookings(spark, data_dir, warehouse_dir)))
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml_metrics.approx_roc_auc(_stand_in_scores(bookings(spark, data_dir)))
+def approx_roc_auc(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return ml_metrics.approx_roc_auc(_stand_in_scores(bookings(spark, data_dir, warehouse_dir)))
 
 
-def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    encoded, _ = encoding.encode_features(features.engineer_features(bookings(spark, data_dir)))
+def encode_features(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    encoded, _ = encoding.encode_features(featured_bookings(spark, data_dir, warehouse_dir))
     return encoded
 
 
-def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    return split.stratified_split(features.engineer_features(bookings(spark, data_dir)), test_share=test_share,
+def stratified_split(spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 42,
+                     warehouse_dir: str | None = None) -> DataFrame:
+    return split.stratified_split(checkpointed(featured_bookings(spark, data_dir, warehouse_dir)), test_share=test_share,
                                   seed=seed)
 
 
-def _trained(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int):
-    featured = features.engineer_features(bookings(spark, data_dir))
+def _trained(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int,
+             warehouse_dir: str | None = None):
+    featured = checkpointed(featured_bookings(spark, data_dir, warehouse_dir))
     spec = encoding.fit_feature_spec(featured)
     parted = split.stratified_split(featured, seed=seed)
     parted = parted.withColumn("features", spec.vector()).persist()
@@ -380,54 +412,57 @@ def _trained(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int,
     return model, spec, parted
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int) -> DataFrame:
+def _test_predictions(spark: SparkSession, data_dir: str, num_trees: int, max_depth: int, seed: int,
+                      warehouse_dir: str | None = None) -> DataFrame:
     from bookingpulse.schema import FEATURED_COLUMNS
 
-    model, _, parted = _trained(spark, data_dir, num_trees, max_depth, seed)
+    model, _, parted = _trained(spark, data_dir, num_trees, max_depth, seed, warehouse_dir)
     return checkpointed(classifier.score(model, parted.filter(F.col("split") == "test"), FEATURED_COLUMNS))
 
 
 def train_conversion_classifier(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
-                                seed: int = 42, report_dir: str | None = None) -> DataFrame:
+                                seed: int = 42, report_dir: str | None = None,
+                                warehouse_dir: str | None = None) -> DataFrame:
     """Forest trained on the train split; probability and prediction for every test row.
 
     Accuracy, ROC AUC and the per-class report of the test predictions are
     written as Parquet to ``report_dir`` (default: a fresh folder under the
     checkpoint folder).
     """
-    predictions = _test_predictions(spark, data_dir, num_trees, max_depth, seed)
+    predictions = _test_predictions(spark, data_dir, num_trees, max_depth, seed, warehouse_dir)
     report_dir = report_dir or new_run_folder(spark, "classifier-report")
     classifier.evaluation_report(predictions).write.mode("overwrite").parquet(report_dir)
     return predictions
 
 
 def conversion_model_report(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
-                            seed: int = 42) -> DataFrame:
+                            seed: int = 42, warehouse_dir: str | None = None) -> DataFrame:
     """The trained forest's per-class report on the test split, with its ROC AUC."""
-    return classifier.evaluation_report(_test_predictions(spark, data_dir, num_trees, max_depth, seed))
+    return classifier.evaluation_report(_test_predictions(spark, data_dir, num_trees, max_depth, seed, warehouse_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 15, num_trees: int = 300,
-                       max_depth: int = 10, seed: int = 42) -> DataFrame:
-    model, spec, _ = _trained(spark, data_dir, num_trees, max_depth, seed)
+                       max_depth: int = 10, seed: int = 42, warehouse_dir: str | None = None) -> DataFrame:
+    model, spec, _ = _trained(spark, data_dir, num_trees, max_depth, seed, warehouse_dir)
     return classifier.feature_importance(model, spec.names, top_n, spark)
 
 
-def isolation_forest_scores(spark: SparkSession, data_dir: str, n_trees: int = 200, seed: int = 42) -> DataFrame:
-    featured = features.engineer_features(bookings(spark, data_dir)).persist()
+def isolation_forest_scores(spark: SparkSession, data_dir: str, n_trees: int = 200, seed: int = 42,
+                            warehouse_dir: str | None = None) -> DataFrame:
+    featured = featured_bookings(spark, data_dir, warehouse_dir).persist()
     return iforest.isolation_forest(featured, n_trees=n_trees, seed=seed)
 
 
-def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return iforest.anomaly_summary(isolation_forest_scores(spark, data_dir))
+def anomaly_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return iforest.anomaly_summary(isolation_forest_scores(spark, data_dir, warehouse_dir=warehouse_dir))
 
 
-def anomaly_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return iforest.anomaly_rate_by_segment(isolation_forest_scores(spark, data_dir))
+def anomaly_rate_by_segment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return iforest.anomaly_rate_by_segment(isolation_forest_scores(spark, data_dir, warehouse_dir=warehouse_dir))
 
 
-def worst_anomalies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return iforest.worst_anomalies(isolation_forest_scores(spark, data_dir), n)
+def worst_anomalies(spark: SparkSession, data_dir: str, n: int = 10, warehouse_dir: str | None = None) -> DataFrame:
+    return iforest.worst_anomalies(isolation_forest_scores(spark, data_dir, warehouse_dir=warehouse_dir), n)
 
 
 # Streams -------------------------------------------------------------------------------------

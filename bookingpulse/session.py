@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -68,17 +68,11 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df):
-    """Materialise a small shared result to the checkpoint folder and cut its lineage.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a shared result once, write it to the checkpoint folder and cut its lineage.
 
-    The rows are persisted first so the checkpoint write does not compute them
-    a second time; the returned DataFrame reads the checkpoint files, so a lost
-    executor does not recompute what came before.
+    The returned DataFrame reads the checkpoint files, so a lost executor does
+    not recompute what came before.
     """
-    from pyspark import StorageLevel
-
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    result = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return result
+    return df.checkpoint(eager=True)

@@ -10,7 +10,7 @@ caller; nothing is partitioned by route, whose skew would make uneven files.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingpulse.operators.dedupe import distinct_bookings
@@ -36,14 +36,32 @@ def create_tables(spark: SparkSession, warehouse_dir: str) -> None:
             spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
 
 
+def _on_one_line(text: Column) -> Column:
+    """Line breaks as ``\\n`` and ``\\r``, backslashes doubled."""
+    for found, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(found), F.lit(written))
+    return text
+
+
+def _with_line_breaks(text: Column) -> Column:
+    """The text that ``_on_one_line`` was given."""
+    def restored(piece: Column) -> Column:
+        return F.replace(F.replace(piece, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\", -1), restored), "\\")
+
+
 def write_csv_stage(rows: DataFrame, path: str) -> None:
     """Write rows as a UTF-8 CSV folder with a header, replacing an earlier one.
 
     Text is quoted whenever needed and spaces are kept, so text with commas,
     quotes, accents and padding reads back unchanged; NULL is an empty field
-    and empty text a quoted empty field.
+    and empty text a quoted empty field. Line breaks are written as ``\\n`` and
+    ``\\r`` and backslashes doubled, so each row is one line and large files can
+    be read in parts.
     """
-    (rows.write.mode("overwrite")
+    text = {name: _on_one_line(F.col(name)) for name, kind in rows.dtypes if kind == "string"}
+    (rows.withColumns(text).write.mode("overwrite")
      .option("header", True)
      .option("encoding", "UTF-8")
      .option("escape", '"')
@@ -75,7 +93,7 @@ def read_csv_stage(spark: SparkSession, path: str, schema=FEATURED_SCHEMA) -> Da
            .option("emptyValue", _EMPTY_MARKER)
            .csv(path))
     return raw.select(*[
-        F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(_with_line_breaks(F.col(f.name))).alias(f.name)
         if f.dataType.typeName() == "string" else F.col(f.name)
         for f in schema.fields
     ])
