@@ -1,85 +1,132 @@
 """Removal of lines that repeat, exactly or nearly, an earlier line of the corpus.
 
-An exact set-similarity join on the lines' five-word n-grams: a line's n-grams are
-ordered by rarity and only a prefix of the rarest is matched, so lines that share
-none of them never meet. Lines that do form families; each is compared with the
-family's earliest line, which settles repeated boilerplate in one comparison a
-line. The rest look for an earlier match inside the family, where length and
-position filters discard candidates before their similarity is computed.
+An exact set-similarity join on the lines' own words: each line is the set of its
+words, ordered from rare to frequent, and only a prefix of the rarest is matched, so
+lines that share none of them never meet. Each line is first compared with the earliest
+line of its size that shares a word of the prefix, which settles repeated boilerplate in
+a few comparisons a line. The rest meet every earlier line with such a word. Length,
+position and a bitmap of the words discard pairs before their sets are compared; none
+of the three discards a pair that reaches the threshold.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingpulse.llm.frames import read_table, stored
-from bookingpulse.llm.mixing import word_count
-from bookingpulse.llm.ngram_join import (
-    candidate_families, compared_with_first, family_sets, ngram_sketch, search_families)
-
-WORDS = 5
-
-
-def _earlier_matches(table: pa.Table, percent: int) -> pa.Table:
-    """The keys of queries that an earlier member of the block matches."""
-    keys, queries = table["key"].to_numpy(), table["is_query"].to_numpy()
-    places = [tuple(p.values()) for p in table["place"].to_pylist()]
-    sets = [s.values.to_numpy() for s in table["grams"].combine_chunks()]
-    values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    rank = np.empty(len(values), dtype=np.int64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(len(values))
-    ordered = [np.sort(rank[np.searchsorted(values, s)]) for s in sets]  # rarest first
-    prefix = [len(s) - -(-len(s) * percent // 100) + 1 for s in ordered]
-    index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for i in np.flatnonzero(~queries):
-        for at, gram in enumerate(ordered[i][: prefix[i]].tolist()):
-            index[gram].append((i, at))
-    matched = []
-    for q in np.flatnonzero(queries):
-        mine, tried = ordered[q], set()
-        for at, gram in enumerate(mine[: prefix[q]].tolist()):
-            for i, position in index[gram]:
-                if i in tried or places[i] >= places[q]:
-                    continue
-                tried.add(i)
-                theirs = ordered[i]
-                small, large = sorted((len(mine), len(theirs)))
-                needed = -(-percent * (small + large) // (100 + percent))
-                # the first shared n-gram and all that may follow it on both sides
-                if 100 * small < percent * large or 1 + min(len(mine) - at, len(theirs) - position) - 1 < needed:
-                    continue
-                if len(np.intersect1d(mine, theirs, assume_unique=True)) >= needed:
-                    matched.append(keys[q])
-                    break
-            else:
-                continue
-            break
-    return pa.table({"key": pa.array(matched, pa.int64())})
+from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
+from bookingpulse.llm.ngram_join import set_key, value_lists, whole_sets, word_sets
+from bookingpulse.llm.words import text_blocks
+
+#: Words are counted by so many bits of their hash, which bounds the table of counts.
+COUNT_BITS = 20
+_SETS = pa.struct([("key", pa.int64()), ("n", pa.int32()), ("low", pa.int64()), ("high", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+
+
+def _word_frequencies(documents: DataFrame) -> np.ndarray:
+    """About how often the words of each hash slot occur; words that a task meets once or twice count as absent.
+
+    The counts only order the words, so any error costs time and never a match.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column(0), lower=True):
+                np.add.at(total, (block.word & np.uint64(len(total) - 1)).astype(np.int64), 1)
+        slot = np.flatnonzero(total > 2)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
+
+    rows = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    found[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    return found
+
+
+def _line_sets(text: str, documents: DataFrame, percent: int) -> Column:
+    """``struct<key, n, low, high, prefix>`` of each line: its set's key, size, 128-bit bitmap and rarest words."""
+    frequency = documents.sparkSession.sparkContext.broadcast(_word_frequencies(documents))
+
+    @arrow_function("struct<key:long,n:int,low:long,high:long,prefix:array<long>>")
+    def of(texts: pa.Array) -> pa.Array:
+        parts = []
+        for word, bounds in word_sets(texts, 1):
+            n = np.diff(bounds)
+            owner = np.repeat(np.arange(len(n)), n)
+            bit, upper = np.uint64(1) << (word >> np.uint64(58)), (word >> np.uint64(57)) & np.uint64(1) == 1
+            bitmaps = np.zeros((2, len(n)), dtype=np.uint64)
+            np.bitwise_or.at(bitmaps, (upper.astype(np.int64), owner), bit)
+            often = frequency.value[(word & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)]
+            ordered = word[np.lexsort((word, often, owner))]
+            prefix = n - -(-n * percent // 100) + (n > 0)
+            starts = np.concatenate(([0], np.cumsum(prefix)))
+            index = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], prefix)
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(set_key(word, bounds)), pa.array(n, pa.int32()), pa.array(bitmaps[0].view(np.int64)),
+                 pa.array(bitmaps[1].view(np.int64)), value_lists(ordered[index], starts)], fields=list(_SETS)))
+        return pa.chunked_array(parts, type=_SETS).combine_chunks() if parts else pa.array([], _SETS)
+
+    return of(text)
+
+
+def _may_match(percent: int) -> Column:
+    """Whether lines ``q`` and ``m`` that share a prefix word can still reach the threshold."""
+    both = F.col("q.n") + F.col("m.n")
+    apart = F.bit_count(F.col("q.low").bitwiseXOR(F.col("m.low"))) + F.bit_count(F.col("q.high").bitwiseXOR(F.col("m.high")))
+    # the first shared word and all that may follow it on both sides
+    rest = F.least(F.col("q.n") - F.col("q.at"), F.col("m.n") - F.col("m.at"))
+    return ((100 * F.least("q.n", "m.n") >= percent * F.greatest("q.n", "m.n"))
+            & ((100 + percent) * rest >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both))
+
+
+def _matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The ``key`` of each pair ``(key, other)`` whose sets reach the threshold."""
+    pairs = stored(pairs.distinct())
+    keys = pairs.select("key").union(pairs.select("other")).distinct()
+    sets = stored(whole_sets(lines, keys, 1).groupBy("key").agg(F.first("grams").alias("grams")))
+    both = F.size(F.array_intersect("grams", "_grams"))
+    return (pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("grams").alias("_grams")), "other")
+            .where((100 + percent) * both >= percent * (F.size("grams") + F.size("_grams"))).select("key").distinct())
+
+
+def _shared_words(sets: DataFrame) -> DataFrame:
+    """A row for each set and prefix word, without most of the words that only one set has there."""
+    words = sets.select(F.explode("prefix").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    seen = sets.sparkSession.sparkContext.broadcast(hash_filter(words.select("word")))
+
+    @arrow_function("boolean")
+    def shared(word: pa.Array) -> pa.Array:
+        return pa.array(may_contain(seen.value, word.to_numpy(zero_copy_only=False)))
+
+    return sets.select("key", "place", "n", "low", "high", F.posexplode("prefix").alias("at", "word")).where(shared("word"))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``(row, line)`` of each line that an earlier one matches; ``row`` is a hash of the document's columns.
 
-    Earlier means a smaller ``doc_id`` (null last), then a smaller line number.
-    Lines of fewer than five words are too short to judge and never listed.
+    Lines match if their sets of words have a Jaccard similarity of ``percent`` / 100
+    or more; case does not count. Earlier means a smaller ``doc_id`` (null last), then
+    a smaller line number. Lines without words are never listed.
     """
     # the hash comes first, so that no line carries its document's whole text along
     lines = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text").select(
         "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.where(word_count("text") >= WORDS)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row", "line")
-    sketched = stored(lines.select(place.alias("place"), ngram_sketch("text", WORDS, percent).alias("s")).select("place", "s.*"))
-    first = stored(sketched.groupBy("key").agg(F.min("place").alias("place")))
-    members = family_sets(lines, candidate_families(sketched, percent), WORDS).join(first, "key")
-    tried = compared_with_first(members, "place", percent)
-    later = tried.where("settled and key <> first_key").select("key").union(
-        search_families(tried, lambda table: _earlier_matches(table, percent), "key long")).distinct()
-    repeats = sketched.select("key", "place").join(first.withColumnRenamed("place", "_first"), "key").join(
+    sketched = stored(lines.select(place.alias("place"), _line_sets("text", documents, percent).alias("s"))
+                      .select("place", "s.*").where("n > 0"))
+    first = stored(sketched.groupBy("key").agg(F.min("place").alias("place"), *[F.first(c).alias(c) for c in ("n", "low", "high", "prefix")]))
+    members = stored(_shared_words(first))
+    heads = members.groupBy("word", "n").agg(F.min(F.struct("place", "key", "at", "low", "high")).alias("h")).select("word", "n", "h.*")
+    pairs = members.alias("q").join(heads.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("q.n") == F.col("m.n")))
+    pairs = pairs.where((F.col("q.key") != F.col("m.key")) & _may_match(percent))
+    settled = stored(_matched(pairs.select("q.key", F.col("m.key").alias("other")), lines, percent))
+    pairs = members.join(settled, "key", "left_anti").alias("q").join(
+        members.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("m.place") < F.col("q.place")) & _may_match(percent))
+    later = settled.union(_matched(pairs.select("q.key", F.col("m.key").alias("other")), lines, percent))
+    repeats = sketched.select("key", "place").join(first.select("key", F.col("place").alias("_first")), "key").join(
         later.withColumn("later", F.lit(True)), "key", "left")
     return repeats.where("later or place > _first").select("place.row", "place.line")
 

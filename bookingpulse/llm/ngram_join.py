@@ -41,7 +41,7 @@ def counted_below(percent: int) -> int:
     return min(2 ** 64 - 1, int(1.4 * (100 - percent) / 100 * 2 ** 64))
 
 
-def _sets(texts: pa.Array, size: int):
+def word_sets(texts: pa.Array, size: int):
     """For each block of texts: the sorted distinct n-grams, and the bounds of each text's own."""
     for block in text_blocks(texts, lower=True):
         gram, at = ngrams(block, size)
@@ -54,13 +54,13 @@ def _sets(texts: pa.Array, size: int):
         yield gram, np.searchsorted(text, np.arange(len(block.first)))
 
 
-def _set_key(gram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def set_key(gram: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 64-bit key for each set; two of ten billion different sets may meet by chance."""
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(gram), dtype=np.uint64)))
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def value_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
@@ -75,7 +75,7 @@ def ngram_sketch(text: str, size: int, percent: int) -> Column:
     @arrow_function("struct<n_grams:long,key:long,prefix:int,counted:array<long>>")
     def of(texts: pa.Array) -> pa.Array:
         parts = []
-        for gram, bounds in _sets(texts, size):
+        for gram, bounds in word_sets(texts, size):
             n = np.diff(bounds)
             prefix = n - -(-n * percent // 100) + (n > 0)
             low = np.add.reduceat(np.append(gram < limit, False).astype(np.int64), bounds[:-1]) * (n > 0) if len(n) else n
@@ -83,8 +83,8 @@ def ngram_sketch(text: str, size: int, percent: int) -> Column:
             starts = np.concatenate(([0], np.cumsum(take)))
             index = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], take)
             parts.append(pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(_set_key(gram, bounds)), pa.array(prefix, pa.int32()),
-                 _lists(gram[index], starts)], names=["n_grams", "key", "prefix", "counted"]))
+                [pa.array(n, pa.int64()), pa.array(set_key(gram, bounds)), pa.array(prefix, pa.int32()),
+                 value_lists(gram[index], starts)], names=["n_grams", "key", "prefix", "counted"]))
         return pa.chunked_array(parts, type=_SKETCH).combine_chunks() if parts else pa.array([], _SKETCH)
 
     return of(text)
@@ -101,7 +101,7 @@ def _occurring(lists: str, keys: DataFrame) -> Column:
     def of(values: pa.Array) -> pa.Array:
         flat, ends = values.flatten().to_numpy(), np.cumsum(pc.list_value_length(values).to_numpy())
         keep = may_contain(seen.value, flat)
-        return _lists(flat[keep], np.append(0, np.append(0, np.cumsum(keep))[ends]))
+        return value_lists(flat[keep], np.append(0, np.append(0, np.cumsum(keep))[ends]))
 
     return of(lists)
 
@@ -221,24 +221,29 @@ def _family_links(members: DataFrame, percent: int) -> DataFrame:
     return tried.where("settled").select(F.col("key").alias("a"), F.col("first_key").alias("b")).unionByName(found)
 
 
-def family_sets(documents: DataFrame, families: DataFrame, size: int) -> DataFrame:
-    """``(root, key, grams)``: the whole set of each text in a family, one row for equal sets."""
-    families = stored(families.select(F.col("node").alias("key"), "root").union(families.select("root", "root").distinct()))
-    seen = documents.sparkSession.sparkContext.broadcast(hash_filter(families.select("key")))
+def whole_sets(documents: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """``(key, grams)``: the whole sets of the texts whose key is among ``keys``, and of a few others; a set may come more than once."""
+    seen = documents.sparkSession.sparkContext.broadcast(hash_filter(keys))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # a task hands on each set once, however many copies it reads
         for batch in batches:
-            for gram, bounds in _sets(batch.column(0), size):
-                keys, n = _set_key(gram, bounds), np.diff(bounds)
+            for gram, bounds in word_sets(batch.column(0), size):
+                keys, n = set_key(gram, bounds), np.diff(bounds)
                 new = may_contain(seen.value, keys.view(np.uint64)) & (n > 0)
                 for i in np.flatnonzero(new):
                     new[i] = keys[i] not in sent
                     sent.add(keys[i])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[new]), _lists(gram[np.repeat(new, n)], np.append(0, np.cumsum(n[new])))], names=["key", "grams"])
+                    [pa.array(keys[new]), value_lists(gram[np.repeat(new, n)], np.append(0, np.cumsum(n[new])))], names=["key", "grams"])
+
+    return documents.select("text").mapInArrow(likely, "key long, grams array<long>")
 
-    sets = documents.select("text").mapInArrow(likely, "key long, grams array<long>")
+
+def family_sets(documents: DataFrame, families: DataFrame, size: int) -> DataFrame:
+    """``(root, key, grams)``: the whole set of each text in a family, one row for equal sets."""
+    families = stored(families.select(F.col("node").alias("key"), "root").union(families.select("root", "root").distinct()))
+    sets = whole_sets(documents, families.select("key"), size)
     return sets.join(families, "key").groupBy("root", "key").agg(F.first("grams").alias("grams"))
 
 

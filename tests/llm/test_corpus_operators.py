@@ -87,11 +87,29 @@ def test_lines_that_repeat_an_earlier_one_go(spark):
         (1, f"{line}\nshort line\n{line}"), (2, f"short line\n{line} more"), (3, " ".join(WORDS[20:60])), (4, None), (5, ""),
         (6, line.replace("w20", "other"))], "doc_id long, text string")
     found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert found == {1: (f"{line}\nshort line", 1), 2: ("short line", 1), 3: (" ".join(WORDS[20:60]), 0), 4: (None, 0), 5: ("", 0),
-                     6: (line.replace("w20", "other"), 0)}
+    assert found == {1: (f"{line}\nshort line", 1), 2: ("", 2), 3: (" ".join(WORDS[20:60]), 0), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
     assert line_dedup.without_repeated_lines(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("percent", [50, 80])
+def test_repeated_lines_equal_all_pairs(spark, percent):
+    import random
+
+    # invented lines over few words, so that many are alike
+    rng = random.Random(2)
+    lines = [" ".join(rng.choices(WORDS[:12], k=rng.randint(0, 9))) for _ in range(250)]
+    lines += [" ".join(rng.choice(WORDS) if rng.random() < 0.1 else w for w in WORDS[:30]) for _ in range(50)]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i * 3: i * 3 + 3])) for i in range(100)], "doc_id long, text string")
+    expected = []
+    for i in range(0, 300, 3):
+        own = [set(line.split()) for line in lines[: i + 3]]
+        stay = [lines[j] for j in range(i, i + 3) if not own[j] or all(
+            100 * len(own[j] & o) < percent * len(own[j] | o) for o in own[:j] if o)]
+        expected.append((i // 3, "\n".join(stay)))
+    found = line_dedup.without_repeated_lines(docs, percent).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"]) for r in found] == expected
+
+
 def test_benchmark_passages(spark, docs):
     items = [(1, " ".join(LONG.split()[30:45])), (2, "one two"), (3, None), (3, "!!"), (None, "here"), (4, "b a b a b a b a b a b a")]
     bench = spark.createDataFrame(items, "item_id long, text string")
