@@ -1,14 +1,14 @@
 """Quality rules whose cut-offs carry a guarantee on falsely rejected documents.
 
 Every rule rejects documents whose measure lies above a cut-off. Documents that
-people labelled good show how often a cut-off would be wrong. For each stratum
-(a language) and each rule, the strictest cut-off is taken for which an exact
-binomial test shows that less than the permitted share of good documents lies
-above it. A rule's cut-offs are tested from the mildest on until one fails, which
-costs no more than one test; the error rate is divided by the number of strata
-and rules (Bonferroni) and the permitted share by the number of rules. So with
+people labelled good show how often a cut-off would be wrong. In each stratum (a
+language) all rules move together: they share one sequence of cut-offs, and the
+strictest is taken for which an exact binomial test shows that less than the
+permitted share of good documents lies above it on any rule's measure. The sequence
+is tested from the mildest cut-off on until one fails, which costs no more than one
+test; the error rate is divided by the number of strata (Bonferroni). So with
 probability ``1 - error`` no stratum loses more than ``max_rejected`` of its good
-documents to the rules.
+documents to the rules, and about 220 labels without a bad case prove it.
 A stratum with too few labels to prove anything gets no cut-offs and keeps
 whatever passes the fixed limits.
 """
@@ -118,27 +118,24 @@ def base_failed() -> Column:
 
 
 def certified_cuts(good: DataFrame, stratum: str, max_rejected: float = 0.02, error: float = 0.05) -> dict[str, dict]:
-    """The strictest proven cut-off of each rule in each stratum.
+    """The strictest proven cut-off of the rules in each stratum.
 
     ``good`` holds the counts of the documents labelled good. Spark counts them
-    by stratum, rule and step; the driver sees that table only, whose size is
-    the number of strata times rules times steps. Returns stratum -> rule -> cut-off.
+    by stratum and the step of their highest measure; the driver sees that table
+    only, whose size is the number of strata times steps. Returns stratum -> rule -> cut-off.
     """
-    step = F.explode(F.create_map(*[
-        x for r in RULES for x in (F.lit(r), F.least(F.lit(STEPS), F.ceil(share(r) * STEPS)))])).alias("rule", "step")
-    rows = good.select(F.col(stratum).alias("stratum"), step).groupBy("stratum", "rule", "step").count().collect()
-    strata = {r["stratum"] for r in rows}
-    level = error / max(1, len(strata) * len(RULES))
-    cuts: dict[str, dict] = {s: {} for s in strata}
-    for s in strata:
-        for rule in RULES:
-            found = {r["step"]: r["count"] for r in rows if r["stratum"] == s and r["rule"] == rule}
-            n, above = sum(found.values()), 0
-            for step in range(STEPS - 1, -1, -1):
-                above += found.get(step + 1, 0)
-                if binomial_tail(above, n, max_rejected / len(RULES)) > level:
-                    break
-                cuts[s][rule] = step / STEPS
+    step = F.least(F.lit(STEPS), F.ceil(F.greatest(*[share(r) for r in RULES]) * STEPS)).alias("step")
+    found: dict[str, dict[int, int]] = {}
+    for row in good.select(F.col(stratum).alias("stratum"), step).groupBy("stratum", "step").count().collect():
+        found.setdefault(row["stratum"], {})[row["step"]] = row["count"]
+    cuts: dict[str, dict] = {s: {} for s in found}
+    for s, steps in found.items():
+        n, above = sum(steps.values()), 0
+        for step in range(STEPS - 1, -1, -1):
+            above += steps.get(step + 1, 0)
+            if binomial_tail(above, n, max_rejected) > error / len(found):
+                break
+            cuts[s] = dict.fromkeys(RULES, step / STEPS)
     return cuts
 
 

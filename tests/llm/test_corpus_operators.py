@@ -159,6 +159,16 @@ def test_certified_cuts_keep_good_documents(spark):
     assert judged.where("not kept").count() == 1
 
 
+def test_a_few_hundred_labels_prove_a_cut(spark):
+    # made-up counts: 250 good documents in each of four languages, and one full of symbols
+    columns = {c: F.lit(0) for c in quality_rules.COUNTS} | {"n_words": F.lit(100), "word_chars": F.lit(1000)}
+    good = spark.range(1000).withColumns(columns).withColumn("lang", F.concat(F.lit("l"), F.col("id") % 4))
+    cuts = quality_rules.certified_cuts(good, "lang")
+    bad = good.limit(1).withColumn("n_symbols", F.lit(300))
+    assert quality_rules.judge(good, "lang", cuts).where("kept").count() == 1000
+    assert [r["failed_rules"] for r in quality_rules.judge(bad, "lang", cuts).collect()] == [["symbols"]]
+
+
 def test_binomial_tail():
     from math import comb
 
