@@ -176,6 +176,8 @@ def _connecting_links(table: pa.Table, percent: int) -> pa.Table:
     keys, is_query = table["key"].to_numpy(), table["is_query"].to_numpy()
     sets = [s.values.to_numpy() for s in table["grams"].combine_chunks()]
     member = np.flatnonzero(~is_query)
+    if not len(member):  # few long texts can leave a block empty
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     lists, position = InvertedLists([sets[i] for i in member]), {k: i for i, k in enumerate(keys[member].tolist())}
     different, node = np.unique(keys, return_inverse=True)
     group, links = np.arange(len(different)), []

@@ -62,6 +62,17 @@ def test_one_document_of_each_group_stays(docs):
     assert ngram_join.without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_families_in_more_blocks_than_texts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 20)
+    # invented chains of three texts, of which only neighbours are alike
+    rows = [(3 * i + j, " ".join(f"f{i}w{k}" for k in range(10 * j, 10 * j + 100))) for i in range(8) for j in range(3)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[r["component"]].add(r["doc_id"])
+    assert sorted(map(sorted, groups.values())) == [[3 * i, 3 * i + 1, 3 * i + 2] for i in range(8)]
+
+
 def test_search_by_overlap_equals_scan():
     import numpy as np
 
