@@ -40,6 +40,22 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns that also tells which of them are null."""
+    return F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+
+
+def rows_once(df: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``row_hash`` is among ``chosen``, with its columns; rows equal in all columns come once.
+
+    ``chosen`` is a stored table with ``_row``, the hash, and ``_rows``, how many rows
+    of ``df`` have it. Only rows that come more than once are grouped.
+    """
+    hashed = df.withColumn("_row", row_hash(df))
+    single = hashed.join(chosen.where("_rows = 1"), "_row")
+    return single.unionByName(hashed.join(chosen.where("_rows > 1"), "_row").dropDuplicates(["_row"])).drop("_row", "_rows")
+
+
 def lookup(values: Sequence[float], kind: str, index: Column) -> Column:
     """``values[index]`` for a short driver-side list; it enters the plan as one constant."""
     constant = F.from_json(F.lit(json.dumps(list(values))), F.lit(f"array<{kind}>"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingpulse.llm.components import connected_components
-from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
+from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, row_hash, rows_once, stored
 from bookingpulse.llm.words import mix, ngrams, text_blocks
 
 #: About so many n-grams (8 bytes each) make a block of a family's search.
@@ -277,11 +277,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each component, and every document without words; columns unchanged.
 
-    The smallest id stays, and of several rows with it the first by a hash of all columns.
+    The smallest id stays, and of several rows with it the first by a hash of all
+    columns. Rows equal in all columns are one document and come once.
     """
-    row = F.xxhash64(*documents.columns)
-    found = stored(near_duplicates(documents.select("doc_id", "text", row.alias("row")), size, percent))
-    best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
-    kept = found.where("component is not null").groupBy("component").agg(F.min(best).alias("best")).select("best.row")
-    kept = kept.union(found.where("component is null").select("row")).distinct().withColumnRenamed("row", "_row")
-    return documents.join(kept, row == F.col("_row"), "left_semi")
+    found = stored(near_duplicates(documents.select("doc_id", "text", row_hash(documents).alias("_row")), size, percent))
+    best = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    kept = found.where("component is not null").groupBy("component").agg(F.min(best).alias("best")).select("best._row")
+    kept = kept.union(found.where("component is null").select("_row")).distinct()
+    rows = found.groupBy("_row").agg(F.count("*").alias("_rows"))
+    return rows_once(documents, stored(kept.join(rows, "_row"))).select(*documents.columns)

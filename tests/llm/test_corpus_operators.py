@@ -62,6 +62,11 @@ def test_one_document_of_each_group_stays(docs):
     assert ngram_join.without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_delivered_again_stay_once(docs):
+    kept = ngram_join.without_near_duplicates(docs.union(docs).union(docs.where("doc_id = 1")))
+    assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [1, 5, 6, 8, 9, 10, None, 11, 11, 12, 13]))
+
+
 def test_families_in_more_blocks_than_texts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 20)
     # invented chains of three texts, of which only neighbours are alike
