@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bookingpulse.llm.frames import WORD_PATTERN, lookup, numbered, read_table, stored
+from bookingpulse.llm.frames import WORD_PATTERN, lookup, numbered, read_table, row_hash, rows_once, stored
 
 #: A tilt beyond any document's reach: every document takes the cap.
 ALL = 1e12
@@ -140,12 +140,14 @@ def weights_in_turn(index: int) -> float:
 
 
 def mixed(documents: DataFrame, weights: Callable[[int], float] = weights_in_turn, total: float = 1.5, cap: int = 2) -> DataFrame:
-    """The mix itself: documents repeated as often as it takes them, those it leaves out gone."""
-    key = F.xxhash64(*documents.columns)
-    sized = stored(documents.select("source", word_count("text").alias("size"), key.alias("key")))
-    copies = balanced_copies(sized, weights, total, cap).groupBy("key").agg(F.min("copies").cast("int").alias("_copies"))
-    return (documents.withColumn("_key", key).join(copies.withColumnRenamed("key", "_key"), "_key")
-            .where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """The mix itself: documents repeated as often as it takes them, those it leaves out gone.
+
+    Rows equal in all columns come as often as the mix takes all of them together.
+    """
+    sized = stored(documents.select("source", word_count("text").alias("size"), row_hash(documents).alias("_row")))
+    copies = stored(balanced_copies(sized, weights, total, cap).groupBy("_row").agg(
+        F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0"))
+    return (rows_once(documents, copies).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*documents.columns))
 
 

@@ -234,6 +234,16 @@ def test_mixed_handles_odd_rows(docs):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_mixed_by_their_sum(spark):
+    # invented sources: "a" has 300 equal rows, "b" many different ones
+    rows = [(1, "a", "one two three")] * 300 + [(i, "b", f"word{i} and more") for i in range(2, 602)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    for weights in ((1.0, 5.0), (3.0, 3.0)):
+        found = Counter(r["source"] for r in mixing.mixed(docs, lambda i: weights[i], total=1.0).collect())
+        assert found["a"] == pytest.approx(900 * weights[0] / sum(weights), abs=2)
+        assert found["b"] == pytest.approx(900 * weights[1] / sum(weights), abs=2)
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     # a third of the rows are copies of one text
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "same text").otherwise(
