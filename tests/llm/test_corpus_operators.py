@@ -297,3 +297,15 @@ def test_main_text(spark):
         (10 + i, f"http://b.example:80/{i}", plain.format(i)) for i in range(8)]
     found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {0: "Title & more\nFirst part bold\nSecond é", 1: "", 2: ""} | {10 + i: f"story {i} told" for i in range(8)}
+
+
+def test_main_text_of_copies_wrappers_and_teasers(spark):
+    # invented sites: one article under many addresses, wrappers with telling class names, teaser cards beside the main text
+    copied = "<body><div class=top>Menu</div><p>{}</p></body>"
+    wrapped = ("<div class='content has-sidebar'><article><header class='entry-header'><h1>Head</h1></header><p>Body</p></article></div>")
+    teasers = "<body><div class=top>Menu</div><div class=story>a long story {0} told at length</div><article>see {0}</article></body>"
+    rows = [(i, f"http://copies.example/{i}", copied.format("same" if i < 90 else f"own {i}")) for i in range(100)]
+    rows += [(100, "http://wrapped.example/", wrapped)] + [(200 + i, f"http://teasers.example/{i}", teasers.format(i)) for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[0], found[95], found[100]] == ["same", "own 95", "Head\nBody"]
+    assert all("a long story" in found[200 + i] and "Menu" not in found[200 + i] for i in range(8))
