@@ -42,6 +42,12 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_week(ts) -> Column:
+    """Monday of a timestamp's week in UTC, whatever the session time zone."""
+    day = utc_date(ts)
+    return F.date_sub(day, F.weekday(day))
+
+
 def hours_between(later, earlier) -> Column:
     """Elapsed hours from ``earlier`` to ``later`` as a double."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(3_600_000_000.0)

@@ -16,10 +16,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingpulse.ml import classifier, encoding, split
+from bookingpulse.ml import backtest, classifier, encoding, split
 from bookingpulse.ml import isolation_forest as iforest
 from bookingpulse.ml import metrics as ml_metrics
-from bookingpulse.operators import conversion, feed, features, health, incidents, quality, routes, significance
+from bookingpulse.operators import conversion, fares, feed, features, health, incidents, quality, routes, significance, weekly
 from bookingpulse.operators.dedupe import deduplication_counts, distinct_bookings
 from bookingpulse.plans import monitoring, report
 from bookingpulse.schema import BUSINESS_COLUMNS, MIN_BOOKINGS
@@ -29,6 +29,7 @@ from bookingpulse.sources.tables import (
     read_attempts,
     read_business_rows,
     read_extract_lines,
+    read_fare_quotes,
     read_incident_log,
     read_watchlist,
     table_path,
@@ -198,6 +199,25 @@ def channel_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return significance.channel_gap(conversion.conversion_cells(bookings(spark, data_dir, warehouse_dir)))
 
 
+# Capture weeks and fares ------------------------------------------------------------------
+
+def route_health_trend(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    return weekly.health_trend(read_attempts(spark, data_dir), min_bookings)
+
+
+def conversion_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly.change_drivers(read_attempts(spark, data_dir))
+
+
+def route_lost_revenue(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    return fares.lost_revenue(route_impact(spark, data_dir, min_bookings), read_attempts(spark, data_dir),
+                              read_fare_quotes(spark, data_dir))
+
+
+def price_conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fares.price_curve(read_attempts(spark, data_dir), read_fare_quotes(spark, data_dir))
+
+
 # Raw-data quality ------------------------------------------------------------------------
 
 def profile_bookings(spark: SparkSession, data_dir: str, sample_dir: str | None = None) -> DataFrame:
@@ -259,14 +279,32 @@ def extract_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_booking_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse the extracts, write the parsed rows and the quarantine, return the parsed rows."""
-    output_dir = output_dir or new_run_folder(spark, "extracts")
-    classified = extracts.classify_lines(read_extract_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    return _parsed_extracts(spark, read_extract_lines(spark, data_dir), output_dir or new_run_folder(spark, "extracts"))
+
+
+def _parsed_extracts(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write the parsed rows and the quarantine of raw lines under ``output_dir``; return the parsed rows."""
+    classified = extracts.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     extracts.quarantine(classified).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     extracts.parsed_rows(classified).write.mode("overwrite").parquet(f"{output_dir}/raw_bookings")
     classified.unpersist()
     return spark.read.parquet(f"{output_dir}/raw_bookings")
 
 
+def monitor_extract_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """From a folder of raw CSV extract files to the monitoring summary.
+
+    The files' lines are parsed, malformed ones quarantined with file, line number and text,
+    and the rows validated, deduplicated and stored as the bookings table of ``warehouse_dir``
+    (default: a fresh folder under the checkpoint folder), which they replace in full. The
+    summary is computed from that table.
+    """
+    warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    lines = extracts.read_extract_files(spark, data_dir, f"{warehouse_dir}/landed_lines")
+    warehouse.load_bookings(spark, _parsed_extracts(spark, lines, warehouse_dir), warehouse_dir)
+    return monitoring.monitoring_summary(bookings(spark, data_dir, warehouse_dir))
+
+
 def load_bookings_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
     return warehouse.load_bookings(spark, read_attempts(spark, data_dir), warehouse_dir)
@@ -441,6 +479,12 @@ def conversion_model_report(spark: SparkSession, data_dir: str, num_trees: int =
     return classifier.evaluation_report(_test_predictions(spark, data_dir, num_trees, max_depth, seed, warehouse_dir))
 
 
+def conversion_model_backtest(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10,
+                              seed: int = 42) -> DataFrame:
+    """How well a forest trained on earlier capture weeks ranks the bookings of each later week."""
+    return backtest.weekly_backtest(read_attempts(spark, data_dir), num_trees, max_depth, seed)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 15, num_trees: int = 300,
                        max_depth: int = 10, seed: int = 42, warehouse_dir: str | None = None) -> DataFrame:
     model, spec, _ = _trained(spark, data_dir, num_trees, max_depth, seed, warehouse_dir)

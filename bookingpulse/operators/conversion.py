@@ -10,6 +10,8 @@ task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,13 @@ def _count_aggs() -> list[Column]:
     ]
 
 
-def conversion_cells(bookings: DataFrame) -> DataFrame:
+def conversion_cells(bookings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Bookings, non-null outcomes and completions per (route, origin, channel).
 
     NULL keys form their own cells. Summing any count over all cells gives the
-    whole-table figure.
+    whole-table figure. ``by`` names columns, such as a period, to keep apart.
     """
-    return bookings.groupBy("route", "booking_origin", "sales_channel").agg(*_count_aggs())
+    return bookings.groupBy(*by, "route", "booking_origin", "sales_channel").agg(*_count_aggs())
 
 
 def roll_up(cells: DataFrame, dims: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ are one-row aggregates over the shared route impact, attached as scalar subqueri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookingpulse.functions.numeric import clamp_percent, fixed_text, tenths
@@ -25,6 +25,8 @@ WEIGHTS = {"conversion": 0.40, "anomaly": 0.25, "impact": 0.20, "channel": 0.15}
 TARGET_RATE = 0.15
 MAX_TOLERABLE_LOSS = 200.0
 MAX_TOLERABLE_GAP = 0.10
+HEALTH_COLUMNS = ["overall_rate", "conversion_score", "monitored_routes", "flagged_routes", "anomaly_score",
+                  "net_lost_bookings", "impact_score", "channel_gap", "channel_score", "health_score", "status"]
 
 
 def health_status(score) -> F.Column:
@@ -48,11 +50,25 @@ def health_score(overall: DataFrame, impact: DataFrame, gap: DataFrame,
     monitored routes; ``gap`` has ``gap`` (Internet minus Mobile).
     """
     parts = overall.select(F.col("conversion_rate").alias("overall_rate")).withColumns({
-        "monitored_routes": impact.agg(F.count(F.lit(1))).scalar(),
-        "flagged_routes": impact.agg(F.count_if(F.col("p_value") < F.lit(alpha))).scalar(),
-        "_net": impact.agg(F.sum(tenths("estimated_lost_bookings")) / F.lit(10.0)).scalar(),
+        **{name: impact.agg(figure).scalar() for name, figure in impact_figures(alpha).items()},
         "channel_gap": gap.select("gap").scalar(),
     })
+    return score_parts(parts, target_rate, max_tolerable_loss, max_tolerable_gap).select(*HEALTH_COLUMNS)
+
+
+def impact_figures(alpha: float = SIGNIFICANCE_LEVEL) -> dict[str, Column]:
+    """Aggregates over route impact that the score is made of."""
+    return {
+        "monitored_routes": F.count(F.lit(1)),
+        "flagged_routes": F.count_if(F.col("p_value") < F.lit(alpha)),
+        "_net": F.sum(tenths("estimated_lost_bookings")) / F.lit(10.0),
+    }
+
+
+def score_parts(parts: DataFrame, target_rate: float = TARGET_RATE, max_tolerable_loss: float = MAX_TOLERABLE_LOSS,
+                max_tolerable_gap: float = MAX_TOLERABLE_GAP) -> DataFrame:
+    """Add the part scores, the score and its status to rows of
+    ``overall_rate``, ``channel_gap`` and the impact figures."""
     net = F.when(F.col("monitored_routes") > 0, F.coalesce(F.col("_net"), F.lit(0.0)))
     scored = parts.withColumns({
         "conversion_score": clamp_percent(F.col("overall_rate") / F.lit(target_rate) * F.lit(100.0)),
@@ -70,11 +86,7 @@ def health_score(overall: DataFrame, impact: DataFrame, gap: DataFrame,
         + F.lit(WEIGHTS["impact"]) * F.col("impact_score")
         + F.lit(WEIGHTS["channel"]) * F.col("channel_score")
     )
-    return scored.withColumn("health_score", score).select(
-        "overall_rate", "conversion_score", "monitored_routes", "flagged_routes", "anomaly_score",
-        "net_lost_bookings", "impact_score", "channel_gap", "channel_score", "health_score",
-        health_status(F.col("health_score")).alias("status"),
-    )
+    return scored.withColumn("health_score", score).withColumn("status", health_status(F.col("health_score")))
 
 
 MOBILE_GAP_TRIGGER = 0.03

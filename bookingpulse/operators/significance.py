@@ -18,10 +18,15 @@ aggregate all of these figures roll up from. Compute it once per job and share
 it (for example with an eager ``checkpoint``): Catalyst pushes each branch's
 filters below the aggregates, so branches that each start from the raw rows
 would deduplicate the rows once per branch.
+
+``by`` names further key columns of the cells, such as a capture week: each of
+their values is then judged on its own cells alone, all of them in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,18 +70,18 @@ def impact_severity(lost: Column, n: Column) -> Column:
     )
 
 
-def origin_pairs(cells: DataFrame) -> DataFrame:
+def origin_pairs(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows, outcomes and completions per (route, origin), NULL keys included."""
-    return roll_up(cells, ["route", "booking_origin"])
+    return roll_up(cells, [*by, "route", "booking_origin"])
 
 
-def _baselines(pairs: DataFrame) -> DataFrame:
+def _baselines(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean non-null outcome per non-null origin over all its rows, every route included."""
-    per_origin = roll_up(pairs.filter(F.col("booking_origin").isNotNull()), ["booking_origin"])
-    return with_rate(per_origin, "baseline_rate").select("booking_origin", "baseline_rate")
+    per_origin = roll_up(pairs.filter(F.col("booking_origin").isNotNull()), [*by, "booking_origin"])
+    return with_rate(per_origin, "baseline_rate").select(*by, "booking_origin", "baseline_rate")
 
 
-def route_summary(pairs: DataFrame) -> DataFrame:
+def route_summary(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per non-null route, in one grouped aggregate: its totals and its dominant-origin cell.
 
     The dominant origin is the non-null origin with most rows, ties to the
@@ -88,12 +93,12 @@ def route_summary(pairs: DataFrame) -> DataFrame:
         F.struct((-F.col("bookings")).alias("neg"), F.col("booking_origin").alias("origin"),
                  F.col("bookings").alias("n"), F.col("completions").alias("k")),
     )
-    return pairs.filter(F.col("route").isNotNull()).groupBy("route").agg(
+    return pairs.filter(F.col("route").isNotNull()).groupBy(*by, "route").agg(
         F.sum("bookings").cast("bigint").alias("route_bookings"),
         F.sum("outcomes").cast("bigint").alias("route_outcomes"),
         F.sum("completions").cast("bigint").alias("route_completions"),
         F.min(candidate).alias("_dominant"),
-    ).select("route", "route_bookings", "route_outcomes", "route_completions",
+    ).select(*by, "route", "route_bookings", "route_outcomes", "route_completions",
              F.col("_dominant.origin").alias("origin"), F.col("_dominant.n").alias("n"),
              F.col("_dominant.k").alias("k"))
 
@@ -140,12 +145,13 @@ def route_significance(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
     ).orderBy(F.col("p_value").asc_nulls_last(), F.col("route").asc())
 
 
-def impact_of_cells(dominant_cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+def impact_of_cells(dominant_cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL, by: Sequence[str] = ()) -> DataFrame:
     """Impact columns for rows of (route, origin, n, k, baseline_rate)."""
     expected = F.col("n").cast("double") * F.col("baseline_rate")
     lost = expected - F.col("k").cast("double")
     tested = dominant_cells.withColumn("_p", binomial_two_sided_p("k", "n", "baseline_rate"))
     return tested.select(
+        *by,
         "route",
         "origin",
         F.col("n").alias("total_bookings"),
@@ -161,29 +167,29 @@ def impact_of_cells(dominant_cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL
 
 
 def dominant_cells(cells: DataFrame, routes: DataFrame | None = None,
-                   min_bookings: int | None = MIN_BOOKINGS) -> DataFrame:
+                   min_bookings: int | None = MIN_BOOKINGS, by: Sequence[str] = ()) -> DataFrame:
     """(route, origin, n, k, baseline_rate) of each route's dominant-origin cell.
 
     Routes are those with at least ``min_bookings`` rows, or exactly the
     ``routes`` given (a one-column DataFrame) when ``min_bookings`` is None.
     A route whose origins are all NULL has a NULL origin and baseline and no rows in its cell.
     """
-    pairs = origin_pairs(cells)
-    summary = route_summary(pairs)
+    pairs = origin_pairs(cells, by)
+    summary = route_summary(pairs, by)
     if routes is not None:
         summary = summary.join(routes.select("route").distinct(), "route", "left_semi")
     if min_bookings is not None:
         summary = summary.filter(F.col("route_bookings") >= F.lit(min_bookings))
-    return summary.join(_baselines(pairs), summary["origin"] == F.col("booking_origin"), "left").select(
-        "route", "origin", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    return summary.join(_baselines(pairs, by).withColumnRenamed("booking_origin", "origin"), [*by, "origin"], "left").select(
+        *by, "route", "origin", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
         F.coalesce("k", F.lit(0)).cast("bigint").alias("k"), "baseline_rate")
 
 
-def route_impact(cells: DataFrame, min_bookings: int = MIN_BOOKINGS,
-                 alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
+def route_impact(cells: DataFrame, min_bookings: int = MIN_BOOKINGS, alpha: float = SIGNIFICANCE_LEVEL,
+                 by: Sequence[str] = ()) -> DataFrame:
     """Per monitored route: expected and actual completions of the dominant-origin cell,
     the lost bookings, the exact p-value and a severity."""
-    return impact_of_cells(dominant_cells(cells, min_bookings=min_bookings), alpha)
+    return impact_of_cells(dominant_cells(cells, min_bookings=min_bookings, by=by), alpha, by)
 
 
 def significant_drops(impact: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
@@ -259,16 +265,19 @@ def root_cause_from_impact(impact: DataFrame, overall: DataFrame, alpha: float =
     )
 
 
+def channel_rate(channel: str) -> Column:
+    """Aggregate over conversion cells: mean non-null outcome of one sales channel."""
+    here = F.col("sales_channel") == F.lit(channel)
+    return F.try_divide(F.sum(F.when(here, F.col("completions"))).cast("double"), F.sum(F.when(here, F.col("outcomes"))))
+
+
 def channel_gap(cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL) -> DataFrame:
     """Internet rate minus Mobile rate, and an exact test of Mobile's completions
     against the Internet rate. Channels match exactly; other spellings are neither."""
-    internet = F.col("sales_channel") == F.lit("Internet")
     mobile = F.col("sales_channel") == F.lit("Mobile")
     one = cells.agg(
-        F.try_divide(F.sum(F.when(internet, F.col("completions"))).cast("double"),
-                     F.sum(F.when(internet, F.col("outcomes")))).alias("internet_rate"),
-        F.try_divide(F.sum(F.when(mobile, F.col("completions"))).cast("double"),
-                     F.sum(F.when(mobile, F.col("outcomes")))).alias("mobile_rate"),
+        channel_rate("Internet").alias("internet_rate"),
+        channel_rate("Mobile").alias("mobile_rate"),
         F.coalesce(F.sum(F.when(mobile, F.col("bookings"))), F.lit(0)).cast("bigint").alias("mobile_bookings"),
         F.coalesce(F.sum(F.when(mobile, F.col("completions"))), F.lit(0)).cast("bigint").alias("mobile_completions"),
     )

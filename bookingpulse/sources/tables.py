@@ -32,6 +32,11 @@ def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "booking_extract_lines"))
 
 
+def read_fare_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """fare_quotes: the prices shown in booking attempts, in cents."""
+    return spark.read.parquet(table_path(data_dir, "fare_quotes"))
+
+
 def read_incident_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """incident_log: the 12-column incident log."""
     return spark.read.parquet(table_path(data_dir, "incident_log")).select(*INCIDENT_COLUMNS)

@@ -10,7 +10,7 @@ import pytest
 from bookingpulse import jobs
 from bookingpulse.expected_sql import expected_sql
 
-TABLES = ["booking_attempts", "booking_extract_lines", "incident_log", "route_watchlist"]
+TABLES = ["booking_attempts", "fare_quotes", "booking_extract_lines", "incident_log", "route_watchlist"]
 SQL = expected_sql()
 
 

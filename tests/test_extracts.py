@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from bookingpulse.sources.extracts import classify_lines, parse_errors_by_file, parsed_rows, quarantine
+from bookingpulse import jobs
+from bookingpulse.sources.extracts import classify_lines, parse_errors_by_file, parsed_rows, quarantine, read_extract_files
 
 HEADER = ("num_passengers,sales_channel,trip_type,purchase_lead,length_of_stay,flight_hour,flight_day,route,"
           "booking_origin,wants_extra_baggage,wants_preferred_seat,wants_in_flight_meals,flight_duration,"
@@ -61,20 +62,42 @@ def test_real_extracts_add_up(spark, small_dir):
         assert f.header_lines + f.empty_lines + f.parsed_lines + f.malformed_lines == f.lines
 
 
-def test_csv_files(spark, tmp_path):
-    from bookingpulse.sources.extracts import read_csv_files
-
-    # Made-up extract file in Latin-1 with quoting, null tokens and two bad lines.
-    content = "\n".join([
-        HEADER,
-        "1,Internet,RoundTrip,10,5,12,Mon,ABCDEF,Séravie,0,1,0,5.5,1",
-        '2,Mobile,OneWay,3,0,7,Sat,ABCDEF,"Port d\'Arvel, The",1,1,1,NaN,NA',
-        "1,Internet,RoundTrip,1e3,5,12,Mon,ABCDEF,X,0,1,0,5.5,1",
-        "1,Internet,RoundTrip,10,5,12,Mon,ABCDEF,X,0,1,0,5.5",
-    ]) + "\n"
-    (tmp_path / "extract.csv").write_bytes(content.encode("latin-1"))
-    rows, bad = read_csv_files(spark, str(tmp_path / "extract.csv"))
-    got = sorted(rows.collect(), key=lambda r: r.num_passengers)
-    assert [r.booking_origin for r in got] == ["Séravie", "Port d'Arvel, The"]
-    assert math.isnan(got[1].flight_duration) and got[1].booking_complete is None
-    assert bad.count() == 2
+def _write_files(folder):
+    """Made-up Latin-1 extract files: the lines above with a repeated booking, and a file delivered again under another name."""
+    folder.mkdir()
+    content = b"".join(line.encode("latin-1") + b"\n" for line in [*LINES, LINES[1]])
+    (folder / "a.csv").write_bytes(content)
+    (folder / "b.csv").write_bytes(content)
+    long = [HEADER, *[f"{i % 9 + 1},Mobile,OneWay,{i},0,7,Sat,ABCDEF,Grünmark,1,1,1,NaN,{i % 2}" for i in range(3000)], "too,short"]
+    (folder / "long.csv").write_bytes("\n".join(long).encode("latin-1"))  # its last line has no line feed
+    return long
+
+
+def test_files_read_in_parts_keep_their_line_numbers(spark, tmp_path):
+    long = _write_files(tmp_path / "files")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_extract_files(spark, str(tmp_path / "files"), str(tmp_path / "landed")).collect()
+        assert spark.read.parquet(str(tmp_path / "landed")).select("part").distinct().count() > 10
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = {(r.file_name, r.line_no): bytes(r.line).decode("latin-1") for r in rows}
+    expected = {(name, i + 1): line for name, lines in (("a.csv", [*LINES, LINES[1]]), ("b.csv", [*LINES, LINES[1]]), ("long.csv", long))
+                for i, line in enumerate(lines)}
+    assert found == expected and len(rows) == len(expected)
+
+
+def test_monitoring_from_files(spark, tmp_path):
+    _write_files(tmp_path / "files")
+    warehouse = str(tmp_path / "warehouse")
+    for _ in range(2):  # a rerun replaces the table
+        rows = {(r.section, r.segment): (r.total_bookings, r.conversion_rate)
+                for r in jobs.monitor_extract_files(spark, str(tmp_path / "files"), warehouse).collect()}
+        assert rows["overall", None] == (3003, 1501 / 3002)
+        assert rows["channel", "Mobile"] == (3001, 1500 / 3001) and rows["channel", 'say "hi"'] == (1, None)
+        assert rows["top_routes", "ABCDEF"] == rows["bottom_routes", "ABCDEF"] == rows["overall", None]
+        assert rows["last_minute", "1"] == (8 + 1 + 1, 4 / 9)  # leads 0 to 7, a lead of 3 and one of -4 without an outcome
+    bad = spark.read.parquet(f"{warehouse}/quarantine")
+    assert sorted((r.file_name, r.line_no) for r in bad.collect()) == sorted(
+        [(f, n) for f in ("a.csv", "b.csv") for n in (7, 8, 9, 10, 11)] + [("long.csv", 3002)])
+    assert bad.where("file_name = 'long.csv'").first().text == "too,short"
