@@ -38,7 +38,7 @@ def _lines(section: str, df: DataFrame, text: Column, order: list[Column] | None
 
 
 def _route_line(rank_col: str = "conversion_rate") -> Column:
-    return F.concat(F.col("route"), F.lit(": "), percent_text(F.col(rank_col)),
+    return F.concat(F.col("route"), F.lit(": "), F.coalesce(percent_text(F.col(rank_col)), F.lit("n/a")),
                     F.lit(" ("), F.col("total_bookings").cast("string"), F.lit(" bookings)"))
 
 

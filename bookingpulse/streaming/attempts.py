@@ -60,13 +60,16 @@ def ingest_attempts(spark: SparkSession, source: str, table_path: str, checkpoin
 
     def write(batch: DataFrame, number: int) -> None:
         fresh = batch.dropDuplicates(["attempt_id", "received_at"]).withColumn("arrived", arrived)
+        days = [r["arrived"] for r in batch.select(arrived.alias("arrived")).distinct().collect()]
         if number:
-            days = [r["arrived"] for r in batch.select(arrived.alias("arrived")).distinct().collect()]
             known = _stored_attempts(spark, table_path).where(
                 (F.col("batch") < number) & F.col("arrived").isin(days)).select("attempt_id", "received_at").alias("known")
             same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("attempt_id", "received_at")]
             fresh = fresh.alias("fresh").join(known, same, "left_anti")
-        fresh.write.mode("overwrite").partitionBy("arrived").parquet(f"{table_path}/batch={number}")
+        # a date's rows go to as many tasks, and so files, as it has input partitions on average
+        files = -(-batch.rdd.getNumPartitions() // max(1, len(days)))
+        dealt = fresh.repartition("arrived", F.pmod(F.xxhash64("attempt_id"), F.lit(files)))
+        dealt.write.mode("overwrite").partitionBy("arrived").parquet(f"{table_path}/batch={number}")
         if after_batch:
             after_batch(_stored_attempts(spark, table_path).where(F.col("batch") == number), number)
 
@@ -125,7 +128,7 @@ def run_daily_conversion(spark: SparkSession, source: str, table_path: str, chec
     counts = f"{checkpoint}-counts"
 
     def count(added: DataFrame, number: int) -> None:
-        daily_conversion(added).write.mode("overwrite").parquet(f"{counts}/batch={number}")
+        daily_conversion(added).coalesce(1).write.mode("overwrite").parquet(f"{counts}/batch={number}")
 
     query = ingest_attempts(spark, source, f"{checkpoint}-attempts", checkpoint, max_files_per_trigger, count)
     finish_daily(spark.read.parquet(counts)).write.mode("overwrite").parquet(table_path)

@@ -6,9 +6,10 @@ equal to themselves), stored as the batch's own partition; a marker file then
 records the batch as committed, and readers only see committed partitions. The
 last committed date may still have been arriving, so each run reads it again and
 adds what is new as a further batch of that date. Older dates are not read
-again: the work grows with the new data, not with the history. A restart
-recomputes and overwrites uncommitted batches, so none is applied twice or
-skipped. A batch is named by its date and a number, ``2024-05-01.0``.
+again: the work grows with the new data, not with the history. A batch is named by
+its date and the run that wrote it, ``2024-05-01.3f9c2a71``. So what a stopped run wrote
+and did not commit stays invisible for good, and a restart computes it anew: none is
+applied twice or skipped.
 
 Route popularity depends on all rows of a route, so it is not frozen into the
 stored rows: the table is read as the stored rows joined with a grouped count
@@ -17,6 +18,8 @@ per route, which is current for every route after every batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,12 +92,12 @@ def refresh_bookings(spark: SparkSession, attempts: DataFrame, state_dir: str,
     The new rows of all pending dates are computed in one pass and written as
     one partition per date; each date is then committed in order by its marker.
     A stop before a date's marker leaves that date (and later ones) invisible,
-    and the next run recomputes and overwrites their partitions.
+    and the next run computes them anew under names of its own.
     ``stop_after`` commits at most that many dates in this run.
     """
     done = committed_batches(spark, state_dir)
     last = max(done)[:10] if done else None
-    again = sum(batch.startswith(last) for batch in done) if last else 0
+    run = uuid.uuid4().hex[:8]
     received = utc_date("received_at")
     pending_filter = attempts if last is None else attempts.filter(received >= F.lit(last).cast("date"))
     pending = sorted(str(r.d) for r in pending_filter.select(received.alias("d")).distinct().collect()
@@ -104,11 +107,8 @@ def refresh_bookings(spark: SparkSession, attempts: DataFrame, state_dir: str,
     if pending:
         fresh = new_rows_by_batch(attempts, stored_rows(spark, state_dir), last).filter(
             F.col("batch_date") <= F.lit(pending[-1]).cast("date"))
-        number = F.when(F.col("batch_date") == F.lit(last).cast("date"), again).otherwise(0)
-        fresh = fresh.withColumn("batch", F.concat_ws(".", "batch_date", number)).drop("batch_date")
-        (fresh.hint("rebalance", "batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{state_dir}/rows"))
+        fresh = fresh.withColumn("batch", F.concat_ws(".", "batch_date", F.lit(run))).drop("batch_date")
+        fresh.hint("rebalance", "batch").write.mode("append").partitionBy("batch").parquet(f"{state_dir}/rows")
         for day in pending:
-            _mark_committed(spark, state_dir, f"{day}.{again if day == last else 0}")
+            _mark_committed(spark, state_dir, f"{day}.{run}")
     return bookings_view(spark, state_dir)

@@ -147,3 +147,14 @@ def test_executive_report_sections(hand_cells):
     assert sections == SECTIONS
     text = report_text(lines)
     assert "67.4 (WARNING)" in text and "AAABBB" in text
+
+
+def test_report_shows_a_route_without_outcomes(spark):
+    """A monitored route none of whose 60 made-up bookings has an outcome is listed without a rate."""
+    from bookingpulse.plans.report import executive_report, report_text
+
+    cells = spark.createDataFrame(
+        [("AAABBB", "Here", "Internet", 100, 100, 20), ("NONEEE", "Here", "Mobile", 60, 0, 0)],
+        "route string, booking_origin string, sales_channel string, bookings long, outcomes long, completions long")
+    text = report_text(executive_report(cells))
+    assert "NONEEE: n/a (60 bookings)" in text and "AAABBB: 20.00% (100 bookings)" in text

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from bookingpulse import jobs
 from bookingpulse.functions.numeric import utc_date
 from bookingpulse.sources.tables import read_attempts
+from bookingpulse.streaming import refresh
 from bookingpulse.streaming.attempts import (
     daily_conversion, finish_daily, ingest_attempts, read_ingested, run_daily_conversion)
 from bookingpulse.streaming.refresh import refresh_bookings
@@ -104,3 +106,36 @@ def test_refresh_adds_rows_of_a_date_that_was_still_arriving(spark, small_dir, t
     final = refresh_bookings(spark, attempts, str(tmp_path / "state"))
     full = jobs.featurize_bookings(spark, small_dir)
     assert final.count() == full.count() and final.exceptAll(full).count() == 0
+
+
+def test_refresh_after_a_stop_between_two_markers(spark, small_dir, tmp_path, monkeypatch):
+    """The stopped run wrote a row for the third date; by the restart it has also arrived for the second."""
+    attempts = read_attempts(spark, small_dir)
+    days = sorted(str(r.d) for r in attempts.select(utc_date("received_at").alias("d")).distinct().collect())[:3]
+    first = attempts.where(utc_date("received_at").isin([F.lit(d).cast("date") for d in days])).where("purchase_lead is not null")
+    row = first.where(utc_date("received_at") == F.lit(days[2]).cast("date")).limit(1)
+    earlier = first.where(utc_date("received_at") < F.lit(days[2]).cast("date")).unionByName(row)
+    marked = []
+
+    def stop_at_the_third(spark, state, batch, mark=refresh._mark_committed):
+        if len(marked) == 2:
+            raise InterruptedError
+        marked.append(batch)
+        mark(spark, state, batch)
+
+    monkeypatch.setattr(refresh, "_mark_committed", stop_at_the_third)
+    with pytest.raises(InterruptedError):
+        refresh_bookings(spark, earlier, str(tmp_path / "state"))
+    monkeypatch.undo()
+    late = row.withColumn("received_at", F.lit(f"{days[1]} 12:00:00+00:00").cast("timestamp"))
+    final = refresh_bookings(spark, earlier.unionByName(late), str(tmp_path / "state"))
+    full = jobs.features.engineer_features(jobs.distinct_bookings(earlier))
+    assert final.count() == full.count() and final.exceptAll(full).count() == 0
+
+
+def test_stream_writes_few_files_a_date(spark, small_dir, tmp_path):
+    source = tmp_path / "feed"
+    read_attempts(spark, small_dir).repartition(16).write.parquet(str(source))
+    ingest_attempts(spark, str(source), str(tmp_path / "table"), str(tmp_path / "cp"))
+    dates = list((tmp_path / "table" / "batch=0").glob("arrived=*"))
+    assert len(dates) > 100 and all(len(list(d.glob("*.parquet"))) == 1 for d in dates)
