@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
 from bookingpulse.llm.ngram_join import set_key, value_lists, whole_sets, word_sets
-from bookingpulse.llm.words import text_blocks
+from bookingpulse.llm.words import ngrams, text_blocks
 
 #: Words are counted by so many bits of their hash, which bounds the table of counts.
 COUNT_BITS = 20
@@ -36,7 +36,8 @@ def _word_frequencies(documents: DataFrame) -> np.ndarray:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0), lower=True):
-                np.add.at(total, (block.word & np.uint64(len(total) - 1)).astype(np.int64), 1)
+                # the hash that the words have in the sets
+                total += np.bincount((ngrams(block, 1)[0] & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
         slot = np.flatnonzero(total > 2)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
 
