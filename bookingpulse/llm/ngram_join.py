@@ -208,12 +208,17 @@ def search_families(tried: DataFrame, search: Callable[[pa.Table], pa.Table], sc
         "root", F.ceil(F.col("all") / BLOCK_GRAMS).cast("int").alias("blocks"),
         F.ceil(F.col("open") / BLOCK_GRAMS).cast("int").alias("query_blocks"))
     searched = tried.join(sizes, "root")
-    columns = [c for c in tried.columns if c != "settled"]
+    columns = [c for c in tried.columns if c != "settled"] + ["blocks", "query_blocks"]
     own, every = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1))
     indexed = searched.select(*columns, F.lit(False).alias("is_query"), own.alias("block"), every.alias("query_block"))
     own, every = F.pmod(F.xxhash64("key"), F.col("query_blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     queries = searched.where("not settled").select(*columns, F.lit(True).alias("is_query"), every.alias("block"), own.alias("query_block"))
-    return indexed.unionByName(queries).groupBy("root", "block", "query_block").applyInArrow(search, schema)
+    # Rows lie where their family does. One pair of blocks is searched there; a large family's pairs are dealt out anew,
+    # by a key of their own, since grouping by the family and more would leave them all in its task.
+    both = indexed.unionByName(queries)
+    several = (F.col("blocks") > 1) | (F.col("query_blocks") > 1)
+    spread = both.where(several).groupBy(F.struct("root", "block", "query_block")).applyInArrow(search, schema)
+    return both.where(~several).groupBy("root").applyInArrow(search, schema).unionByName(spread)
 
 
 def _family_links(members: DataFrame, percent: int) -> DataFrame:

@@ -91,6 +91,8 @@ def _spans(text: Column, kind: Kind) -> Column:
         (F.lit(kind.score) + (F.when(F.right(before, F.lit(CONTEXT_CHARACTERS)).rlike(kind.context), CONTEXT_BONUS)
                               .otherwise(0.0) if kind.context else F.lit(0.0))).alias("score")))
     start = F.expr("cast(struct(0, array()) as struct<at:int,spans:array<struct<start:int,end:int,score:double>>>)")
+    # each span copies the list it is added to, so a text with many matches is worked through in stretches
+    length = F.ceil(F.sqrt(F.size(matches))).cast("int")
 
     def place(done: Column, m: Column) -> Column:
         begin = done["at"] + m["gap"]
@@ -99,7 +101,16 @@ def _spans(text: Column, kind: Kind) -> Column:
         kept = F.when(m["real"] & (m["score"] >= THRESHOLD), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
-    found = F.aggregate(proposed, start, place, lambda done: done["spans"])
+    def stretches(matched: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(matched), length), lambda i: F.aggregate(F.slice(matched, i, length), start, place))
+
+    def joined(parts: Column) -> Column:
+        ends = F.aggregate(parts, F.array(F.lit(0)), lambda done, part: F.concat(done, F.array(F.element_at(done, -1) + part["at"])))
+        return F.flatten(F.zip_with(parts, F.slice(ends, 1, F.size(parts)), lambda part, at: F.transform(part["spans"], lambda s: F.struct(
+            (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["score"].alias("score")))))
+
+    # one-element arrays name what is used more than once, so that it is worked out once
+    found = F.transform(F.transform(F.array(proposed), stretches), joined)[0]
     return F.when(F.contains(text, F.lit(kind.needs)) & text.rlike(kind.pattern), found)
 
 

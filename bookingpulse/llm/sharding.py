@@ -8,8 +8,8 @@ changes, only texts near the changed places move.
 
 The ring is cut into a fixed number of cells. Spark sums the bytes of each cell;
 a cell that holds more than its share, because one text has many copies, is cut
-further by document id. The driver places the cells, whose number depends on the
-number of shards alone, and Spark looks every document's cell up.
+further by document id. The driver places the cells, whose number is the
+same for any number of shards, and Spark looks every document's cell up.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from bookingpulse.llm.frames import lookup, numbered, read_table, stored
 
 PLACES_A_SHARD = 64
+#: Cells of the ring; with hundreds for each shard, shards fill evenly.
+CELLS = 16_384
 
 
 def ring(shards: int, places: int = PLACES_A_SHARD) -> list[tuple[float, int]]:
@@ -61,14 +63,14 @@ def place_cells(cells: list[tuple[float, int]], shards: int, slack: float) -> li
     return chosen
 
 
-def sharded(sized: DataFrame, shards: int, slack: float = 0.0005, cells_a_shard: int = 1024) -> DataFrame:
+def sharded(sized: DataFrame, shards: int, slack: float = 0.0005, cells: int = CELLS) -> DataFrame:
     """Add ``shard`` and ``slot`` (its place in the shard, from 0 without gaps).
 
     ``sized`` is a stored table with ``size`` (bytes), ``key`` (a hash of the text)
     and ``tie`` (a hash that tells copies of a text apart). Rows that agree in
-    both stay together.
+    both stay together. Keep ``cells`` when shards are added: another number of cells
+    gives every key another place on the ring.
     """
-    cells = max(1, shards * cells_a_shard)
     cell = F.pmod("key", F.lit(cells)).cast("int")
     weight = {r["cell"]: r["bytes"] for r in sized.groupBy(cell.alias("cell")).agg(F.sum("size").alias("bytes")).collect()}
     share = max(1.0, sum(weight.values()) / cells)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,40 @@ from pyspark.sql import functions as F
 
 from bookingpulse.llm.frames import arrow_function, read_table
 
+if TYPE_CHECKING:
+    import tiktoken
+
 #: How the vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of white space of this length skip the pattern, whose search would outgrow its stack on very long ones.
+LONG_SPACE = 10_000
+
+
+def token_ids(text: str, encoding: tiktoken.Encoding, piece: tiktoken.Encoding, long_space: int = LONG_SPACE) -> list[int]:
+    """The tokens of a text that may hold very long runs of white space.
+
+    The pattern takes such a run as one piece, less its last character if text follows,
+    which goes with that text. So the text is cut there, and ``piece``, which splits
+    nothing, encodes the run: the tokens are those of the whole text.
+    """
+    found, at = [], 0
+    for run in re.finditer(r"[^\S\x1c-\x1f]{%d,}" % long_space, text):
+        end = run.end() - (run.end() < len(text))
+        found += encoding.encode_ordinary(text[at: run.start()]) + piece.encode_ordinary(text[run.start(): end])
+        at = end
+    return found + encoding.encode_ordinary(text[at:])
+
+
+def encodings(ranks: dict[bytes, int]) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """The vocabulary with its pattern, and for one piece at a time."""
+    import tiktoken
+
+    return (tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}),
+            tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A byte-level vocabulary: one base64 token and its rank a line."""
     with open(path, "rb") as file:
@@ -39,15 +71,13 @@ def section_tokens(text: str, sections: str, ranks: dict[bytes, int], spark: Spa
 
     @arrow_function("array<long>")
     def of(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        import tiktoken
-
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=sent.value, special_tokens={})
+        encoding, piece = encodings(sent.value)
         length = np.zeros(max(sent.value.values(), default=0) + 1, dtype=np.int64)
         for token, rank in sent.value.items():
             length[rank] = len(token)
         out = []
         for value, begin in zip(texts, starts):
-            size = length[np.asarray(encoding.encode_ordinary(value.as_py() or ""), dtype=np.int64)]
+            size = length[np.asarray(token_ids(value.as_py() or "", encoding, piece), dtype=np.int64)]
             at = np.cumsum(size) - size
             begin = begin.values.to_numpy() if begin.is_valid else np.zeros(1, dtype=np.int64)
             out.append(np.bincount(np.searchsorted(begin, at, "right") - 1, minlength=len(begin)))

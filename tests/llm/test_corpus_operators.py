@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -67,6 +68,26 @@ def test_rows_delivered_again_stay_once(docs):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [1, 5, 6, 8, 9, 10, None, 11, 11, 12, 13]))
 
 
+def test_a_large_family_is_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 100)
+    # invented sets of one family
+    tried = frames.stored(spark.range(40).select(F.lit(1).cast("long").alias("root"), F.xxhash64("id").alias("key"), (F.col("id") == 0).alias("settled"),
+                                                 F.transform(F.sequence(F.lit(0), F.lit(24)), lambda i: F.xxhash64(i)).alias("grams")))
+
+    def seen(table):
+        from pyspark import TaskContext
+
+        return ngram_join.pa.table({"rows": [table.num_rows], "task": [TaskContext.get().partitionId()]})
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a few rows would share a task
+    try:
+        rows = ngram_join.search_families(tried, seen, "rows long, task long").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(rows) > 50 and len({r["task"] for r in rows}) > 4
+    assert max(r["rows"] for r in rows) <= 20
+
+
 def test_families_in_more_blocks_than_texts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 20)
     # invented chains of three texts, of which only neighbours are alike
@@ -194,6 +215,16 @@ def test_binomial_tail():
             assert quality_rules.binomial_tail(k, n, p) == pytest.approx(exact, rel=1e-9)
 
 
+def test_long_white_space_keeps_its_tokens():
+    ranks = {bytes([i]): i for i in range(256)} | {t: 256 + i for i, t in enumerate([b"  ", b"    ", b" a", b"\n\n", b" \n", b"ab", b"  a"])}
+    encoding, piece = token_counts.encodings(ranks)
+    rng = random.Random(3)
+    for _ in range(2000):  # invented texts, mostly white space, some of it not plain
+        text = "".join(rng.choices(["a", "ab", "1", "!", "'s", " ", "  ", "\n", "\t", "\x1c", "\u00a0", "\u3000"], k=12))
+        assert token_counts.token_ids(text, encoding, piece, 2) == encoding.encode_ordinary(text), repr(text)
+    assert len(token_counts.token_ids("a" + " " * 2_000_001 + "a", encoding, piece)) == 500_002
+
+
 def test_section_tokens_add_up(spark, docs, tmp_path):
     import base64
 
@@ -257,10 +288,23 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
-def test_a_new_shard_moves_few_cells():
-    cells = [(i / 4000, 1) for i in range(4000)]
-    before, after = sharding.place_cells(cells, 10, 0.1), sharding.place_cells(cells, 11, 0.1)
-    assert sum(a != b for a, b in zip(before, after)) < 0.35 * len(cells)
+def test_a_new_shard_moves_few_documents(spark):
+    # invented sizes; equal texts stay together
+    sized = frames.stored(spark.range(60_000).select(
+        "id", (F.pmod(F.xxhash64("id"), F.lit(3000)) + 1).alias("size"), F.xxhash64(F.col("id") % 50_000).alias("key"), F.xxhash64("id", F.lit(1)).alias("tie")))
+    before, after = sharding.sharded(sized, 16), sharding.sharded(sized, 17)
+    moved = before.select("id", "shard").join(after.select("id", F.col("shard").alias("now")), "id").where("shard <> now").count()
+    assert moved < 0.15 * 60_000
+    loads = [r["bytes"] for r in after.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(loads) == 17 and max(loads) < 1.03 * min(loads)
+
+
+def test_many_addresses_in_one_text(spark):
+    # invented addresses; a list that grows by copying would take minutes
+    text = " ".join(f"a{i}@b.cd" for i in range(100_000))
+    row = personal_data.personal_data(spark.createDataFrame([(text,)], "text string")).select("email").first()
+    assert len(row["email"]) == 100_000
+    assert [text[s["start"]: s["end"]] for s in (row["email"][0], row["email"][50_000], row["email"][-1])] == ["a0@b.cd", "a50000@b.cd", "a99999@b.cd"]
 
 
 def test_personal_data(spark):
