@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from bookingpulse.functions.binomial import binomial_two_sided_p
+from bookingpulse.functions.binomial import binomial_two_sided_p, summed_p, tails_p
 
 # (k, n, baseline, expected p), computed from the definition in 60-digit arithmetic.
 KNOWN = [
@@ -71,3 +73,21 @@ def test_laws_against_brute_force(spark, n, data):
     assert 0.0 <= p <= 1.0
     assert p == pytest.approx(mirrored, rel=1e-9, abs=1e-300)
     assert p == pytest.approx(_brute_force(k, n, q), rel=1e-8, abs=1e-300)
+
+
+def test_tails_equal_the_sum(spark):
+    """Both ways of adding up agree on segments either could take, however far out or near the mode the count is."""
+    cases = [(int(n * q + d * math.sqrt(n * q * (1 - q))), n, q) for n, q in ((70_000, 0.2), (300_000, 0.5), (2_000_000, 0.99), (900_000, 0.0137))
+             for d in (-30, -8, -2.5, -0.7, -0.01, 0, 0.02, 1.1, 3, 12, 36)] + [(0, 70_000, 0.2), (70_000, 70_000, 0.2)]
+    columns = [F.col(c).cast("double") for c in ("k", "n", "q")]
+    for r in spark.createDataFrame(cases, "k long, n long, q double").select(
+            "k", "n", "q", summed_p(*columns).alias("summed"), tails_p(*columns).alias("tails")).collect():
+        assert r.tails == pytest.approx(r.summed, rel=1e-8, abs=1e-290), r
+
+
+def test_ten_billion_bookings_take_no_longer(spark):
+    n, sd = 10 ** 10, 50_000
+    started = time.perf_counter()
+    found = _p_values(spark, [(n // 2 - 3 * sd, n, 0.5)] * 500)
+    assert time.perf_counter() - started < 20  # adding up four million terms for each would take an hour
+    assert found == [pytest.approx(math.erfc((3 * sd - 0.5) / sd / math.sqrt(2)), rel=1e-6)] * 500
