@@ -27,7 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m bookingpulse", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("data_dir", help="folder holding booking_attempts.parquet and the other tables")
-    parser.add_argument("--warehouse", help="folder of a loaded warehouse, whose bookings are read instead of raw attempts")
+    parser.add_argument("--warehouse", help="folder of a loaded warehouse, whose bookings are read instead of raw attempts; jobs that load one fill it")
     parser.add_argument("--output", help="write the rows as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no output is given")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the environment's")
