@@ -11,11 +11,13 @@ most frequent words and n-grams, so its size is a parameter; the others back off
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,13 +216,14 @@ def language(text: str, model: LanguageModel, spark: SparkSession) -> Column:
     A null text, one without a letter, and every text when nothing was learned, get
     ``und`` and 0. Equally likely languages go to the one with more labelled texts.
     """
-    sent = spark.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))  # with its classes, which executors need not have
 
     @arrow_function("struct<lang:string,score:double>")
     def of(texts: pa.Array) -> pa.Array:
-        names, best, score = np.array(sent.value.languages, dtype=object), [], []
+        model = pickle.loads(sent.value)
+        names, best, score = np.array(model.languages, dtype=object), [], []
         for block in text_blocks(texts, LETTERS):
-            scores = sent.value.scores(block)
+            scores = model.scores(block)
             best.append(scores.argmax(1))
             score.append(1 / np.exp(scores - scores.max(1)[:, None]).sum(1))
         best, score = (np.concatenate(v) if v else np.zeros(0, dtype=int) for v in (best, score))

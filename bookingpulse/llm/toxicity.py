@@ -11,10 +11,12 @@ votes learns those probabilities and scores the whole corpus.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -217,14 +219,14 @@ def _different(votes: np.ndarray, most: int) -> np.ndarray:
 
 def toxicity_score(text: str, model: ToxicityModel, spark: SparkSession) -> Column:
     """The model's score of each whole text, from 0 to 1; a null text counts as empty."""
-    sent = spark.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))  # with its classes, which executors need not have
 
     @arrow_function("double")
     def of(texts: pa.Array) -> pa.Array:
-        scores = [np.zeros(0)]
+        model, scores = pickle.loads(sent.value), [np.zeros(0)]
         for block in text_blocks(texts, ALPHANUMERIC):
-            x = sent.value.features(len(block.first) - 1, *_fired(block, sent.value.voters))
-            scores.append(sent.value.score(x))
+            x = model.features(len(block.first) - 1, *_fired(block, model.voters))
+            scores.append(model.score(x))
         return pa.array(np.concatenate(scores))
 
     return of(F.lower(text))
