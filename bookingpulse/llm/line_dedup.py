@@ -2,11 +2,15 @@
 
 An exact set-similarity join on the lines' own words: each line is the set of its
 words, ordered from rare to frequent, and only a prefix of the rarest is matched, so
-lines that share none of them never meet. Each line is first compared with the earliest
-line of its size that shares a word of the prefix, which settles repeated boilerplate in
-a few comparisons a line. The rest meet every earlier line with such a word. Length,
-position and a bitmap of the words discard pairs before their sets are compared; none
-of the three discards a pair that reaches the threshold.
+lines that share none of them never meet. Equal sets are one row from the start. Where
+many lines of a size share a word of the prefix, each is first compared with one of
+them, which settles repeated boilerplate in a comparison or two a line. What is left
+meets every line with a common prefix word. Length, position and a bitmap of the words
+discard pairs before their sets are compared; none of the three discards a pair that
+reaches the threshold.
+
+Sets are told apart by a 64-bit key; the words of two lines are compared by 32 bits of
+their hashes.
 """
 
 from __future__ import annotations
@@ -15,94 +19,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingpulse.llm.frames import arrow_function, hash_filter, may_contain, read_table, stored
-from bookingpulse.llm.ngram_join import set_key, value_lists, whole_sets, word_sets
-from bookingpulse.llm.words import ngrams, text_blocks
+from bookingpulse.llm.frames import hash_filter, may_contain, read_table, written
+from bookingpulse.llm.ngram_join import set_key
+from bookingpulse.llm.words import TextBlock, text_blocks
 
 #: Words are counted by so many bits of their hash, which bounds the table of counts.
 COUNT_BITS = 20
-_SETS = pa.struct([("key", pa.int64()), ("n", pa.int32()), ("low", pa.int64()), ("high", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+#: Lines of one size that share a prefix word are first compared with one of them if there are more than so many.
+CROWD = 16
 
 
-def _word_frequencies(documents: DataFrame) -> np.ndarray:
-    """About how often the words of each hash slot occur; words that a task meets once or twice count as absent.
+def _frequency_classes(documents: DataFrame) -> np.ndarray:
+    """How often the words of each hash slot occur, in 256 classes; words that a task meets once or twice count as absent.
 
-    The counts only order the words, so any error costs time and never a match.
+    The classes only order the words, so any error costs time and never a match.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
             for block in text_blocks(batch.column(0), lower=True):
-                # the hash that the words have in the sets
-                total += np.bincount((ngrams(block, 1)[0] & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
+                total += np.bincount((block.word & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
         slot = np.flatnonzero(total > 2)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
 
     rows = documents.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    found = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-    found[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    found = np.zeros(1 << COUNT_BITS, dtype=np.uint64)
+    found[rows["slot"].to_numpy()] = np.minimum(255, 6 * np.log2(rows["n"].to_numpy()))
     return found
 
 
-def _line_sets(text: str, documents: DataFrame, percent: int) -> Column:
-    """``struct<key, n, low, high, prefix>`` of each line: its set's key, size, 128-bit bitmap and rarest words."""
-    frequency = documents.sparkSession.sparkContext.broadcast(_word_frequencies(documents))
-
-    @arrow_function("struct<key:long,n:int,low:long,high:long,prefix:array<long>>")
-    def of(texts: pa.Array) -> pa.Array:
-        parts = []
-        for word, bounds in word_sets(texts, 1):
-            n = np.diff(bounds)
-            owner = np.repeat(np.arange(len(n)), n)
-            bit, upper = np.uint64(1) << (word >> np.uint64(58)), (word >> np.uint64(57)) & np.uint64(1) == 1
-            bitmaps = np.zeros((2, len(n)), dtype=np.uint64)
-            np.bitwise_or.at(bitmaps, (upper.astype(np.int64), owner), bit)
-            often = frequency.value[(word & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)]
-            ordered = word[np.lexsort((word, often, owner))]
-            prefix = n - -(-n * percent // 100) + (n > 0)
-            starts = np.concatenate(([0], np.cumsum(prefix)))
-            index = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], prefix)
-            parts.append(pa.StructArray.from_arrays(
-                [pa.array(set_key(word, bounds)), pa.array(n, pa.int32()), pa.array(bitmaps[0].view(np.int64)),
-                 pa.array(bitmaps[1].view(np.int64)), value_lists(ordered[index], starts)], fields=list(_SETS)))
-        return pa.chunked_array(parts, type=_SETS).combine_chunks() if parts else pa.array([], _SETS)
-
-    return of(text)
+def _line_sets(block: TextBlock, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of each line with a word: its text, its number there and the bounds of its distinct words, rarest first; and those words."""
+    text, breaks = block.text_of_word, np.append(0, np.cumsum(block.data == 10))
+    line = breaks[block.start] - breaks[block.offsets[text]]
+    new = np.ones(len(text), dtype=bool)
+    new[1:] = (text[1:] != text[:-1]) | (line[1:] != line[:-1])
+    owner = np.cumsum(new) - 1
+    # one number to sort by: the line, then the class of the word, then its hash
+    often = classes[(block.word & np.uint64(len(classes) - 1)).astype(np.int64)]
+    order = np.argsort((owner.astype(np.uint64) << np.uint64(44)) | (often << np.uint64(36)) | (block.word >> np.uint64(28)))
+    word, owner = block.word[order], owner[order]
+    once = np.ones(len(word), dtype=bool)
+    once[1:] = (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
+    return text[new], line[new], np.searchsorted(owner[once], np.arange(new.sum() + 1)), word[once]
+
+
+def _short_lists(word: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array((word >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+
+
+def _sketched(documents: DataFrame, classes: Broadcast, percent: int) -> DataFrame:
+    """``(doc_id, row, line, key, n, bits, prefix)`` of each line with a word: its set's key, size, bitmap and rarest words."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text"), lower=True):
+                text, line, bounds, word = _line_sets(block, classes.value)
+                if not len(text):
+                    continue
+                n, text = np.diff(bounds), pa.array(text + block.rows.start)
+                bits = np.bitwise_or.reduceat(np.uint64(1) << (word & np.uint64(63)), bounds[:-1])
+                prefix = n - -(-n * percent // 100) + 1
+                starts = np.append(0, np.cumsum(prefix))
+                index = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], prefix)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(text), batch.column("row").take(text), pa.array(line, pa.int32()), pa.array(set_key(word, bounds)),
+                     pa.array(n, pa.int32()), pa.array(bits.view(np.int64)), _short_lists(word[index], starts)],
+                    names=["doc_id", "row", "line", "key", "n", "bits", "prefix"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.mapInArrow(sketch, f"doc_id {kind}, row long, line int, key long, n int, bits long, prefix array<int>")
 
 
 def _may_match(percent: int) -> Column:
     """Whether lines ``q`` and ``m`` that share a prefix word can still reach the threshold."""
     both = F.col("q.n") + F.col("m.n")
-    apart = F.bit_count(F.col("q.low").bitwiseXOR(F.col("m.low"))) + F.bit_count(F.col("q.high").bitwiseXOR(F.col("m.high")))
+    apart = F.bit_count(F.col("q.bits").bitwiseXOR(F.col("m.bits")))
     # the first shared word and all that may follow it on both sides
     rest = F.least(F.col("q.n") - F.col("q.at"), F.col("m.n") - F.col("m.at"))
     return ((100 * F.least("q.n", "m.n") >= percent * F.greatest("q.n", "m.n"))
             & ((100 + percent) * rest >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both))
 
 
-def _matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The ``key`` of each pair ``(key, other)`` whose sets reach the threshold."""
-    pairs = stored(pairs.distinct())
-    keys = pairs.select("key").union(pairs.select("other")).distinct()
-    sets = stored(whole_sets(lines, keys, 1).groupBy("key").agg(F.first("grams").alias("grams")))
-    both = F.size(F.array_intersect("grams", "_grams"))
-    return (pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("grams").alias("_grams")), "other")
-            .where((100 + percent) * both >= percent * (F.size("grams") + F.size("_grams"))).select("key").distinct())
+def _matched(pairs: DataFrame, documents: DataFrame, classes: Broadcast, percent: int) -> DataFrame:
+    """The pairs ``(key, other)`` whose sets reach the threshold, each once."""
+    pairs = written(pairs.select("q.key", F.col("m.key").alias("other")).distinct(), "line-pairs")
+    seen = documents.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("key").union(pairs.select("other"))))
 
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(0), lower=True):
+                _, _, bounds, word = _line_sets(block, classes.value)
+                key, n = set_key(word, bounds), np.diff(bounds)
+                new = np.zeros(len(key), dtype=bool)
+                new[np.unique(key, return_index=True)[1]] = True
+                new &= may_contain(seen.value, key.view(np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[new]), _short_lists(word[np.repeat(new, n)], np.append(0, np.cumsum(n[new])))], names=["key", "words"])
 
-def _shared_words(sets: DataFrame) -> DataFrame:
-    """A row for each set and prefix word, without most of the words that only one set has there."""
-    words = sets.select(F.explode("prefix").alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
-    seen = sets.sparkSession.sparkContext.broadcast(hash_filter(words.select("word")))
-
-    @arrow_function("boolean")
-    def shared(word: pa.Array) -> pa.Array:
-        return pa.array(may_contain(seen.value, word.to_numpy(zero_copy_only=False)))
-
-    return sets.select("key", "place", "n", "low", "high", F.posexplode("prefix").alias("at", "word")).where(shared("word"))
+    found = documents.select("text").mapInArrow(sets, "key long, words array<int>")
+    found = written(found.groupBy("key").agg(F.first("words").alias("words")), "line-words")
+    both = F.size(F.array_intersect("words", "_words"))
+    return (pairs.join(found, "key").join(found.select(F.col("key").alias("other"), F.col("words").alias("_words")), "other")
+            .where((100 + percent) * both >= percent * (F.size("words") + F.size("_words"))).select("key", "other"))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -112,23 +134,31 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     or more; case does not count. Earlier means a smaller ``doc_id`` (null last), then
     a smaller line number. Lines without words are never listed.
     """
-    # the hash comes first, so that no line carries its document's whole text along
-    lines = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text").select(
-        "doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "row", "line")
-    sketched = stored(lines.select(place.alias("place"), _line_sets("text", documents, percent).alias("s"))
-                      .select("place", "s.*").where("n > 0"))
-    first = stored(sketched.groupBy("key").agg(F.min("place").alias("place"), *[F.first(c).alias(c) for c in ("n", "low", "high", "prefix")]))
-    members = stored(_shared_words(first))
-    heads = members.groupBy("word", "n").agg(F.min(F.struct("place", "key", "at", "low", "high")).alias("h")).select("word", "n", "h.*")
-    pairs = members.alias("q").join(heads.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("q.n") == F.col("m.n")))
-    pairs = pairs.where((F.col("q.key") != F.col("m.key")) & _may_match(percent))
-    settled = stored(_matched(pairs.select("q.key", F.col("m.key").alias("other")), lines, percent))
-    pairs = members.join(settled, "key", "left_anti").alias("q").join(
-        members.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("m.place") < F.col("q.place")) & _may_match(percent))
-    later = settled.union(_matched(pairs.select("q.key", F.col("m.key").alias("other")), lines, percent))
-    repeats = sketched.select("key", "place").join(first.select("key", F.col("place").alias("_first")), "key").join(
-        later.withColumn("later", F.lit(True)), "key", "left")
+    documents = documents.select("doc_id", F.xxhash64(*documents.columns).alias("row"), "text")
+    classes = documents.sparkSession.sparkContext.broadcast(_frequency_classes(documents))
+    lines = written(_sketched(documents, classes, percent), "lines")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "line")
+    first = written(lines.groupBy("key").agg(F.min(place).alias("place"), *[F.first(c).alias(c) for c in ("n", "bits", "prefix")]), "line-sets")
+
+    # Near copies of a line have the last word of the prefix in common, or the one before it.
+    last = first.select("key", "n", "bits", "place", F.explode(F.slice("prefix", -F.least(F.size("prefix"), F.lit(2)), 2)).alias("word"), F.lit(0).alias("at"))
+    heads = last.groupBy("word", "n").agg(F.min(F.struct("place", "key", "bits")).alias("h"), F.count("*").alias("lines"))
+    heads = heads.where(F.col("lines") > CROWD).select("word", "n", "h.*", F.lit(0).alias("at"))
+    tried = last.alias("q").join(heads.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("q.n") == F.col("m.n")))
+    settled = written(_matched(tried.where((F.col("q.key") != F.col("m.key")) & _may_match(percent)), documents, classes, percent)
+                      .select("key").distinct(), "settled-lines")
+
+    members = first.join(settled.withColumn("settled", F.lit(True)), "key", "left").select(
+        "key", "n", "bits", F.col("settled").isNull().alias("open"), F.posexplode("prefix").alias("at", "word"))
+    # Each pair with an open line once. Both tests name both sides, so that the sides share one shuffle of all members.
+    once = (F.col("q.open") | F.col("m.open")) & (F.struct("q.open", "q.key") > F.struct("m.open", "m.key"))
+    pairs = members.alias("q").join(members.alias("m"), (F.col("q.word") == F.col("m.word")) & once & _may_match(percent))
+    places = first.select("key", "place")
+    later = (_matched(pairs, documents, classes, percent).join(places, "key")
+             .join(places.select(F.col("key").alias("other"), F.col("place").alias("_place")), "other")
+             .select(F.when(F.col("place") > F.col("_place"), F.col("key")).otherwise(F.col("other")).alias("key")))
+    later = settled.union(later).distinct().withColumn("later", F.lit(True))
+    repeats = lines.select("key", place.alias("place")).join(first.select("key", F.col("place").alias("_first")), "key").join(later, "key", "left")
     return repeats.where("later or place > _first").select("place.row", "place.line")
 
 
