@@ -16,10 +16,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingpulse.ml import backtest, classifier, encoding, split
+from bookingpulse.ml import backtest, classifier, effects, encoding, split, stored_classifier
 from bookingpulse.ml import isolation_forest as iforest
 from bookingpulse.ml import metrics as ml_metrics
-from bookingpulse.operators import conversion, fares, feed, features, health, incidents, quality, routes, significance, weekly
+from bookingpulse.operators import conversion, fares, feed, features, health, incidents, quality, routes, segments, significance, weekly
 from bookingpulse.operators.dedupe import deduplication_counts, distinct_bookings
 from bookingpulse.plans import monitoring, report
 from bookingpulse.schema import BUSINESS_COLUMNS, MIN_BOOKINGS
@@ -36,7 +36,7 @@ from bookingpulse.sources.tables import (
     watchlist_routes,
 )
 from bookingpulse.streaming import attempts as attempts_stream
-from bookingpulse.streaming import refresh
+from bookingpulse.streaming import incident_monitor, refresh
 
 
 def bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -199,6 +199,18 @@ def channel_gap(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return significance.channel_gap(conversion.conversion_cells(bookings(spark, data_dir, warehouse_dir)))
 
 
+def _with_outcome(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return bookings(spark, data_dir, warehouse_dir).where(F.col("booking_complete").isin(0, 1))
+
+
+def abandonment_hotspots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return segments.abandonment_hotspots(_with_outcome(spark, data_dir, warehouse_dir))
+
+
+def conversion_effects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    return effects.conversion_effects(_with_outcome(spark, data_dir, warehouse_dir))
+
+
 # Capture weeks and fares ------------------------------------------------------------------
 
 def route_health_trend(spark: SparkSession, data_dir: str, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
@@ -339,6 +351,11 @@ def log_incidents(spark: SparkSession, data_dir: str, log_path: str | None = Non
     return added
 
 
+def monitor_booking_feed(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each significant drop of the attempt feed, logged on the day it first shows."""
+    return incident_monitor.monitor_feed(read_attempts(spark, data_dir), state_dir or new_run_folder(spark, "feed-monitor"))
+
+
 def incident_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Logged incidents beside their routes' current impact, with closing candidates."""
     log = read_incident_log(spark, data_dir)
@@ -485,6 +502,19 @@ def conversion_model_backtest(spark: SparkSession, data_dir: str, num_trees: int
     return backtest.weekly_backtest(read_attempts(spark, data_dir), num_trees, max_depth, seed)
 
 
+def score_extract_bookings(spark: SparkSession, data_dir: str, num_trees: int = 300, max_depth: int = 10, seed: int = 42,
+                           output_dir: str | None = None) -> DataFrame:
+    """Train the classifier on the whole feed, store it, and score the bookings of the extracts with the stored model.
+
+    The model, the parsed rows and the quarantine of malformed lines stay under ``output_dir``
+    (default: a fresh folder under the checkpoint folder).
+    """
+    output_dir = output_dir or new_run_folder(spark, "extract-scores")
+    stored_classifier.train_and_store(_with_outcome(spark, data_dir), f"{output_dir}/model", num_trees, max_depth, seed)
+    extracted = ingest_booking_extracts(spark, data_dir, f"{output_dir}/extracts")
+    return stored_classifier.score_with_stored(extracted, f"{output_dir}/model", ["file_name", "line_no", "booking_complete"])
+
+
 def feature_importance(spark: SparkSession, data_dir: str, top_n: int = 15, num_trees: int = 300,
                        max_depth: int = 10, seed: int = 42, warehouse_dir: str | None = None) -> DataFrame:
     model, spec, _ = _trained(spark, data_dir, num_trees, max_depth, seed, warehouse_dir)

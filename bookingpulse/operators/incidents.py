@@ -11,6 +11,7 @@ own rows and come out empty.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ ISSUE_TYPE = "Low conversion vs origin baseline"
 
 
 def new_incidents(impact: DataFrame, existing_log: DataFrame, detected_at=None,
-                  alpha: float = SIGNIFICANCE_LEVEL, issue_type: str = ISSUE_TYPE) -> DataFrame:
+                  alpha: float = SIGNIFICANCE_LEVEL, issue_type: str = ISSUE_TYPE,
+                  order: Sequence[str] = ("route",)) -> DataFrame:
     """Incident rows for significant drops whose route is not yet logged.
 
     ``detected_at`` is a timestamp column (default: now), written as local
-    ``yyyy-MM-dd HH:mm`` text in the session time zone.
+    ``yyyy-MM-dd HH:mm`` text in the session time zone. New ids follow ``order``.
     """
     detected_at = F.current_timestamp() if detected_at is None else detected_at
     candidates = significant_drops(impact, alpha).join(
@@ -34,7 +36,7 @@ def new_incidents(impact: DataFrame, existing_log: DataFrame, detected_at=None,
     max_id = existing_log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     # The candidates are significant drops among monitored routes: at most one row
     # per route, so numbering them in one window is bounded by the route count.
-    numbered = candidates.withColumns({"_max_id": max_id, "_rank": F.row_number().over(Window.orderBy("route"))})
+    numbered = candidates.withColumns({"_max_id": max_id, "_rank": F.row_number().over(Window.orderBy(*order))})
     return numbered.select(
         (F.col("_max_id") + F.col("_rank")).cast("bigint").alias("id"),
         F.date_format(detected_at, "yyyy-MM-dd HH:mm").alias("detected_at"),
