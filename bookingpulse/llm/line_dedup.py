@@ -3,8 +3,8 @@
 An exact set-similarity join on the lines' own words: each line is the set of its
 words, ordered from rare to frequent, and only a prefix of the rarest is matched, so
 lines that share none of them never meet. Equal sets are one row from the start. Where
-many lines of a size share a word of the prefix, each is first compared with one of
-them, which settles repeated boilerplate in a comparison or two a line. What is left
+many lines of a size share a word of the prefix, each is first compared with a few of
+them, which settles repeated boilerplate in a few comparisons a line. What is left
 meets every line with a common prefix word. Length, position and a bitmap of the words
 discard pairs before their sets are compared; none of the three discards a pair that
 reaches the threshold.
@@ -29,8 +29,8 @@ from bookingpulse.llm.words import TextBlock, text_blocks
 
 #: Words are counted by so many bits of their hash, which bounds the table of counts.
 COUNT_BITS = 20
-#: Lines of one size that share a prefix word are first compared with one of them if there are more than so many.
-CROWD = 16
+#: Where many lines of one size share a prefix word, each is first compared with so many of them.
+HEADS = 8
 
 
 def _frequency_classes(documents: DataFrame) -> np.ndarray:
@@ -142,17 +142,19 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     # Near copies of a line have the last word of the prefix in common, or the one before it.
     last = first.select("key", "n", "bits", "place", F.explode(F.slice("prefix", -F.least(F.size("prefix"), F.lit(2)), 2)).alias("word"), F.lit(0).alias("at"))
-    heads = last.groupBy("word", "n").agg(F.min(F.struct("place", "key", "bits")).alias("h"), F.count("*").alias("lines"))
-    heads = heads.where(F.col("lines") > CROWD).select("word", "n", "h.*", F.lit(0).alias("at"))
+    heads = last.groupBy("word", "n", F.pmod("key", F.lit(HEADS)).alias("part")).agg(
+        F.min(F.struct("place", "key", "bits")).alias("h"), F.count("*").alias("lines"))
+    heads = heads.where(F.col("lines") > 2).select("word", "n", "h.*", F.lit(0).alias("at"))
     tried = last.alias("q").join(heads.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("q.n") == F.col("m.n")))
-    settled = written(_matched(tried.where((F.col("q.key") != F.col("m.key")) & _may_match(percent)), documents, classes, percent)
+    settled = written(_matched(tried.where(_may_match(percent) & (F.col("m.place") < F.col("q.place"))), documents, classes, percent)
                       .select("key").distinct(), "settled-lines")
 
     members = first.join(settled.withColumn("settled", F.lit(True)), "key", "left").select(
         "key", "n", "bits", F.col("settled").isNull().alias("open"), F.posexplode("prefix").alias("at", "word"))
     # Each pair with an open line once. Both tests name both sides, so that the sides share one shuffle of all members.
-    once = (F.col("q.open") | F.col("m.open")) & (F.struct("q.open", "q.key") > F.struct("m.open", "m.key"))
-    pairs = members.alias("q").join(members.alias("m"), (F.col("q.word") == F.col("m.word")) & once & _may_match(percent))
+    same = F.col("q.open") == F.col("m.open")
+    once = (F.col("q.open") | F.col("m.open")) & F.when(same, F.col("q.key") > F.col("m.key")).otherwise(F.col("q.open"))
+    pairs = members.alias("q").join(members.alias("m"), (F.col("q.word") == F.col("m.word")) & _may_match(percent) & once)
     places = first.select("key", "place")
     later = (_matched(pairs, documents, classes, percent).join(places, "key")
              .join(places.select(F.col("key").alias("other"), F.col("place").alias("_place")), "other")
