@@ -168,3 +168,22 @@ def test_feature_names_travel_with_the_vector(spark, small_dir):
     encoded, names = encoding.encode_features(featured)
     meta = encoded.schema["features"].metadata
     assert meta["feature_names"] == names
+
+
+def test_training_rows_are_not_gathered_by_class(spark):
+    rows = spark.range(4000).repartition(8).selectExpr("array(double(id), 1.0D) AS features", "int(id % 5 = 0) AS booking_complete")
+    weighted = classifier.balanced_weights(rows)
+    held = weighted.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == 8 and max(r["count"] for r in held) < 1000
+    weights = {r.booking_complete: r.weight for r in weighted.select("booking_complete", "weight").distinct().collect()}
+    assert weights == {0: pytest.approx(4000 / (2 * 3200)), 1: pytest.approx(4000 / (2 * 800))}
+
+
+def test_dummies_of_few_and_many_levels(spark):
+    many = tuple(f"origin {i:02d}" for i in range(40))
+    spec = encoding.FeatureSpec(("n",), (("day", ("Mon", "Tue")), ("origin", many), ("empty", ())))
+    rows = [(1, "Tue", many[0], "x"), (None, None, many[-1], None), (3, "Sun", None, None), (4, "Mon", "elsewhere", "y"), (5, "Mon", many[7], None)]
+    df = spark.createDataFrame(rows, "n int, day string, origin string, empty string")
+    for row in df.withColumn("features", spec.vector()).collect():
+        assert math.isnan(row.features[0]) if row.n is None else row.features[0] == row.n
+        assert row.features[1:] == [float(row.day == d) for d in ("Mon", "Tue")] + [float(row.origin == o) for o in many]
