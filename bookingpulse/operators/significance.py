@@ -34,6 +34,7 @@ from bookingpulse.functions.binomial import binomial_two_sided_p
 from bookingpulse.functions.numeric import percent_text, ratio, round_tenth, tenths
 from bookingpulse.operators.conversion import overall_from_cells, roll_up, with_rate
 from bookingpulse.schema import MIN_BOOKINGS, SIGNIFICANCE_LEVEL
+from bookingpulse.session import spread
 
 IMPACT_COLUMNS = [
     "route",
@@ -149,7 +150,7 @@ def impact_of_cells(dominant_cells: DataFrame, alpha: float = SIGNIFICANCE_LEVEL
     """Impact columns for rows of (route, origin, n, k, baseline_rate)."""
     expected = F.col("n").cast("double") * F.col("baseline_rate")
     lost = expected - F.col("k").cast("double")
-    tested = dominant_cells.withColumn("_p", binomial_two_sided_p("k", "n", "baseline_rate"))
+    tested = spread(dominant_cells).withColumn("_p", binomial_two_sided_p("k", "n", "baseline_rate"))
     return tested.select(
         *by,
         "route",

@@ -158,3 +158,10 @@ def test_report_shows_a_route_without_outcomes(spark):
         "route string, booking_origin string, sales_channel string, bookings long, outcomes long, completions long")
     text = report_text(executive_report(cells))
     assert "NONEEE: n/a (60 bookings)" in text and "AAABBB: 20.00% (100 bookings)" in text
+
+
+def test_exact_tests_run_on_all_cores(spark):
+    cells = spark.range(800).selectExpr("concat('R', id) AS route", "'A' AS origin", "100L AS n", "10L AS k", "0.2D AS baseline_rate")
+    impact = significance.impact_of_cells(cells.coalesce(1))
+    held = impact.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in held) == 800
