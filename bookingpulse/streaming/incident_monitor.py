@@ -19,7 +19,7 @@ from bookingpulse.operators.conversion import conversion_cells, roll_up
 from bookingpulse.operators.incidents import new_incidents
 from bookingpulse.operators.significance import dominant_cells, impact_of_cells, significant_drops
 from bookingpulse.schema import BUSINESS_COLUMNS, INCIDENT_COLUMNS, INCIDENT_SCHEMA, MIN_BOOKINGS, SIGNIFICANCE_LEVEL
-from bookingpulse.session import checkpointed
+from bookingpulse.session import checkpointed, spread
 
 DAY = "day"
 #: The counts of a route are repeated for each date of a batch, which this bounds.
@@ -52,12 +52,17 @@ def _may_be_significant(alpha: float = SIGNIFICANCE_LEVEL) -> Column:
     return (F.col("k") < F.col("n") * F.col("baseline_rate")) & ((F.col("baseline_rate") >= 1) | (nearest < alpha))
 
 
-def first_drops(arrivals: DataFrame, days: DataFrame, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
-    """Route impact on the first of ``days`` on which a route drops significantly, given the bookings that each day added."""
+def first_drops(arrivals: DataFrame, days: DataFrame, logged: DataFrame, min_bookings: int = MIN_BOOKINGS) -> DataFrame:
+    """Route impact on the first of ``days`` on which a route drops significantly, given the bookings that each day added.
+
+    Routes among ``logged`` are left out: most drops last, and testing them anew each day would change nothing.
+    """
     # a booking counts on the day it arrived and on all later ones
     so_far = roll_up(arrivals.join(F.broadcast(days), F.col("arrived") <= F.col(DAY)), [DAY, "route", "booking_origin"])
-    cells = dominant_cells(checkpointed(so_far), min_bookings=min_bookings, by=[DAY])
-    drops = significant_drops(impact_of_cells(cells.where(_may_be_significant()), by=[DAY]))
+    # stored between the steps, or each filter would run the tests once more, before the rows are dealt to all cores
+    cells = checkpointed(spread(dominant_cells(checkpointed(so_far), min_bookings=min_bookings, by=[DAY])))
+    likely = checkpointed(cells.join(logged.select("route"), "route", "left_anti").where(_may_be_significant()))
+    drops = significant_drops(checkpointed(impact_of_cells(likely, by=[DAY])))
     first = drops.groupBy("route").agg(F.min(DAY).alias(DAY))
     return drops.join(first, ["route", DAY])
 
@@ -80,7 +85,7 @@ def monitor_feed(attempts: DataFrame, state_dir: str, min_bookings: int = MIN_BO
     for batch in batches[:stop_after]:
         log = stored_log(attempts, state_dir)
         days = attempts.sparkSession.createDataFrame([(day,) for day in batch], f"{DAY} date")
-        drops = checkpointed(first_drops(arrivals, days, min_bookings))
+        drops = checkpointed(first_drops(arrivals, days, log, min_bookings))
         evening = F.to_timestamp(F.concat(F.col(DAY).cast("string"), F.lit(" 23:59")))
         new_incidents(drops, log, evening, order=(DAY, "route")).select(*INCIDENT_COLUMNS).write.parquet(
             f"{state_dir}/through-{batch[-1]}.{uuid.uuid4().hex[:8]}")
