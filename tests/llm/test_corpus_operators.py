@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -353,3 +354,23 @@ def test_main_text_of_copies_wrappers_and_teasers(spark):
     found = {r["page_id"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [found[0], found[95], found[100]] == ["same", "own 95", "Head\nBody"]
     assert all("a long story" in found[200 + i] and "Menu" not in found[200 + i] for i in range(8))
+
+
+def shuffle_files(spark):
+    """Names of the shuffle files that the session holds on its disks."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+
+@pytest.mark.parametrize("keep", [frames.stored, lambda rows: frames.written(rows, "rows")])
+def test_stored_rows_leave_no_shuffle_files(spark, keep):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    rows, before, set_before = spark.range(1000).repartition(3, "id"), shuffle_files(spark), spark.conf.get(setting)
+    kept = keep(rows)
+    for _ in range(100):  # files are deleted in the background
+        if shuffle_files(spark) <= before:
+            break
+        time.sleep(0.1)
+    assert shuffle_files(spark) <= before
+    assert spark.conf.get(setting) == set_before
+    assert sorted(r.id for r in kept.collect()) == sorted(r.id for r in rows.collect()) == list(range(1000))
