@@ -171,6 +171,7 @@ def without_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame
     columns the lines count as one document's, so equal rows stay equal.
     """
     removed = repeated_lines(documents, percent).distinct().groupBy("row").agg(F.collect_list("line").alias("_lines"))
+    removed = written(removed, "removed-lines")  # frees the shuffles of all lines before the texts are shuffled
     text = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i)), "\n")
     return (documents.withColumn("row", F.xxhash64(*documents.columns)).join(removed, "row", "left")
             .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(text))
