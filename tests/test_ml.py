@@ -187,3 +187,27 @@ def test_dummies_of_few_and_many_levels(spark):
     for row in df.withColumn("features", spec.vector()).collect():
         assert math.isnan(row.features[0]) if row.n is None else row.features[0] == row.n
         assert row.features[1:] == [float(row.day == d) for d in ("Mon", "Tue")] + [float(row.origin == o) for o in many]
+
+
+def test_training_rows_are_computed_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        read.add(1)
+        return [float(i), float(i % 7)]
+
+    rows = spark.range(600).select(features("id").alias("features"), F.expr("int(id % 3 = 0)").alias("booking_complete"))
+    classifier.train_forest(rows, num_trees=2, max_depth=2)
+    assert read.value == 600
+
+
+def test_sparse_vectors_hold_the_encoded_features(spark):
+    spec = encoding.FeatureSpec(("n", "x"), (("day", ("", "Mon", "__unknown")), ("origin", tuple(f"origin {i:02d}" for i in range(40))), ("empty", ())))
+    rows = [(1, 2.5, "Mon", "origin 00", "x"), (None, math.nan, None, "origin 39", None), (3, None, "", None, None), (4, 0.0, "__unknown", "elsewhere", "y")]
+    df = spark.createDataFrame(rows, "n int, x double, day string, origin string, empty string").withColumn("dense", spec.vector())
+    found = spec.with_vectors(df)
+    assert found.columns == [*df.columns, "features"]
+    for row in found.collect():
+        assert row.features.toArray().tolist() == [encoding.MISSING_VALUE if math.isnan(v) else v for v in row.dense]
+        assert row.n is None or len(row.features.indices) < 6
