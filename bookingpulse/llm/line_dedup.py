@@ -81,7 +81,8 @@ def _sketched(documents: DataFrame, classes: Broadcast, percent: int) -> DataFra
                 if not len(text):
                     continue
                 n, text = np.diff(bounds), pa.array(text + block.rows.start)
-                bits = np.bitwise_or.reduceat(np.uint64(1) << (word & np.uint64(63)), bounds[:-1])
+                # each word flips a bit: unlike set bits, flipped ones still differ between long lines
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (word & np.uint64(63)), bounds[:-1])
                 prefix = n - -(-n * percent // 100) + 1
                 starts = np.append(0, np.cumsum(prefix))
                 index = np.arange(starts[-1]) + np.repeat(bounds[:-1] - starts[:-1], prefix)
@@ -97,6 +98,7 @@ def _sketched(documents: DataFrame, classes: Broadcast, percent: int) -> DataFra
 def _may_match(percent: int) -> Column:
     """Whether lines ``q`` and ``m`` that share a prefix word can still reach the threshold."""
     both = F.col("q.n") + F.col("m.n")
+    # a word that only one line has flips one bit, so no more bits differ than words
     apart = F.bit_count(F.col("q.bits").bitwiseXOR(F.col("m.bits")))
     # the first shared word and all that may follow it on both sides
     rest = F.least(F.col("q.n") - F.col("q.at"), F.col("m.n") - F.col("m.at"))

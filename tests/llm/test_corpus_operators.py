@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -374,3 +375,14 @@ def test_stored_rows_leave_no_shuffle_files(spark, keep):
     assert shuffle_files(spark) <= before
     assert spark.conf.get(setting) == set_before
     assert sorted(r.id for r in kept.collect()) == sorted(r.id for r in rows.collect()) == list(range(1000))
+
+
+def test_bitmaps_tell_long_lines_apart(spark):
+    # made-up lines of 110 words that have only the first word in common
+    rows = [(i, i, " ".join(["common", *[f"w{i}x{j}" for j in range(109)]])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, row long, text string")
+    classes = spark.sparkContext.broadcast(np.zeros(1 << line_dedup.COUNT_BITS, dtype=np.uint64))
+    lines = line_dedup._sketched(docs, classes, 80).withColumn("at", F.lit(0)).localCheckpoint()
+    pairs = lines.alias("q").join(lines.alias("m"), F.col("q.doc_id") < F.col("m.doc_id"))
+    assert pairs.count() == 190
+    assert pairs.where(line_dedup._may_match(80)).count() < 190 / 4
