@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ from bookingpulse.llm.words import TextBlock, text_blocks
 COUNT_BITS = 20
 #: Where many lines of one size share a prefix word, each is first compared with so many of them.
 HEADS = 8
+#: The filters of lines to compare have 2 ** 27 bits (16 MB), enough for tens of millions of lines.
+FILTER_BITS = 27
 
 
 def _frequency_classes(documents: DataFrame) -> np.ndarray:
@@ -41,8 +44,8 @@ def _frequency_classes(documents: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
         for batch in batches:
-            for block in text_blocks(batch.column(0), lower=True):
-                total += np.bincount((block.word & np.uint64(len(total) - 1)).astype(np.int64), minlength=len(total))
+            slots = [(block.word & np.uint64(len(total) - 1)).astype(np.uint32) for block in text_blocks(batch.column(0), lower=True)]
+            total += np.bincount(np.concatenate([np.zeros(0, np.uint32), *slots]), minlength=len(total))
         slot = np.flatnonzero(total > 2)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], names=["slot", "n"])
 
@@ -106,23 +109,37 @@ def _may_match(percent: int) -> Column:
             & ((100 + percent) * rest >= percent * both) & ((100 + percent) * (both - apart) >= 2 * percent * both))
 
 
-def _matched(pairs: DataFrame, documents: DataFrame, classes: Broadcast, percent: int) -> DataFrame:
-    """The pairs ``(key, other)`` whose sets reach the threshold, each once."""
+def _wanted_lines(texts: pa.Array, row: np.ndarray, spots: np.ndarray) -> pa.Array:
+    """The lines of the texts whose spot the filter may have seen."""
+    lines = pc.split_pattern(texts, "\n")
+    text = pc.list_parent_indices(lines).to_numpy()
+    number = np.arange(len(text)) - np.searchsorted(text, text)
+    return lines.flatten().filter(pa.array(may_contain(spots, row[text] ^ number)))
+
+
+def _matched(pairs: DataFrame, first: DataFrame, documents: DataFrame, classes: Broadcast, percent: int) -> DataFrame:
+    """The pairs ``(key, other)`` whose sets reach the threshold, each once.
+
+    ``first`` has the place where each set occurs first. Only the lines there are split into words again.
+    """
+    broadcast = documents.sparkSession.sparkContext.broadcast
     pairs = written(pairs.select("q.key", F.col("m.key").alias("other")).distinct(), "line-pairs")
-    seen = documents.sparkSession.sparkContext.broadcast(hash_filter(pairs.select("key").union(pairs.select("other"))))
+    seen = broadcast(hash_filter(pairs.select("key").union(pairs.select("other")), FILTER_BITS))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(seen.value, batch.column("key").to_numpy()))).select(["spot"])
+
+    spot = F.col("place.row").bitwiseXOR(F.col("place.line").cast("long"))
+    spots = broadcast(hash_filter(first.select("key", spot.alias("spot")).mapInArrow(chosen, "spot long"), FILTER_BITS))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(0), lower=True):
+            for block in text_blocks(_wanted_lines(batch.column("text"), batch.column("row").to_numpy(), spots.value), lower=True):
                 _, _, bounds, word = _line_sets(block, classes.value)
-                key, n = set_key(word, bounds), np.diff(bounds)
-                new = np.zeros(len(key), dtype=bool)
-                new[np.unique(key, return_index=True)[1]] = True
-                new &= may_contain(seen.value, key.view(np.uint64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[new]), _short_lists(word[np.repeat(new, n)], np.append(0, np.cumsum(n[new])))], names=["key", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_key(word, bounds)), _short_lists(word, bounds)], names=["key", "words"])
 
-    found = documents.select("text").mapInArrow(sets, "key long, words array<int>")
+    found = documents.select("row", "text").mapInArrow(sets, "key long, words array<int>")
     found = written(found.groupBy("key").agg(F.first("words").alias("words")), "line-words")
     both = F.size(F.array_intersect("words", "_words"))
     return (pairs.join(found, "key").join(found.select(F.col("key").alias("other"), F.col("words").alias("_words")), "other")
@@ -148,7 +165,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         F.min(F.struct("place", "key", "bits")).alias("h"), F.count("*").alias("lines"))
     heads = heads.where(F.col("lines") > 2).select("word", "n", "h.*", F.lit(0).alias("at"))
     tried = last.alias("q").join(heads.alias("m"), (F.col("q.word") == F.col("m.word")) & (F.col("q.n") == F.col("m.n")))
-    settled = written(_matched(tried.where(_may_match(percent) & (F.col("m.place") < F.col("q.place"))), documents, classes, percent)
+    settled = written(_matched(tried.where(_may_match(percent) & (F.col("m.place") < F.col("q.place"))), first, documents, classes, percent)
                       .select("key").distinct(), "settled-lines")
 
     members = first.join(settled.withColumn("settled", F.lit(True)), "key", "left").select(
@@ -158,7 +175,7 @@ def repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     once = (F.col("q.open") | F.col("m.open")) & F.when(same, F.col("q.key") > F.col("m.key")).otherwise(F.col("q.open"))
     pairs = members.alias("q").join(members.alias("m"), (F.col("q.word") == F.col("m.word")) & _may_match(percent) & once)
     places = first.select("key", "place")
-    later = (_matched(pairs, documents, classes, percent).join(places, "key")
+    later = (_matched(pairs, first, documents, classes, percent).join(places, "key")
              .join(places.select(F.col("key").alias("other"), F.col("place").alias("_place")), "other")
              .select(F.when(F.col("place") > F.col("_place"), F.col("key")).otherwise(F.col("other")).alias("key")))
     later = settled.union(later).distinct().withColumn("later", F.lit(True))

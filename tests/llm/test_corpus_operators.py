@@ -8,6 +8,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -386,3 +387,11 @@ def test_bitmaps_tell_long_lines_apart(spark):
     pairs = lines.alias("q").join(lines.alias("m"), F.col("q.doc_id") < F.col("m.doc_id"))
     assert pairs.count() == 190
     assert pairs.where(line_dedup._may_match(80)).count() < 190 / 4
+
+
+def test_only_compared_lines_are_split_into_words_again():
+    texts = pa.array(["one\n\nthree words here", None, "", "four\nfive"])
+    row = np.array([5 << 40, 6 << 40, 7 << 40, 8 << 40])
+    spots = np.zeros(1 << 13, dtype=np.uint8)
+    spots[0] = 0b110  # lines 1 and 2 of any text, as the rows differ in high bits only
+    assert line_dedup._wanted_lines(texts, row, spots).to_pylist() == ["", "three words here", "five"]
