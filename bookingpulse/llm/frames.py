@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from bookingpulse.session import checkpoint_root, new_run_folder, shuffles_removed
+from bookingpulse.session import checkpoint_root, shuffles_removed
+from bookingpulse.session import written as written  # the operators write their steps with it
 from bookingpulse.sources.tables import table_path
 
 #: Words are what lies between spaces, tabs and line ends (a Java pattern).
@@ -104,14 +105,3 @@ def may_contain(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Flags of the hashes that ``hash_filter`` may have seen."""
     slot = keys.astype(np.uint64) & np.uint64(len(found) * 8 - 1)
     return (found[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """The rows, computed once and kept as Parquet in a new folder on the shared storage.
-
-    As ``stored``, for wide tables: Parquet packs small integers tightly.
-    """
-    folder = new_run_folder(df.sparkSession, purpose)
-    with shuffles_removed(df.sparkSession):
-        df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookingpulse.functions.quantile import exact_quantile
-from bookingpulse.session import checkpointed
+from bookingpulse.session import written
 
 # The tree-growing and scoring functions run in Python workers; ship them by
 # value so executors need no copy of this package installed.
@@ -55,6 +55,9 @@ IFOREST_FEATURES = [
 
 _EULER_GAMMA = 0.5772156649
 
+#: Rows that walk through all trees at once.
+ROWS_AT_ONCE = 256
+
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
     T.StructField("node_id", T.IntegerType()),
@@ -157,30 +160,49 @@ def fit_forest(rows: DataFrame, features: list[str] | None = None, n_trees: int
     return nodes, m
 
 
-def _forest_arrays(node_rows) -> dict[str, np.ndarray]:
-    """Pack the node table into flat arrays for vectorised scoring.
+def _forest_levels(node_rows) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Pack the node table for vectorised scoring: the tests of each level of all trees, and the path lengths below the last.
 
-    Node ``j`` of tree ``t`` sits at ``t * width + j``. A leaf points to itself
-    on both sides with an infinite threshold, so every row can take the same
-    number of steps (the depth limit) without testing for leaves.
+    Level ``d`` has ``2**d`` places for each tree. A row at place ``k`` goes on to place
+    ``2 * k + 1`` if its feature is below the threshold, else to ``2 * k``. A leaf above
+    the last level fills all places under it with its path length, so every row can take
+    the same number of steps without testing for leaves.
     """
     pdf = pd.DataFrame([r.asDict() for r in node_rows])
-    n_trees = int(pdf["tree_id"].max()) + 1
-    width = int(pdf["node_id"].max()) + 1
-    flat = pdf["tree_id"].to_numpy() * width + pdf["node_id"].to_numpy()
-    leaf = pdf["feature"].to_numpy() < 0
-    feature = np.zeros(n_trees * width, dtype=np.int64)
-    threshold = np.full(n_trees * width, np.inf)
-    children = np.zeros((n_trees * width, 2), dtype=np.int64)
-    path = np.zeros(n_trees * width)
-    feature[flat] = np.where(leaf, 0, pdf["feature"].to_numpy())
-    threshold[flat] = np.where(leaf, np.inf, pdf["threshold"].to_numpy())
-    base = pdf["tree_id"].to_numpy() * width
-    children[flat, 0] = np.where(leaf, flat, base + pdf["right"].to_numpy())
-    children[flat, 1] = np.where(leaf, flat, base + pdf["left"].to_numpy())
-    path[flat] = pdf["depth"].to_numpy() + average_path_length(pdf["size"].to_numpy())
-    return {"feature": feature, "threshold": threshold, "children": children.ravel(), "path": path,
-            "roots": np.arange(n_trees) * width, "steps": int(pdf["depth"].max())}
+    trees, width, steps = int(pdf["tree_id"].max()) + 1, int(pdf["node_id"].max()) + 1, int(pdf["depth"].max())
+    place = np.zeros(trees * width, dtype=np.int64)
+    place[::width] = np.arange(trees)
+    path = np.zeros(trees << steps)
+    levels = []
+    for depth in range(steps + 1):
+        part = pdf[pdf["depth"] == depth]
+        first = part["tree_id"].to_numpy() * width
+        at = place[first + part["node_id"].to_numpy()]
+        leaf = part["feature"].to_numpy() < 0
+        path.reshape(trees << depth, -1)[at[leaf]] = (depth + average_path_length(part["size"].to_numpy()[leaf]))[:, None]
+        feature, threshold = np.zeros(trees << depth, dtype=np.int64), np.zeros(trees << depth)
+        inner, at, first = part[~leaf], at[~leaf], first[~leaf]
+        feature[at], threshold[at] = inner["feature"], inner["threshold"]
+        place[first + inner["left"].to_numpy()] = 2 * at + 1
+        place[first + inner["right"].to_numpy()] = 2 * at
+        levels.append((feature, threshold))
+    return levels[:steps], path
+
+
+def _mean_paths(x: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]], path: np.ndarray) -> np.ndarray:
+    """Each row's path length, averaged over the trees; a few rows at a time, so that the work stays in the cache."""
+    found = np.empty(len(x))
+    trees = np.arange(len(path) >> len(levels))
+    for start in range(0, len(x), ROWS_AT_ONCE):
+        part = x[start: start + ROWS_AT_ONCE]
+        values, offsets = part.ravel(), (np.arange(len(part)) * x.shape[1])[:, None]
+        node = np.broadcast_to(trees, (len(part), len(trees)))
+        for feature, threshold in levels:
+            below = values.take(feature.take(node) + offsets) < threshold.take(node)
+            node = 2 * node
+            node += below
+        found[start: start + ROWS_AT_ONCE] = path.take(node).mean(axis=1)
+    return found
 
 
 def score_rows(rows: DataFrame, nodes: DataFrame, m: int, features: list[str] | None = None) -> DataFrame:
@@ -191,25 +213,14 @@ def score_rows(rows: DataFrame, nodes: DataFrame, m: int, features: list[str] |
     """
     features = features or IFOREST_FEATURES
     spark = rows.sparkSession
-    forest = spark.sparkContext.broadcast(_forest_arrays(nodes.collect()))
+    forest = spark.sparkContext.broadcast(_forest_levels(nodes.collect()))
     c_m = float(average_path_length([m])[0]) or 1.0
 
     @F.pandas_udf("double")
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        f = forest.value
-        feature, threshold, children, path = f["feature"], f["threshold"], f["children"], f["path"]
-        roots, steps = f["roots"], f["steps"]
-        n_features = len(features)
         for columns in batches:
-            x = np.stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns], axis=1).ravel()
-            rows_in_batch = len(columns[0])
-            offsets = (np.arange(rows_in_batch) * n_features)[:, None]
-            # Walk every tree at once, one step per tree level; leaves loop on themselves.
-            node = np.broadcast_to(roots, (rows_in_batch, len(roots))).copy()
-            for _ in range(steps):
-                go_left = x[offsets + feature[node]] < threshold[node]
-                node = children[2 * node + go_left]
-            yield pd.Series(-np.power(2.0, -path[node].mean(axis=1) / c_m))
+            x = np.stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in columns], axis=1)
+            yield pd.Series(-np.power(2.0, -_mean_paths(x, *forest.value) / c_m))
 
     return rows.withColumn("raw_score", score(*[F.col(c).cast("double") for c in features]))
 
@@ -219,9 +230,9 @@ def isolation_forest(rows: DataFrame, features: list[str] | None = None, n_trees
     """Add ``anomaly_flag`` (-1 anomalous, 1 normal) and ``anomaly_score`` (lower is worse)."""
     features = features or IFOREST_FEATURES
     nodes, m = fit_forest(rows, features, n_trees, sample_size, seed)
-    # Scored once and written to the checkpoint folder: the cut below scans the
-    # scores a few times and must not rerun the Python scoring.
-    scored = checkpointed(score_rows(rows, nodes, m, features))
+    # Scored once and stored: the cut below scans the scores a few times, and only
+    # that column of the Parquet files.
+    scored = written(score_rows(rows, nodes, m, features), "anomaly-scores")
     cut = exact_quantile(scored, "raw_score", contamination)
     return scored.withColumn("anomaly_score", F.col("raw_score") - F.lit(cut)).select(
         *rows.columns,

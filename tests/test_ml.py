@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from bookingpulse import jobs
@@ -211,3 +213,28 @@ def test_sparse_vectors_hold_the_encoded_features(spark):
     for row in found.collect():
         assert row.features.toArray().tolist() == [encoding.MISSING_VALUE if math.isnan(v) else v for v in row.dense]
         assert row.n is None or len(row.features.indices) < 6
+
+
+def test_scoring_walks_each_tree_to_its_leaf():
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(700, 5)), 1)
+    x[::50, 2] = np.nan
+    columns = isolation_forest.NODE_SCHEMA.names
+    trees = [isolation_forest._grow_tree(x[rng.choice(700, size)], rng, 6) for size in (1, 2, 60, 64)]
+    nodes = [Row(**dict(zip(columns, (tree, *node)))) for tree, grown in enumerate(trees) for node in grown]
+
+    def length(row, grown):
+        node = grown[0]
+        while node[1] >= 0:
+            node = grown[node[3] if row[node[1]] < node[2] else node[4]]
+        return node[6] + isolation_forest.average_path_length([node[5]])[0]
+
+    found = isolation_forest._mean_paths(x, *isolation_forest._forest_levels(nodes))
+    assert found == pytest.approx([sum(length(row, grown) for grown in trees) / len(trees) for row in x])
+
+
+def test_anomaly_cut_reads_only_the_scores(spark, small_dir):
+    scored = jobs.isolation_forest_scores(spark, small_dir, n_trees=5)
+    assert scored.select("anomaly_score").inputFiles()
+    plan = scored.select("anomaly_score")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<raw_score:double>" in plan
